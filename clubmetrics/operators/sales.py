@@ -157,15 +157,16 @@ def label_member_lines(
     status_start: Column | dt.date,
     bands: Sequence[tuple[int, str]] = C.AGE_BANDS,
     categories: Sequence[tuple[str, Sequence[str]]] = C.PRODUCT_CATEGORIES,
+    period: Column | None = None,
 ) -> DataFrame:
     """Add member_status (against status_start), member_age and age_bracket at sign-up,
-    period_start (the line's calendar month) and mkt_prod_category."""
+    period_start (the line's calendar month unless period is given) and mkt_prod_category."""
     age = X.age_in_years("date_of_birth", "date_joined")
     return lines.select(
         *SALES_LINE_COLUMNS,
         X.member_status("date_joined", status_start).alias("member_status"),
         age.alias("member_age"),
-        F.col("cal_month_start").alias("period_start"),
+        (F.col("cal_month_start") if period is None else period).alias("period_start"),
         X.age_bracket(age, bands).alias("age_bracket"),
         X.product_category("product_group", categories).alias("mkt_prod_category"),
     )
