@@ -152,3 +152,51 @@ def birth_date_capture_rate_job(
         "with_birth_date",
         (F.col("with_birth_date").cast("double") / F.col("members")).alias("capture_rate"),
     )
+
+
+def age_bracket_predictions(spark: SparkSession, source_dir: str):
+    from ..operators import imputation
+    from ..sources.tables import load_star
+
+    return imputation.impute_age_brackets(load_star(spark, source_dir))
+
+
+def age_bracket_imputation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted age bracket for every member key without a known birth date."""
+    preds, _ = age_bracket_predictions(spark, source_dir)
+    return preds
+
+
+def age_bracket_imputation_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out accuracy of the age-bracket model beside the most-common-bracket baseline."""
+    _, report = age_bracket_predictions(spark, source_dir)
+    return report
+
+
+def imputed_acquisition_monthly_job(
+    spark: SparkSession,
+    source_dir: str,
+    start: dt.date = C.ACQUISITION_START,
+    end: dt.date = C.ACQUISITION_END,
+) -> DataFrame:
+    """Acquisition report with unknown ages replaced by predicted brackets where predicted."""
+    preds, _ = age_bracket_predictions(spark, source_dir)
+    customers = _customers(spark, source_dir)
+    members = customers.where(M.country_filter(C.REPORTING_COUNTRIES)).where(
+        F.col("date_joined").between(F.lit(start), F.lit(end))
+    )
+    aged = members.withColumn(
+        "age_bracket",
+        M.X.age_bracket(M.X.age_in_years("date_of_birth", "date_joined")),
+    ).join(preds, "dim_customer_key", "left")
+    bracket = F.when(
+        (F.col("age_bracket") == C.UNKNOWN_AGE_BAND) & F.col("predicted_age_bracket").isNotNull(),
+        F.col("predicted_age_bracket"),
+    ).otherwise(F.col("age_bracket"))
+    rows = aged.select(
+        M.X.month_start("date_joined").alias("join_cal_month_start"),
+        M.X.fiscal_year("date_joined").alias("join_fin_year"),
+        "country",
+        bracket.alias("age_bracket"),
+    )
+    return M.sort_nulls_last(M.count_acquisitions(rows), M.ACQUISITION_KEY)
