@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 import clubmetrics
-from clubmetrics.plans import acquisition, monthly
+from clubmetrics.plans import acquisition, monthly, quality
 
 from .helpers import bag, duck
 
@@ -34,3 +34,23 @@ def test_sales_lines_matches_sql(spark, folder):
     got = monthly.sales_lines_job(spark, folder).collect()
     want = duck(folder).execute((SQL / "sales_lines.sql").read_text()).fetchall()
     assert bag(got) == bag(want)
+
+
+JOBS = {
+    "new_members": acquisition.new_members_job,
+    "member_age_brackets": acquisition.member_age_brackets_job,
+    "birth_date_capture_rate": acquisition.birth_date_capture_rate_job,
+    "location_channels": monthly.location_channels_job,
+    "returns_by_segment": monthly.returns_by_segment_job,
+    "customer_number_collisions": quality.customer_number_collisions_job,
+    "late_sale_lines_report": quality.late_sale_lines_report_job,
+    "gst_by_country_month": quality.gst_by_country_month_job,
+    "orphan_key_report": quality.orphan_key_report_job,
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_sql(spark, folder, name):
+    got = JOBS[name](spark, folder).collect()
+    want = duck(folder).execute((SQL / f"{name}.sql").read_text()).fetchall()
+    assert bag(got) == bag(want)
