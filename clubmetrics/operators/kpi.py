@@ -9,12 +9,15 @@ Counting rules (the monthly reporting rules):
   the shopper has two or more categories else NULL": single-category shoppers (and the NULL
   shopper) collapse into one extra value. The "corrected" rule counts multi-category shoppers.
 
-Plan shape: exact distinct counts are done as two-level aggregations rather than
-COUNT(DISTINCT ...) over the lines. The lines are aggregated once per (segment, shopper) and once
-per (segment, transaction); both aggregates combine map-side, so a hot shopper (a shared store
-card) or the NULL transaction collapses to one partial row per task before the shuffle and
-never lands whole in one task. The two small results are unioned and reduced per segment, so the
-NULL sale country needs no special join handling.
+Plan shape: exact distinct counts are a two-level aggregation in one pass over the lines. Each
+line is emitted twice, once in the shopper role (keyed by customer_number, carrying its category,
+amount and quantity) and once in the transaction role (keyed by sale_transaction). Grouping by
+(segment, role, id, category) and then by (segment, role, id) gives one row per shopper (with
+its distinct categories) and one per transaction; both steps combine map-side, so a hot shopper
+(a shared store card) or the NULL transaction collapses to a few partial rows per task and never
+lands whole in one task. The last step reduces those rows per segment; grouping treats the NULL
+sale country as a segment of its own, so no null-safe join is needed, and the star join feeding
+the lines runs once whatever join strategy it uses.
 """
 
 from __future__ import annotations
@@ -70,6 +73,43 @@ def penetration_count(ncat: Column, shopper: Column, rule: str) -> Column:
     )
 
 
+SHOPPER_ROLE = 0
+TRANSACTION_ROLE = 1
+
+
+def _per_member(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per (keys, role, member): shoppers with spend, units and distinct categories;
+    transactions with nothing else. NULL ids form their own member."""
+    none_text = F.lit(None).cast("string")
+    roles = F.explode(
+        F.array(
+            F.struct(
+                F.lit(SHOPPER_ROLE).alias("role"),
+                F.col("customer_number").alias("member"),
+                F.col("mkt_prod_category").alias("category"),
+                F.col("sale_amount_incl_gst").alias("sales"),
+                F.col("sale_qty").alias("units"),
+            ),
+            F.struct(
+                F.lit(TRANSACTION_ROLE).alias("role"),
+                F.col("sale_transaction").alias("member"),
+                none_text.alias("category"),
+                F.lit(None).cast(S.MONEY).alias("sales"),
+                F.lit(None).cast("int").alias("units"),
+            ),
+        )
+    )
+    tagged = lines.select(*keys, roles.alias("r")).select(*keys, "r.*")
+    per_category = tagged.groupBy(*keys, "role", "member", "category").agg(
+        F.sum("sales").alias("sales"), F.sum("units").alias("units")
+    )
+    return per_category.groupBy(*keys, "role", "member").agg(
+        F.count("category").alias("categories"),
+        F.sum("sales").alias("sales"),
+        F.sum("units").alias("units"),
+    )
+
+
 def segment_kpis(
     lines: DataFrame,
     keys: Sequence[str],
@@ -82,42 +122,30 @@ def segment_kpis(
     and mkt_prod_category. One row per key combination that has lines.
     """
     keys = list(keys)
-    shoppers = shopper_categories(lines, keys).select(
-        *keys,
-        "customer_number",
-        "_sales",
-        "_units",
-        "sum_category_shopped",
-        F.lit(1).alias("_is_shopper"),
-        F.lit(0).alias("_is_txn"),
-    )
-    txns = (
-        lines.groupBy(*keys, "sale_transaction")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .select(*keys, F.lit(0).alias("_is_shopper"), F.lit(1).alias("_is_txn"))
-    )
-    both = shoppers.unionByName(txns, allowMissingColumns=True)
-    is_shopper = F.col("_is_shopper") == 1
+    members = _per_member(lines, keys)
+    shopper = F.col("role") == SHOPPER_ROLE
     aggs = [
-        F.coalesce(F.sum("_sales"), F.lit(0)).cast(S.MONEY_SUM).alias("sum_sales_incl_gst"),
-        F.sum("_is_txn").cast("bigint").alias("sum_txns"),
-        F.sum("_is_shopper").cast("bigint").alias("sum_shoppers"),
-        F.coalesce(F.sum("_units"), F.lit(0)).cast("bigint").alias("sum_units_sold"),
+        F.coalesce(F.sum("sales"), F.lit(0)).cast(S.MONEY_SUM).alias("sum_sales_incl_gst"),
+        F.count_if(F.col("role") == TRANSACTION_ROLE).alias("sum_txns"),
+        F.count_if(shopper).alias("sum_shoppers"),
+        F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("sum_units_sold"),
     ]
     if with_penetration:
-        ncat = F.when(is_shopper, F.col("sum_category_shopped"))
-        shopper = F.when(is_shopper, F.col("customer_number"))
-        multi = F.when(is_shopper, ncat > 1)
+        ncat = F.when(shopper, F.col("categories"))
+        number = F.when(shopper, F.col("member"))
+        multi = ncat > 1
         if penetration == C.PENETRATION_CORRECTED:
-            one_plus = F.count_if(multi)
+            one_plus = F.count_if(shopper & multi)
         elif penetration == C.PENETRATION_REFERENCE:
-            one_plus = F.count_if(multi & shopper.isNotNull()) + F.coalesce(
-                F.max(F.when(is_shopper & (~multi | shopper.isNull()), F.lit(1))), F.lit(0)
+            # distinct non-NULL numbers of multi-category shoppers, plus one for the NULL value
+            # that every other shopper (and the NULL shopper itself) maps to
+            one_plus = F.count_if(shopper & multi & number.isNotNull()) + F.coalesce(
+                F.max(F.when(shopper & (~multi | number.isNull()), F.lit(1))), F.lit(0)
             )
         else:
             raise ValueError(f"unknown penetration rule {penetration!r}")
         aggs.append(one_plus.cast("bigint").alias("category_shopped_1plus"))
-    seg = both.groupBy(*keys).agg(*aggs)
+    seg = members.groupBy(*keys).agg(*aggs)
     out = [
         *keys,
         "sum_sales_incl_gst",

@@ -243,38 +243,39 @@ def transaction_value_quantiles_job(
     )
 
 
-def approx_segment_kpis(lines: DataFrame, keys: list[str], rsd: float = 0.01) -> DataFrame:
-    """Segment KPIs with the transaction count estimated by HyperLogLog++ (NULL added as one
-    value). Shoppers and penetration still come from the per-shopper pass, which the
-    penetration needs anyway, so only the per-transaction shuffle is saved."""
+def approx_segment_kpis(lines: DataFrame, keys: list[str], lg_k: int = 12) -> DataFrame:
+    """Segment KPIs with the transaction count estimated, in one pass over the lines.
+
+    Per (segment, shopper) the pass keeps spend, units, distinct categories and a HyperLogLog
+    sketch of the shopper's transactions (NULL tracked as a flag); the segment's transaction
+    count is the union of its shoppers' sketches plus one for NULL. Shoppers and penetration
+    are exact. The sketches are mergeable, so no step shuffles individual transactions."""
     txn = F.col("sale_transaction")
-    seg_txns = lines.groupBy(*keys).agg(
-        (
-            F.approx_count_distinct(txn, rsd)
-            + F.max(F.when(txn.isNull(), F.lit(1)).otherwise(F.lit(0)))
-        ).alias("_txns")
+    shoppers = lines.groupBy(*keys, "customer_number").agg(
+        F.sum("sale_amount_incl_gst").alias("_sales"),
+        F.sum("sale_qty").alias("_units"),
+        F.count_distinct("mkt_prod_category").alias("sum_category_shopped"),
+        F.hll_sketch_agg(txn, lg_k).alias("_txn_sketch"),
+        F.max(F.when(txn.isNull(), 1).otherwise(0)).alias("_null_txn"),
     )
-    shoppers = K.shopper_categories(lines, keys)
-    cn = F.col("customer_number")
     seg = shoppers.groupBy(*keys).agg(
         F.coalesce(F.sum("_sales"), F.lit(0)).cast(S.MONEY_SUM).alias("sum_sales_incl_gst"),
+        (F.hll_sketch_estimate(F.hll_union_agg("_txn_sketch", True)) + F.max("_null_txn"))
+        .cast("bigint")
+        .alias("sum_txns"),
         F.count(F.lit(1)).alias("sum_shoppers"),
         F.coalesce(F.sum("_units"), F.lit(0)).cast("bigint").alias("sum_units_sold"),
-        K.penetration_count(F.col("sum_category_shopped"), cn, C.PENETRATION_REFERENCE)
+        K.penetration_count(
+            F.col("sum_category_shopped"), F.col("customer_number"), C.PENETRATION_REFERENCE
+        )
         .cast("bigint")
         .alias("category_shopped_1plus"),
     )
-    measures = ("sum_sales_incl_gst", "sum_shoppers", "sum_units_sold", "category_shopped_1plus")
-    both = (
-        seg.unionByName(seg_txns, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(*[F.max(c).alias(c) for c in measures], F.max("_txns").cast("bigint").alias("sum_txns"))
-    )
 
     def r(a: str, b: str):
         return F.try_divide(F.col(a).cast("double"), F.col(b).cast("double"))
 
-    return both.select(
+    return seg.select(
         *keys,
         "sum_sales_incl_gst",
         "sum_txns",

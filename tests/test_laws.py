@@ -97,3 +97,53 @@ def test_customer_reads_fail_on_missing_column(spark, sf001, scratch_dir):
     )
     with pytest.raises(SchemaError):
         read_table(spark, scratch_dir, "dim_customer")
+
+
+def test_approx_kpis_within_tolerance(spark, sf01):
+    exact = by_key(Mo.monthly_kpi_job(spark, sf01).collect(), 4)
+    approx = by_key(Mo.approx_monthly_kpi_job(spark, sf01).collect(), 4)
+    assert exact.keys() == approx.keys()
+    for k, e in exact.items():
+        a = approx[k]
+        assert a[0] == e[0] and a[3] == e[3]
+        for i in (1, 2, 8):
+            assert abs(a[i] - e[i]) <= 0.05 * e[i]
+        for i in (4, 5, 6, 7, 9):
+            assert a[i] == pytest.approx(e[i], rel=0.11)
+
+
+def test_quantiles_rank_within_one_percent(spark, sf01):
+    lines = Mo.L.member_spend_lines(Mo.star(spark, sf01), C.KPI_PERIOD_END)
+    keys = ["period_start", "sales_country", "member_status"]
+    values = (
+        lines.where(F.col("sale_transaction").isNotNull())
+        .groupBy(*keys, "sale_transaction")
+        .agg(F.sum("sale_amount_incl_gst").alias("v"))
+        .where(F.col("v").isNotNull())
+        .collect()
+    )
+    groups = {}
+    for r in values:
+        groups.setdefault(tuple(r[:3]), []).append(float(r.v))
+    for r in Mo.transaction_value_quantiles_job(spark, sf01).collect():
+        vals = sorted(groups[tuple(r[:3])])
+        assert r.txn_count == len(vals)
+        slack = max(1, int(0.01 * len(vals)))
+        for q, got in ((0.5, r.p50_value), (0.9, r.p90_value)):
+            target = q * len(vals)
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert ranks and min(abs(x - target) for x in ranks) <= slack + 1
+
+
+def test_shopper_rollup_within_tolerance(spark, sf01, star01):
+    est = {tuple(r[:2]): r[2] for r in W.approx_shopper_rollup_job(spark, sf01).collect()}
+    lines = W.monthly_lines(star01, W.HISTORY_FIRST_MONTH, W.HISTORY_LAST_MONTH)
+    exact = (
+        lines.withColumn("q", F.trunc("period_start", "quarter"))
+        .groupBy("q", "sales_country")
+        .agg((F.count_distinct("customer_number") + F.max(F.col("customer_number").isNull().cast("int"))).alias("n"))
+        .collect()
+    )
+    assert len(exact) == len(est)
+    for r in exact:
+        assert abs(est[(r.q, r.sales_country)] - r.n) <= 0.05 * r.n
