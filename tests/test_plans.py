@@ -29,7 +29,8 @@ def test_no_python_or_cartesian(spark, sf001, job):
 
 def test_fact_scan_is_pruned_and_filtered(spark, sf001):
     p = plan_text(monthly.monthly_kpi_job(spark, sf001))
-    blocks = [b for b in p.split("\n\n") if b.lstrip("(0123456789) ").startswith("Scan parquet")]
+    blocks = [b.strip() for b in p.split("\n\n")]
+    blocks = [b for b in blocks if b.lstrip("(0123456789) ").startswith("Scan parquet")]
     fact = [b for b in blocks if "fact_sales_trans" in b]
     assert fact
     for b in fact:
@@ -44,3 +45,13 @@ def test_fact_scan_is_pruned_and_filtered(spark, sf001):
 def test_empty_window_reads_nothing(spark, sf001):
     out = monthly.monthly_kpi(monthly.star(spark, sf001), dt.date(1990, 1, 31))
     assert out.count() == 0
+
+
+def test_star_join_runs_once(spark, sf001):
+    p = plan_text(monthly.monthly_kpi_job(spark, sf001))
+    initial = p.split("== Initial Plan ==")[-1] if "== Initial Plan ==" in p else p
+    tree = initial.split("\n\n")[0]
+    assert tree.count("fact_sales_trans") <= 1
+    blocks = [b.strip() for b in p.split("\n\n")]
+    fact_scans = [b for b in blocks if b.lstrip("(0123456789) ").startswith("Scan parquet") and "fact_sales_trans" in b]
+    assert len(fact_scans) == 1
