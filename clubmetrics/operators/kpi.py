@@ -214,3 +214,18 @@ def monthly_kpi_from_lines(
 
 def empty_kpis(spark, schema: T.StructType = S.KPI_HISTORY) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+def join_profiles(
+    spend: DataFrame, category: DataFrame, keys: Sequence[str] = C.SEGMENT_KEY
+) -> DataFrame:
+    """Left join of a spend profile and a category profile on the segment key, NULL keys
+    matching NULL (a NULL sale country is a segment of its own). Both sides hold one row per
+    segment, so the join is small; segment_kpis computes the same result in one pass."""
+    keys = list(keys)
+    right = category.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in category.columns if c not in keys])
+    cond = None
+    for k in keys:
+        term = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = term if cond is None else cond & term
+    return spend.join(right, cond, "left").drop(*[f"_r_{k}" for k in keys])

@@ -77,3 +77,15 @@ def test_profiles_agree_with_flagship(star):
 
 def test_empty_month_gives_no_rows(star):
     assert monthly_kpi(star, D(2021, 12, 31), LABEL).count() == 0
+
+
+def test_join_profiles_matches_one_pass(star):
+    lines = L.member_spend_lines(star, END, LABEL)
+    keys = list(C.SEGMENT_KEY)
+    joined = K.join_profiles(
+        K.spend_profile(lines, keys), K.category_profile(K.shopper_category_counts(lines, keys), keys), keys
+    )
+    assert sorted(map(tuple, joined.collect()), key=repr) == sorted(
+        map(tuple, monthly_kpi(star, END, LABEL).collect()), key=repr
+    )
+    assert any(r.sales_country is None and r.category_shopped_1plus is not None for r in joined.collect())
