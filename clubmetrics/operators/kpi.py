@@ -12,10 +12,10 @@ Counting rules (the monthly reporting rules):
 Plan shape: exact distinct counts are a two-level aggregation in one pass over the lines. Each
 line is emitted twice, once in the shopper role (keyed by customer_number, carrying its category,
 amount and quantity) and once in the transaction role (keyed by sale_transaction). Grouping by
-(segment, role, id, category) and then by (segment, role, id) gives one row per shopper (with
-its distinct categories) and one per transaction; both steps combine map-side, so a hot shopper
-(a shared store card) or the NULL transaction collapses to a few partial rows per task and never
-lands whole in one task. The last step reduces those rows per segment; grouping treats the NULL
+(segment, role, id) with a distinct count of categories gives one row per shopper (with its
+distinct categories) and one per transaction. Catalyst combines (segment, role, id, category)
+map-side and shuffles once on (segment, role, id), so a hot shopper (a shared store card) or the
+NULL transaction collapses to a few partial rows per task and never lands whole in one task. The last step reduces those rows per segment; grouping treats the NULL
 sale country as a segment of its own, so no null-safe join is needed, and the star join feeding
 the lines runs once whatever join strategy it uses.
 """
@@ -100,11 +100,10 @@ def _per_member(lines: DataFrame, keys: list[str]) -> DataFrame:
         )
     )
     tagged = lines.select(*keys, roles.alias("r")).select(*keys, "r.*")
-    per_category = tagged.groupBy(*keys, "role", "member", "category").agg(
-        F.sum("sales").alias("sales"), F.sum("units").alias("units")
-    )
-    return per_category.groupBy(*keys, "role", "member").agg(
-        F.count("category").alias("categories"),
+    # one distinct aggregate: Catalyst combines (keys, role, member, category) map-side and
+    # shuffles once on (keys, role, member)
+    return tagged.groupBy(*keys, "role", "member").agg(
+        F.count_distinct("category").alias("categories"),
         F.sum("sales").alias("sales"),
         F.sum("units").alias("units"),
     )

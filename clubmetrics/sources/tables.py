@@ -6,6 +6,7 @@ declared schema and narrowed to the columns the jobs use, so the Parquet scan re
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,8 +72,13 @@ class StarTables:
 
 
 def load_star(spark: SparkSession, source_dir: str) -> StarTables:
-    """Bind the seven star tables under source_dir, validating each one's required columns."""
-    t = {name: read_table(spark, source_dir, name) for name in STAR_TABLES}
+    """Bind the seven star tables under source_dir, validating each one's required columns.
+
+    The tables are bound concurrently: each bind lists files and reads Parquet footers, which is
+    driver-side latency that would otherwise add up table by table."""
+    with ThreadPoolExecutor(max_workers=len(STAR_TABLES)) as pool:
+        bound = pool.map(lambda name: read_table(spark, source_dir, name), STAR_TABLES)
+        t = dict(zip(STAR_TABLES, bound))
     return StarTables(
         fact=t["fact_sales_trans"],
         customer=t["dim_customer"],
