@@ -182,14 +182,27 @@ def member_lines(
     bands: Sequence[tuple[int, str]] = C.AGE_BANDS,
     categories: Sequence[tuple[str, Sequence[str]]] = C.PRODUCT_CATEGORIES,
     fact: DataFrame | None = None,
+    period: Column | None = None,
 ) -> DataFrame:
     """Loyalty members' sale lines in [start, end], labelled for segmentation.
 
-    status_start defaults to the window start; pass F.col("cal_month_start") to anchor each
-    line's status on its own month (many monthly runs in one pass)."""
+    status_start defaults to the window start; pass line_month() as status_start and period to
+    anchor each line on its own month (many monthly runs in one pass)."""
     lines = sales_lines(t, start, end, fact).where(member_filter(label, collate_label))
     anchor = start if status_start is None else status_start
-    return label_member_lines(lines, anchor, bands, categories)
+    return label_member_lines(lines, anchor, bands, categories, period)
+
+
+def line_month() -> Column:
+    """The first day of the month a line is dated in, from its full_date (never NULL on sale
+    lines, which need a real date, even where the calendar row lacks cal_month_start)."""
+    return X.month_start("full_date")
+
+
+def line_week() -> Column:
+    """The Monday of the week a line is dated in, from its full_date."""
+    d = F.col("full_date")
+    return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
 
 
 def member_spend_lines(

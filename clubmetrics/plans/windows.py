@@ -28,12 +28,14 @@ HISTORY_LAST_MONTH = dt.date(2022, 3, 1)
 
 def monthly_lines(t: StarTables, first_month: dt.date, last_month: dt.date, **kw) -> DataFrame:
     """Member lines of every month in [first_month, last_month], each labelled as in its own
-    monthly run (status against the line's month start)."""
+    monthly run: status against the first day of the month the line is dated in, and that
+    month as period_start."""
     return L.member_lines(
         t,
         X.first_of_month(first_month),
         X.last_day_of_month(last_month),
-        status_start=F.col("cal_month_start"),
+        status_start=L.line_month(),
+        period=L.line_month(),
         **kw,
     )
 
@@ -210,11 +212,21 @@ def weekly_kpi_job(
     first_week: dt.date = dt.date(2022, 1, 3),
     last_week: dt.date = dt.date(2022, 3, 28),
 ) -> DataFrame:
-    """Member KPIs per accounting week (Monday weeks from the calendar)."""
+    """Member KPIs per accounting week: the calendar's Monday weeks starting in
+    [first_week, last_week], each the seven days from its week_start.
+
+    A line joins the week its date falls in; the week list (at most one row per calendar
+    week, so its size is fixed by the calendar, not by the sales) carries acc_week_of_year."""
     t = load_star(spark, source_dir)
+    weeks = (
+        t.date.where(F.col("week_start").between(F.lit(first_week), F.lit(last_week)))
+        .groupBy("week_start")
+        .agg(F.max("acc_week_of_year").alias("acc_week_of_year"))
+    )
     lines = L.member_lines(
-        t, first_week, last_week + dt.timedelta(days=6), status_start=F.col("week_start")
-    ).where(F.col("week_start").between(F.lit(first_week), F.lit(last_week)))
+        t, first_week, last_week + dt.timedelta(days=6), status_start=L.line_week()
+    ).drop("week_start", "acc_week_of_year")
+    lines = lines.join(F.broadcast(weeks), L.line_week() == weeks["week_start"], "inner")
     keys = ["week_start", "acc_week_of_year", "sales_country", "member_status", "age_bracket"]
     return K.segment_kpis(lines, keys)
 
@@ -236,7 +248,7 @@ def rolling_quarter_kpi_job(
     ).where(L.member_filter())
     shifted = lines.withColumn(
         "_shift", F.explode(F.sequence(F.lit(0), F.lit(months - 1)))
-    ).withColumn("_window_end", F.add_months("cal_month_start", F.col("_shift")))
+    ).withColumn("_window_end", F.add_months(L.line_month(), F.col("_shift")))
     shifted = shifted.where(
         F.col("_window_end").between(F.lit(first_month), F.lit(X.first_of_month(last_month)))
     )

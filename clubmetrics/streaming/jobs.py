@@ -59,7 +59,7 @@ def read_customer_stream(spark: SparkSession, path: str, files_per_batch: int =
 def monthly_kpi_aggregate(t: StarTables, root: str, label: str = C.MEMBER_LABEL) -> RestatingAggregate:
     def enrich(batch: DataFrame) -> DataFrame:
         lines = L.sales_lines(t, None, None, fact=batch).where(L.member_filter(label))
-        return L.label_member_lines(lines, F.col("cal_month_start"))
+        return L.label_member_lines(lines, L.line_month(), period=L.line_month())
 
     return RestatingAggregate(
         root,
@@ -127,7 +127,7 @@ def daily_member_sales(lines: DataFrame) -> DataFrame:
 def daily_sales_aggregate(t: StarTables, root: str, label: str = C.MEMBER_LABEL) -> RestatingAggregate:
     def enrich(batch: DataFrame) -> DataFrame:
         lines = L.sales_lines(t, None, None, fact=batch).where(L.member_filter(label))
-        return lines.withColumn("period_start", F.col("cal_month_start"))
+        return lines.withColumn("period_start", L.line_month())
 
     return RestatingAggregate(
         root,

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 import clubmetrics
-from clubmetrics.plans import acquisition, monthly, quality
+from clubmetrics.plans import acquisition, kpi_sql, monthly, quality, windows
 
 from .helpers import bag, duck
 
@@ -54,3 +54,51 @@ def test_job_matches_sql(spark, folder, name):
     got = JOBS[name](spark, folder).collect()
     want = duck(folder).execute((SQL / f"{name}.sql").read_text()).fetchall()
     assert bag(got) == bag(want)
+
+
+FILE_JOBS = {
+    "acquisition_monthly_age_fix": acquisition.acquisition_monthly_age_fix_job,
+    "acquisition_year_to_date": acquisition.acquisition_year_to_date_job,
+    "acquisition_by_region": acquisition.acquisition_by_region_job,
+    "acquisition_fiscal_year": acquisition.acquisition_fiscal_year_job,
+    "member_source": acquisition.member_source_job,
+    "product_categories": monthly.product_categories_job,
+    "duplicate_dimension_keys": quality.duplicate_dimension_keys_job,
+}
+
+
+@pytest.mark.parametrize("name", sorted(FILE_JOBS))
+def test_report_matches_sql(spark, folder, name):
+    got = FILE_JOBS[name](spark, folder).collect()
+    want = duck(folder).execute((SQL / f"{name}.sql").read_text()).fetchall()
+    assert bag(got) == bag(want)
+
+
+KPI_JOBS = {
+    "MEMBER_SPEND_LINES_SQL": monthly.member_spend_lines_job,
+    "SPEND_PROFILE_SQL": monthly.spend_profile_job,
+    "SHOPPER_CATEGORY_COUNTS_SQL": monthly.shopper_category_counts_job,
+    "CATEGORY_PROFILE_SQL": monthly.category_profile_job,
+    "MONTHLY_KPI_CORRECTED_PENETRATION_SQL": monthly.monthly_kpi_corrected_penetration_job,
+    "MONTH_TO_DATE_KPI_SQL": monthly.month_to_date_kpi_job,
+    "KPI_BY_CHANNEL_SQL": monthly.kpi_by_channel_job,
+    "KPI_BY_LOCATION_SQL": monthly.kpi_by_location_job,
+    "CATEGORY_SPEND_MIX_SQL": monthly.category_spend_mix_job,
+    "SHOPPER_CATEGORY_DISTRIBUTION_SQL": monthly.shopper_category_distribution_job,
+    "KPI_COUNTRY_TOTALS_SQL": monthly.kpi_country_totals_job,
+    "KPI_HISTORY_BACKFILL_SQL": windows.kpi_history_backfill_job,
+    "MEMBER_MONTHLY_ACTIVITY_SQL": windows.member_monthly_activity_job,
+    "POOLED_WINDOW_KPI_SQL": windows.pooled_window_kpi_job,
+    "CORE_SEGMENT_BASELINE_SQL": windows.core_segment_baseline_job,
+    "WEEKLY_KPI_SQL": windows.weekly_kpi_job,
+    "FISCAL_YEAR_KPI_SQL": windows.fiscal_year_kpi_job,
+    "ROLLING_QUARTER_KPI_SQL": windows.rolling_quarter_kpi_job,
+}
+
+
+@pytest.mark.parametrize("name", sorted(KPI_JOBS))
+def test_kpi_job_matches_sql(spark, folder, name):
+    got = KPI_JOBS[name](spark, folder).collect()
+    want = duck(folder).execute(getattr(kpi_sql, name)).fetchall()
+    assert len(got) > 0
+    assert bag(got) == bag(want)
