@@ -24,9 +24,20 @@ _BRACKET = """CASE WHEN member_age IS NULL THEN ''
     ELSE '65+' END"""
 
 
-def _member_lines(start: str, end: str, anchor: str, period: str = "cal_month_start") -> str:
-    """Club Member non-voucher lines dated start..end with status against anchor (an SQL
-    expression over the line's columns) and period_start = period."""
+_EXACT_MEMBER = "c.customer_type = 'Club Member'"
+# the label compared ignoring case and trailing spaces
+_COLLATED_MEMBER = "lower(rtrim(c.customer_type, ' ')) = 'club member'"
+
+
+def _member_lines(
+    start: str,
+    end: str,
+    anchor: str,
+    period: str = "cal_month_start",
+    member: str = _EXACT_MEMBER,
+) -> str:
+    """Non-voucher lines dated start..end passing the member test, with status against anchor
+    (an SQL expression over the line's columns) and period_start = period."""
     return f"""raw AS (
     SELECT d.full_date, d.cal_month_start, d.fin_year, d.acc_week_of_year, d.week_start,
            co.sales_country, m.sales_channel, m.sales_location,
@@ -45,7 +56,7 @@ def _member_lines(start: str, end: str, anchor: str, period: str = "cal_month_st
     LEFT JOIN dim_country co ON f.dim_country_key = co.dim_country_key
     WHERE f.dim_gift_voucher_key = -1
       AND d.full_date BETWEEN DATE '{start}' AND DATE '{end}'
-      AND c.customer_type = 'Club Member'
+      AND {member}
 ),
 lines AS (
     SELECT *,
@@ -234,3 +245,95 @@ windowed AS (
 ),
 {_kpis(_SEGMENT, "windowed")}
 SELECT * FROM kpis"""
+
+MONTHLY_KPI_COLLATED_MATCH_SQL = f"""WITH {_member_lines(
+    "2022-01-01", "2022-01-31", "DATE '2022-01-01'", member=_COLLATED_MEMBER)},
+{_kpis(_SEGMENT)}
+SELECT * FROM kpis"""
+
+_FLOWS = _member_lines("2022-01-01", "2022-01-31", "DATE '2022-01-01'", member="TRUE")
+KPI_LINE_RECONCILIATION_SQL = f"""WITH {_FLOWS}
+SELECT 'fact' AS stage, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(coalesce(sum(sale_amount_incl_gst), 0) AS DECIMAL(28, 4)) AS sales_incl_gst
+FROM fact_sales_trans
+UNION ALL
+SELECT 'non_voucher', count(*), coalesce(sum(sale_amount_incl_gst), 0)
+FROM fact_sales_trans WHERE dim_gift_voucher_key = -1
+UNION ALL
+SELECT 'in_window', count(*), coalesce(sum(sale_amount_incl_gst), 0) FROM raw
+UNION ALL
+SELECT 'member', count(*), coalesce(sum(sale_amount_incl_gst), 0)
+FROM raw WHERE customer_type = 'Club Member'"""
+
+KPI_MONTH_OVER_MONTH_SQL = f"""WITH {_MONTHS}, {_kpis(_SEGMENT)}
+SELECT k.period_start, k.sales_country, k.member_status, k.age_bracket,
+       k.sum_sales_incl_gst, p.sum_sales_incl_gst AS prev_sum_sales_incl_gst,
+       CASE WHEN p.sum_sales_incl_gst = 0 THEN NULL
+            ELSE CAST(k.sum_sales_incl_gst AS DOUBLE) / CAST(p.sum_sales_incl_gst AS DOUBLE) - 1
+       END AS sales_change,
+       k.sum_shoppers, p.sum_shoppers AS prev_sum_shoppers,
+       k.mean_txn_sale_amount, p.mean_txn_sale_amount AS prev_mean_txn_sale_amount,
+       k.pct_category_shopped_1plus, p.pct_category_shopped_1plus AS prev_pct_category_shopped_1plus
+FROM kpis k
+LEFT JOIN kpis p
+  ON p.period_start = CAST(k.period_start - INTERVAL 1 MONTH AS DATE)
+ AND p.sales_country IS NOT DISTINCT FROM k.sales_country
+ AND p.member_status = k.member_status
+ AND p.age_bracket = k.age_bracket"""
+
+
+def _two_windows(first: tuple[str, str, str], second: tuple[str, str, str]) -> str:
+    """Lines of two named windows (name, start, end), tagged with their window's name, and the
+    measures per (window_name, sales_country, age_bracket)."""
+    (a, a0, a1), (b, b0, b1) = first, second
+    lo, hi = min(a0, b0), max(a1, b1)
+    return f"""{_member_lines(lo, hi, "DATE '1900-01-01'")},
+tagged AS (
+    SELECT *, CASE WHEN full_date BETWEEN DATE '{a0}' AND DATE '{a1}' THEN '{a}'
+                   WHEN full_date BETWEEN DATE '{b0}' AND DATE '{b1}' THEN '{b}' END AS window_name
+    FROM lines
+),
+windowed AS (SELECT * FROM tagged WHERE window_name IS NOT NULL),
+{_kpis(["window_name", "sales_country", "age_bracket"], "windowed")},
+groups AS (SELECT DISTINCT sales_country, age_bracket FROM kpis),
+{a} AS (SELECT * FROM kpis WHERE window_name = '{a}'),
+{b} AS (SELECT * FROM kpis WHERE window_name = '{b}'),
+sides AS (
+    SELECT g.sales_country, g.age_bracket,
+           {a}.sum_sales_incl_gst AS {a}_sum_sales_incl_gst,
+           {b}.sum_sales_incl_gst AS {b}_sum_sales_incl_gst,
+           {a}.mean_txn_sale_amount AS {a}_mean_txn_sale_amount,
+           {b}.mean_txn_sale_amount AS {b}_mean_txn_sale_amount,
+           {a}.mean_visit_freq AS {a}_mean_visit_freq,
+           {b}.mean_visit_freq AS {b}_mean_visit_freq,
+           {a}.pct_category_shopped_1plus AS {a}_pct_category_shopped_1plus,
+           {b}.pct_category_shopped_1plus AS {b}_pct_category_shopped_1plus
+    FROM groups g
+    LEFT JOIN {a} ON {a}.sales_country IS NOT DISTINCT FROM g.sales_country
+                 AND {a}.age_bracket = g.age_bracket
+    LEFT JOIN {b} ON {b}.sales_country IS NOT DISTINCT FROM g.sales_country
+                 AND {b}.age_bracket = g.age_bracket
+)"""
+
+
+PRE_POST_LAUNCH_COMPARISON_SQL = f"""WITH {_two_windows(
+    ("pre", "2021-02-01", "2021-04-30"), ("post", "2021-05-01", "2021-07-31"))}
+SELECT sales_country, age_bracket,
+       pre_mean_txn_sale_amount, post_mean_txn_sale_amount,
+       post_mean_txn_sale_amount - pre_mean_txn_sale_amount AS mean_txn_sale_amount_change,
+       pre_mean_visit_freq, post_mean_visit_freq,
+       post_mean_visit_freq - pre_mean_visit_freq AS mean_visit_freq_change,
+       pre_pct_category_shopped_1plus, post_pct_category_shopped_1plus,
+       post_pct_category_shopped_1plus - pre_pct_category_shopped_1plus
+           AS pct_category_shopped_1plus_change
+FROM sides"""
+
+YEAR_ON_YEAR_KPI_SQL = f"""WITH {_two_windows(
+    ("prior", "2020-05-01", "2020-07-31"), ("current", "2021-05-01", "2021-07-31"))}
+SELECT sales_country, age_bracket, prior_sum_sales_incl_gst, current_sum_sales_incl_gst,
+       CASE WHEN prior_sum_sales_incl_gst = 0 THEN NULL
+            ELSE CAST(current_sum_sales_incl_gst AS DOUBLE)
+                 / CAST(prior_sum_sales_incl_gst AS DOUBLE) - 1 END AS sales_growth,
+       prior_mean_txn_sale_amount, current_mean_txn_sale_amount,
+       prior_pct_category_shopped_1plus, current_pct_category_shopped_1plus
+FROM sides"""

@@ -58,6 +58,7 @@ def test_job_matches_sql(spark, folder, name):
 
 FILE_JOBS = {
     "acquisition_monthly_age_fix": acquisition.acquisition_monthly_age_fix_job,
+    "acquisition_monthly_collated_match": acquisition.acquisition_monthly_collated_match_job,
     "acquisition_year_to_date": acquisition.acquisition_year_to_date_job,
     "acquisition_by_region": acquisition.acquisition_by_region_job,
     "acquisition_fiscal_year": acquisition.acquisition_fiscal_year_job,
@@ -93,6 +94,11 @@ KPI_JOBS = {
     "WEEKLY_KPI_SQL": windows.weekly_kpi_job,
     "FISCAL_YEAR_KPI_SQL": windows.fiscal_year_kpi_job,
     "ROLLING_QUARTER_KPI_SQL": windows.rolling_quarter_kpi_job,
+    "MONTHLY_KPI_COLLATED_MATCH_SQL": monthly.monthly_kpi_collated_match_job,
+    "KPI_LINE_RECONCILIATION_SQL": monthly.kpi_line_reconciliation_job,
+    "KPI_MONTH_OVER_MONTH_SQL": windows.kpi_month_over_month_job,
+    "PRE_POST_LAUNCH_COMPARISON_SQL": windows.pre_post_launch_comparison_job,
+    "YEAR_ON_YEAR_KPI_SQL": windows.year_on_year_kpi_job,
 }
 
 
