@@ -44,6 +44,7 @@ def _member_lines(
            f.dim_customer_key, c.customer_number, c.customer_type, f.sale_transaction,
            f.sale_amount_incl_gst, f.sale_amount_excl_gst, f.sale_qty, f.dim_product_key,
            f.dim_gift_voucher_key, c.date_of_birth, c.date_joined, p.product_group, p.item_group,
+           f.etl_loaded_at,
            CAST(date_part('year', age(CAST(c.date_joined AS TIMESTAMP),
                                       CAST(c.date_of_birth AS TIMESTAMP))) AS INTEGER) AS member_age,
            {_CATEGORY} AS mkt_prod_category
@@ -337,3 +338,25 @@ SELECT sales_country, age_bracket, prior_sum_sales_incl_gst, current_sum_sales_i
        prior_mean_txn_sale_amount, current_mean_txn_sale_amount,
        prior_pct_category_shopped_1plus, current_pct_category_shopped_1plus
 FROM sides"""
+
+_HISTORY = ("period_start, sales_country, member_status, age_bracket, sum_sales_incl_gst, sum_txns, "
+            "sum_shoppers, sum_units_sold, mean_txn_sale_amount, mean_member_rev, mean_visit_freq, "
+            "mean_basket_size, category_shopped_1plus, pct_category_shopped_1plus")
+
+KPI_HISTORY_REFRESH_SQL = f"""WITH {_JAN}, {_kpis(_SEGMENT)}
+SELECT {_HISTORY} FROM kpi_history_store WHERE period_start < DATE '2022-01-01'
+UNION ALL
+SELECT {_HISTORY} FROM kpis"""
+
+# lines loaded at or after the close of 2022-02-01 that are member lines of a month before
+# January 2022 restate every month from the earliest such month through January 2022
+LATE_SALES_RESTATEMENT_SQL = f"""WITH {_member_lines("1900-01-01", "2022-01-31", _LINE_MONTH, _LINE_MONTH)},
+first_month AS (
+    SELECT coalesce(min(period_start), DATE '2022-01-01') AS m0 FROM lines
+    WHERE etl_loaded_at >= TIMESTAMP '2022-02-01 00:00:00' AND full_date < DATE '2022-01-01'
+),
+restated AS (SELECT l.* FROM lines l, first_month WHERE l.period_start >= first_month.m0),
+{_kpis(_SEGMENT, "restated")}
+SELECT {_HISTORY} FROM kpi_history_store, first_month WHERE period_start < first_month.m0
+UNION ALL
+SELECT {_HISTORY} FROM kpis"""

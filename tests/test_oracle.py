@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 import clubmetrics
-from clubmetrics.plans import acquisition, kpi_sql, monthly, quality, windows
+from clubmetrics.plans import acquisition, history, kpi_sql, monthly, quality, windows
 
 from .helpers import bag, duck
 
@@ -65,6 +65,8 @@ FILE_JOBS = {
     "member_source": acquisition.member_source_job,
     "product_categories": monthly.product_categories_job,
     "duplicate_dimension_keys": quality.duplicate_dimension_keys_job,
+    "kpi_history_load": history.kpi_history_load_job,
+    "fact_quality_quarantine": quality.fact_quality_quarantine_job,
 }
 
 
@@ -99,6 +101,8 @@ KPI_JOBS = {
     "KPI_MONTH_OVER_MONTH_SQL": windows.kpi_month_over_month_job,
     "PRE_POST_LAUNCH_COMPARISON_SQL": windows.pre_post_launch_comparison_job,
     "YEAR_ON_YEAR_KPI_SQL": windows.year_on_year_kpi_job,
+    "KPI_HISTORY_REFRESH_SQL": history.kpi_history_refresh_job,
+    "LATE_SALES_RESTATEMENT_SQL": history.late_sales_restatement_job,
 }
 
 
