@@ -10,14 +10,13 @@ Counting rules (the monthly reporting rules):
   shopper) collapse into one extra value. The "corrected" rule counts multi-category shoppers.
 
 Plan shape: exact distinct counts are a two-level aggregation in one pass over the lines. Each
-line is emitted twice, once in the shopper role (keyed by customer_number, carrying its category,
-amount and quantity) and once in the transaction role (keyed by sale_transaction). Grouping by
-(segment, role, id) with a distinct count of categories gives one row per shopper (with its
-distinct categories) and one per transaction. Catalyst combines (segment, role, id, category)
-map-side and shuffles once on (segment, role, id), so a hot shopper (a shared store card) or the
-NULL transaction collapses to a few partial rows per task and never lands whole in one task. The last step reduces those rows per segment; grouping treats the NULL
-sale country as a segment of its own, so no null-safe join is needed, and the star join feeding
-the lines runs once whatever join strategy it uses.
+line is emitted twice, once in the shopper role (keyed by customer_number, carrying the bit of its
+category, amount and quantity) and once in the transaction role (keyed by sale_transaction).
+Grouping by (segment, role, id) ORs the category bits into a mask (the categories are a small
+fixed set, so the mask's bit count is the distinct category count) and sums spend and units:
+every aggregate combines map-side and the step shuffles once. The last step reduces those rows
+per segment; grouping treats the NULL sale country as a segment of its own, so no null-safe
+join is needed, and the star join feeding the lines runs once whatever join strategy it uses.
 """
 
 from __future__ import annotations
@@ -76,52 +75,75 @@ def penetration_count(ncat: Column, shopper: Column, rule: str) -> Column:
 SHOPPER_ROLE = 0
 TRANSACTION_ROLE = 1
 
-
-def _per_member(lines: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per (keys, role, member): shoppers with spend, units and distinct categories;
-    transactions with nothing else. NULL ids form their own member."""
+# every marketing category a line can carry: the configured ones, then the catch-all
+CATEGORY_NAMES = tuple(name for name, _ in C.PRODUCT_CATEGORIES) + (C.OTHER_CATEGORY,)
+
+
+def category_bit(category: Column, names: Sequence[str] = CATEGORY_NAMES) -> Column:
+    """One bit per category name (a shopper's categories OR together into a mask whose bit
+    count is its distinct category count); NULL for NULL; a value outside names fails the job
+    rather than being miscounted."""
+    if len(names) > 62:
+        raise ValueError("at most 62 categories fit in a category mask")
+    expr = None
+    for i, name in enumerate(names):
+        cond = category == name
+        bit = F.lit(1 << i).cast("bigint")
+        expr = F.when(cond, bit) if expr is None else expr.when(cond, bit)
+    unknown = F.raise_error(F.concat(F.lit("unknown marketing category: "), category))
+    return expr.when(category.isNotNull(), unknown.cast("bigint"))
+
+
+def member_rows(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per (keys, role, member): shoppers (keyed by customer_number) with spend, units
+    and the mask of their categories; transactions (keyed by sale_transaction) with nothing
+    else. NULL ids form their own member."""
     none_text = F.lit(None).cast("string")
     roles = F.explode(
         F.array(
             F.struct(
                 F.lit(SHOPPER_ROLE).alias("role"),
                 F.col("customer_number").alias("member"),
-                F.col("mkt_prod_category").alias("category"),
+                category_bit(F.col("mkt_prod_category")).alias("categories"),
                 F.col("sale_amount_incl_gst").alias("sales"),
                 F.col("sale_qty").alias("units"),
             ),
             F.struct(
                 F.lit(TRANSACTION_ROLE).alias("role"),
                 F.col("sale_transaction").alias("member"),
-                none_text.alias("category"),
+                F.lit(None).cast("bigint").alias("categories"),
                 F.lit(None).cast(S.MONEY).alias("sales"),
                 F.lit(None).cast("int").alias("units"),
             ),
         )
     )
+    keys = list(keys)
     tagged = lines.select(*keys, roles.alias("r")).select(*keys, "r.*")
-    # one distinct aggregate: Catalyst combines (keys, role, member, category) map-side and
-    # shuffles once on (keys, role, member)
-    return tagged.groupBy(*keys, "role", "member").agg(
-        F.count_distinct("category").alias("categories"),
+    return merge_member_rows(tagged, keys)
+
+
+def merge_member_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Combine member rows to (keys, role, member): masks OR together, spend and units add.
+
+    Every aggregate is decomposable, so Spark combines map-side and shuffles once on
+    (keys, role, member); a hot shopper (a shared store card) or the NULL transaction becomes a
+    few partial rows per task, never one whole group in one task. Rows of several months merge
+    into a window without re-reading lines."""
+    return rows.groupBy(*keys, "role", "member").agg(
+        F.bit_or("categories").alias("categories"),
         F.sum("sales").alias("sales"),
         F.sum("units").alias("units"),
     )
 
 
-def segment_kpis(
-    lines: DataFrame,
+def kpis_from_members(
+    members: DataFrame,
     keys: Sequence[str],
     penetration: str = C.PENETRATION_REFERENCE,
     with_penetration: bool = True,
 ) -> DataFrame:
-    """The ten KPI measures per segment key over labelled member lines.
-
-    lines needs keys plus customer_number, sale_transaction, sale_amount_incl_gst, sale_qty
-    and mkt_prod_category. One row per key combination that has lines.
-    """
+    """The KPI measures per keys from member rows (see member_rows)."""
     keys = list(keys)
-    members = _per_member(lines, keys)
     shopper = F.col("role") == SHOPPER_ROLE
     aggs = [
         F.coalesce(F.sum("sales"), F.lit(0)).cast(S.MONEY_SUM).alias("sum_sales_incl_gst"),
@@ -130,7 +152,7 @@ def segment_kpis(
         F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("sum_units_sold"),
     ]
     if with_penetration:
-        ncat = F.when(shopper, F.col("categories"))
+        ncat = F.when(shopper, F.coalesce(F.bit_count("categories"), F.lit(0)))
         number = F.when(shopper, F.col("member"))
         multi = ncat > 1
         if penetration == C.PENETRATION_CORRECTED:
@@ -166,6 +188,20 @@ def segment_kpis(
     return seg.select(*out)
 
 
+def segment_kpis(
+    lines: DataFrame,
+    keys: Sequence[str],
+    penetration: str = C.PENETRATION_REFERENCE,
+    with_penetration: bool = True,
+) -> DataFrame:
+    """The ten KPI measures per segment key over labelled member lines.
+
+    lines needs keys plus customer_number, sale_transaction, sale_amount_incl_gst, sale_qty
+    and mkt_prod_category. One row per key combination that has lines.
+    """
+    return kpis_from_members(member_rows(lines, keys), keys, penetration, with_penetration)
+
+
 def spend_profile(lines: DataFrame, keys: Sequence[str] = C.SEGMENT_KEY) -> DataFrame:
     """Sales, transactions, shoppers, units and four ratios per segment."""
     return segment_kpis(lines, keys, with_penetration=False)

@@ -240,21 +240,36 @@ def rolling_quarter_kpi_job(
 ) -> DataFrame:
     """Rolling three-month member KPIs per segment for each month end.
 
-    Each line is copied into the (at most three) windows that contain it, a fixed fan-out, and
-    every window is aggregated in the same pass."""
+    Lines are first reduced to member rows per month (one per shopper or transaction, with the
+    shopper's category mask), keeping the join date so each window can set its own status.
+    Each monthly row is then copied into the (at most three) windows that contain its month, a
+    fixed fan-out over already-aggregated rows, and the copies merge per window: masks OR
+    together, so categories are counted across the whole window."""
     t = load_star(spark, source_dir)
-    lines = L.sales_lines(
-        t, X.add_months(first_month, -(months - 1)), X.last_day_of_month(last_month)
-    ).where(L.member_filter())
-    shifted = lines.withColumn(
-        "_shift", F.explode(F.sequence(F.lit(0), F.lit(months - 1)))
-    ).withColumn("_window_end", F.add_months(L.line_month(), F.col("_shift")))
-    shifted = shifted.where(
-        F.col("_window_end").between(F.lit(first_month), F.lit(X.first_of_month(last_month)))
+    lines = L.member_lines(
+        t,
+        X.add_months(first_month, -(months - 1)),
+        X.last_day_of_month(last_month),
+        period=L.line_month(),
     )
+    monthly = K.member_rows(lines, ["period_start", "sales_country", "age_bracket", "date_joined"])
+    shifted = (
+        monthly.withColumn("_shift", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
+        .withColumn("_window_end", F.add_months("period_start", F.col("_shift")))
+    ).where(F.col("_window_end").between(F.lit(first_month), F.lit(X.first_of_month(last_month))))
     window_start = F.add_months("_window_end", -(months - 1))
-    labelled = L.label_member_lines(shifted, window_start, period=F.col("_window_end"))
-    return K.segment_kpis(labelled, G)
+    windowed = shifted.select(
+        F.col("_window_end").alias("period_start"),
+        "sales_country",
+        X.member_status("date_joined", window_start).alias("member_status"),
+        "age_bracket",
+        "role",
+        "member",
+        "categories",
+        "sales",
+        "units",
+    )
+    return K.kpis_from_members(K.merge_member_rows(windowed, G), G)
 
 
 def member_monthly_activity_job(

@@ -1,6 +1,7 @@
 """Relations that must hold between queries over the same tables."""
 
 import datetime as dt
+import decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -147,3 +148,48 @@ def test_shopper_rollup_within_tolerance(spark, sf01, star01):
     assert len(exact) == len(est)
     for r in exact:
         assert abs(est[(r.q, r.sales_country)] - r.n) <= 0.05 * r.n
+
+
+def _kpi_lines(spark, rows):
+    schema = (
+        "seg string, customer_number string, sale_transaction string, "
+        "sale_amount_incl_gst decimal(18,4), sale_qty int, mkt_prod_category string"
+    )
+    rows = [
+        (seg, cn, txn, None if amt is None else decimal.Decimal(amt), qty, cat)
+        for seg, cn, txn, amt, qty, cat in rows
+    ]
+    return spark.createDataFrame(rows, schema)
+
+
+def test_category_mask_counts_equal_distinct_counts(spark):
+    # small made-up lines: repeats, a NULL shopper spanning categories, a NULL transaction
+    cats = list(K.CATEGORY_NAMES)
+    rows = [
+        ("a", "c1", "t1", 10, 1, cats[0]),
+        ("a", "c1", "t1", 10, 1, cats[0]),
+        ("a", "c1", "t2", -5, -1, cats[5]),
+        ("a", None, "t3", 7, 2, cats[1]),
+        ("a", None, "t4", 3, 1, cats[2]),
+        ("a", "c2", None, None, None, cats[3]),
+        ("b", "c1", "t5", 1, 1, cats[4]),
+    ]
+    lines = _kpi_lines(spark, rows)
+    got = {r["seg"]: r for r in K.segment_kpis(lines, ["seg"]).collect()}
+    # brute force of the counting rule: each shopper maps to its number when it has two or
+    # more categories, else NULL; count the distinct values with NULL counted once
+    per_shopper = {}
+    for seg, cn, _, _, _, cat in rows:
+        per_shopper.setdefault((seg, cn), set()).add(cat)
+    values = {}
+    for (seg, cn), shopper_cats in per_shopper.items():
+        values.setdefault(seg, set()).add(cn if len(shopper_cats) > 1 else None)
+    assert got["a"]["sum_txns"] == 5 and got["a"]["sum_shoppers"] == 3
+    for seg in ("a", "b"):
+        assert got[seg]["category_shopped_1plus"] == len(values[seg])
+
+
+def test_unknown_category_fails_rather_than_miscounts(spark):
+    lines = _kpi_lines(spark, [("a", "c1", "t1", 1, 1, "Not A Category")])
+    with pytest.raises(Exception, match="unknown marketing category"):
+        K.segment_kpis(lines, ["seg"]).collect()
