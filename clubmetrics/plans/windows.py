@@ -278,15 +278,26 @@ def member_monthly_activity_job(
     first_month: dt.date = HISTORY_FIRST_MONTH,
     last_month: dt.date = HISTORY_LAST_MONTH,
 ) -> DataFrame:
-    """Per member and month: transactions, spend, units, categories and lines."""
+    """Per member and month: transactions, spend, units, categories and lines.
+
+    Two decomposable levels, no distinct aggregate: per (month, member, transaction) and then
+    per (month, member), so the NULL transaction counts as one and a member's category masks OR
+    together. Both levels combine map-side; a shared store card spreads over its transactions
+    in the first level and arrives as a few partial rows per task in the second."""
     lines = monthly_lines(load_star(spark, source_dir), first_month, last_month)
-    txn = F.col("sale_transaction")
-    return lines.groupBy("period_start", "customer_number").agg(
-        (F.count_distinct(txn) + F.max(F.when(txn.isNull(), 1).otherwise(0))).cast("bigint").alias("txns"),
-        F.coalesce(F.sum("sale_amount_incl_gst"), F.lit(0)).cast(S.MONEY_SUM).alias("sum_sales_incl_gst"),
-        F.coalesce(F.sum("sale_qty"), F.lit(0)).cast("bigint").alias("sum_units_sold"),
-        F.count_distinct("mkt_prod_category").alias("categories"),
-        F.count(F.lit(1)).alias("lines"),
+    member = ["period_start", "customer_number"]
+    per_txn = lines.groupBy(*member, "sale_transaction").agg(
+        F.sum("sale_amount_incl_gst").alias("_sales"),
+        F.sum("sale_qty").alias("_units"),
+        F.bit_or(K.category_bit(F.col("mkt_prod_category"))).alias("_categories"),
+        F.count(F.lit(1)).alias("_lines"),
+    )
+    return per_txn.groupBy(*member).agg(
+        F.count(F.lit(1)).alias("txns"),
+        F.coalesce(F.sum("_sales"), F.lit(0)).cast(S.MONEY_SUM).alias("sum_sales_incl_gst"),
+        F.coalesce(F.sum("_units"), F.lit(0)).cast("bigint").alias("sum_units_sold"),
+        F.coalesce(F.bit_count(F.bit_or("_categories")), F.lit(0)).cast("bigint").alias("categories"),
+        F.sum("_lines").cast("bigint").alias("lines"),
     )
 
 
