@@ -54,10 +54,16 @@ def shopper_categories(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lines.groupBy(*keys, "customer_number").agg(
         F.sum("sale_amount_incl_gst").alias("_sales"),
         F.sum("sale_qty").alias("_units"),
-        F.count_distinct("mkt_prod_category").alias("sum_category_shopped"),
+        category_count(F.col("mkt_prod_category")).alias("sum_category_shopped"),
     )
 
 
+def category_count(category: Column) -> Column:
+    """Aggregate: the number of distinct categories, as the bit count of the OR-ed category
+    bits (decomposable, so it combines map-side without a distinct-aggregate shuffle)."""
+    return F.coalesce(F.bit_count(F.bit_or(category_bit(category))), F.lit(0)).cast("bigint")
+
+
 def penetration_count(ncat: Column, shopper: Column, rule: str) -> Column:
     """Aggregate over shopper rows: the multi-category shopper count under the given rule."""
     multi = ncat > 1

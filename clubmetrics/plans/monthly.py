@@ -254,7 +254,7 @@ def approx_segment_kpis(lines: DataFrame, keys: list[str], lg_k: int = 12) -> Da
     shoppers = lines.groupBy(*keys, "customer_number").agg(
         F.sum("sale_amount_incl_gst").alias("_sales"),
         F.sum("sale_qty").alias("_units"),
-        F.count_distinct("mkt_prod_category").alias("sum_category_shopped"),
+        K.category_count(F.col("mkt_prod_category")).alias("sum_category_shopped"),
         F.hll_sketch_agg(txn, lg_k).alias("_txn_sketch"),
         F.max(F.when(txn.isNull(), 1).otherwise(0)).alias("_null_txn"),
     )
