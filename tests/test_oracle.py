@@ -113,3 +113,9 @@ def test_kpi_job_matches_sql(spark, folder, name):
     want = duck(folder).execute(getattr(kpi_sql, name)).fetchall()
     assert len(got) > 0
     assert bag(got) == bag(want)
+
+
+def test_acquisition_csv_text_matches_sql(spark, folder):
+    got = acquisition.acquisition_csv_export_job(spark, folder).collect()
+    want = duck(folder).execute((SQL / "acquisition_csv_lines.sql").read_text()).fetchall()
+    assert [tuple(r) for r in sorted(got)] == sorted(want)
