@@ -99,3 +99,15 @@ def test_distinct_helpers_skip_null_in_spark(spark):
     # Spark's count_distinct skips NULL, which is why the KPI code counts groups instead
     df = spark.createDataFrame([("a",), (None,)], "x string")
     assert df.agg(F.count_distinct("x")).first()[0] == 1
+
+
+def test_line_week_and_month_follow_the_sale_date(spark):
+    from clubmetrics.operators import sales as L
+
+    days = [D(2022, 1, 1) + dt.timedelta(days=i) for i in range(800)]
+    df = spark.createDataFrame([(d,) for d in days], "full_date date")
+    got = df.select("full_date", L.line_week().alias("w"), L.line_month().alias("m")).collect()
+    for r in got:
+        d = r["full_date"]
+        assert r["w"] == d - dt.timedelta(days=d.weekday())  # the Monday on or before
+        assert r["m"] == d.replace(day=1)
