@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from llm.storage import stored, table
+from llm.storage import stored, table, whole_rows
 from llm.tokens import Words, hashed_words
 
 PHRASE_WORDS = 10
@@ -119,13 +119,15 @@ def _matches(phrases: Phrases, starts: np.ndarray, terms: np.ndarray, firsts: np
     lists = term[phrase, rarest[:, 0]]
     many = firsts[lists + 1] - firsts[lists]
     at = np.repeat(firsts[lists] - np.cumsum(many) + many, many) + np.arange(many.sum())
-    row = np.repeat(np.arange(len(phrase)), many)
-    begin = places[at].astype(np.int64) - rarest[row, 0]
-    doc = np.searchsorted(starts, places[at], "right") - 1
+    # the rarest word, too, may stand away from its place
+    shift = np.tile(np.arange(-slack, slack + 1), len(at))
+    posting = np.repeat(np.arange(len(at)), 2 * slack + 1)
+    row = np.repeat(np.arange(len(phrase)), many)[posting]
+    begin = places[at][posting].astype(np.int64) - rarest[row, 0] + shift
+    doc = np.searchsorted(starts, places[at][posting], "right") - 1
     length = phrases.length[phrase]
     fits = (begin >= starts[doc]) & (begin + length[row] <= starts[doc + 1])
-    row, begin, doc = row[fits], begin[fits], doc[fits]
-    exact = np.ones(len(row), bool)
+    row, begin, doc, posting, exact = row[fits], begin[fits], doc[fits], posting[fits], shift[fits] == 0
 
     # every posting as one sorted number: word, then place
     postings = np.repeat(np.arange(len(terms), dtype=np.int64) << 32, np.diff(firsts)) | places
@@ -140,8 +142,11 @@ def _matches(phrases: Phrases, starts: np.ndarray, terms: np.ndarray, firsts: np
         if slack:
             same = postings[np.minimum(np.searchsorted(postings, wanted), len(postings) - 1)] == wanted
             exact &= ~more | same
-        row, begin, doc, exact = row[keep], begin[keep], doc[keep], exact[keep]
-    return phrase[row], begin, doc, exact
+        row, begin, doc, posting, exact = row[keep], begin[keep], doc[keep], posting[keep], exact[keep]
+    found_exactly = np.zeros(len(at), bool)
+    found_exactly[posting[exact]] = True
+    keep = exact | ~found_exactly[posting]
+    return phrase[row[keep]], begin[keep], doc[keep], exact[keep]
 
 
 def find_phrases(
@@ -223,8 +228,8 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, doc_key: str = "doc_id"
     """docs without those that hold a phrase of the items."""
     identity = F.xxhash64(doc_key, "text")
     marked = contamination(docs.select(identity.alias("id"), "text"), items, "id", item_key).where("n_hit > 0")
-    hit = marked.select(F.col("id").alias("_hit")).distinct()
-    return docs.join(hit, identity == F.col("_hit"), "left_anti")
+    rows = docs.select(whole_rows(docs).alias("row"), identity.alias("id"))
+    return rows.join(marked.select("id").distinct(), "id", "left_anti").select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

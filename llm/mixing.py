@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from llm.storage import stored, table
+from llm.storage import stored, table, whole_rows
 
 #: The shuffled order of a source is cut into 2^_PART_BITS parts to find where the partial pass ends.
 _PART_BITS = 12
@@ -125,7 +125,7 @@ def mix_documents(
     sizes = stored(document_sizes(docs, seed), "mix-sizes")
     plan = stored(plan_mix(sizes, cycled_weights(sizes, cycle), max_passes), "mix-plan")
     rows = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("source"), shuffle_place("doc_id", seed).alias("place")
+        whole_rows(docs).alias("row"), F.col("source"), shuffle_place("doc_id", seed).alias("place")
     )
     extra = (F.col("place") < F.col("stop")) | ((F.col("place") == F.col("stop")) & (F.col("rest") > 0))
     times = (F.col("whole") + extra.cast("int")).cast("int")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from llm.components import components
-from llm.storage import stored, table
+from llm.storage import stored, table, whole_rows
 from llm.tokens import hashed_words, mix, windows
 
 SHINGLE = 5
@@ -178,9 +178,14 @@ def _grouped(docs: DataFrame, groups: DataFrame, key: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """docs with one document, the one with the smallest id, of each group."""
-    groups = duplicate_groups(docs, key, text)
-    return docs.join(groups.select(F.col("id").alias(key)), key, "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    """docs with one document, the one with the smallest id, of each group.
+
+    Of rows that repeat an id one is kept; all rows with a null id are.
+    """
+    rows = docs.select(whole_rows(docs).alias("row"), F.col(key).alias("id"), F.xxhash64(text).alias("hash"))
+    left = rows.join(duplicate_groups(docs, key, text).select("id"), "id", "left_anti")
+    repeat = F.row_number().over(Window.partitionBy("id", F.when(F.col("id").isNull(), F.col("hash"))).orderBy("hash"))
+    return left.withColumn("repeat", repeat).where("repeat = 1 or id is null").select("row.*")
 
 
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

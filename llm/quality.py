@@ -166,7 +166,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] =
     others = docs.select("doc_id").where("doc_id is not null").join(known, "doc_id", "left_anti").orderBy(picked).limit(UNLABELLED)
     chosen = some.unionAll(others.select("doc_id", F.lit(-1).alias("good")))
     # chosen has at most LABELLED + UNLABELLED rows
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("good", "text", *metadata)
+    rows = docs.select("doc_id", "text", *metadata).join(F.broadcast(chosen), "doc_id").select("good", "text", *metadata)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

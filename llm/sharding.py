@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from llm.storage import table
+from llm.storage import table, whole_rows
 
 #: Each shard numbers its rows in this many parts, so that no task sorts a whole shard.
 PARTS = 512
@@ -50,7 +50,7 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     without gaps. Rows of the same key, null keys included, share a shard.
     """
     hashed = rows.select(
-        F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"),
+        whole_rows(rows).alias("row"),
         F.xxhash64(F.col(key).cast("string")).alias("hash"),
     )
     placed = hashed.withColumn("shard", _shard_of(shards)("hash")).withColumn("part", F.pmod("hash", F.lit(PARTS)))

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.storage import table
+from llm.storage import checkpointed, table
 
 #: A low character ends each label, so that "com.a" and its subdomains sort before "com.a-b".
 _END = "\x01"
@@ -110,7 +110,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, key: str = "page_id", url: str
     )
     order = ["key", "is_url", "row", "path"]
     # the checkpoint fixes which rows each partition holds
-    events = opened.unionAll(asked).repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+    events = checkpointed(opened.unionAll(asked).repartitionByRange(*order).sortWithinPartitions(*order))
 
     # one row per partition: its first key, whose open hosts are the beginnings of that key
     firsts = events.groupBy(F.spark_partition_id().alias("part")).agg(F.min(F.struct(*order)).alias("first"))
