@@ -21,6 +21,7 @@ from llm.storage import stored, table, whole_rows
 from llm.tokens import Words, hashed_words
 
 PHRASE_WORDS = 10
+SEGMENT_BYTES = 2 << 20
 #: Test phrases are searched in blocks of this many, about 10 MB each, to bound what is broadcast.
 BLOCK_PHRASES = 100_000
 
@@ -34,7 +35,7 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for words in hashed_words(batch.column(1)):
+            for words in hashed_words(batch.column(1), slice_bytes=SEGMENT_BYTES):
                 places = np.argsort(words.hashes, kind="stable").astype(np.int32)
                 ordered = words.hashes[places]
                 first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(ordered)])

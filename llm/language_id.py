@@ -115,13 +115,16 @@ def identify(
     spark = texts.sparkSession
     shared = spark.sparkContext.broadcast(model)
     names = [*model.languages, UNDETERMINED]
+    carried = carried or texts.columns
+    inside = text in carried
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         for batch in batches:
             best = np.full(batch.num_rows, len(m.languages))
             sure = np.zeros(batch.num_rows)
-            for first, ends, letters, bins in _ngram_bins(batch.column(0)) if m.languages else ():
+            texts_ = batch.column(0).field(text) if inside else batch.column(1)
+            for first, ends, letters, bins in _ngram_bins(texts_) if m.languages else ():
                 logs = np.tile(m.log_priors, (len(ends) - 1, 1))
                 held = np.flatnonzero(np.diff(ends))
                 for i in range(len(m.languages)):
@@ -134,11 +137,11 @@ def identify(
                 best[rows] = np.where(known, logs.argmax(1), len(m.languages))
                 sure[rows] = np.where(known, 1 / np.exp(logs - top[:, None]).sum(1), 0.0)
             yield pa.record_batch(
-                [batch.column(1), pa.array([names[i] for i in best], pa.string()), pa.array(sure)],
+                [batch.column(0), pa.array([names[i] for i in best], pa.string()), pa.array(sure)],
                 ["row", "lang_pred", "score"],
             )
 
-    rows = texts.select(F.col(text).alias("text"), F.struct(*[F.col(f"`{c}`") for c in carried or texts.columns]).alias("row"))
+    rows = texts.select(F.struct(*[F.col(f"`{c}`") for c in carried]).alias("row"), *([] if inside else [text]))
     schema = f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double"
     return rows.mapInArrow(score, schema)
 

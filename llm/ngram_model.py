@@ -29,6 +29,8 @@ from llm.tokens import NON_SPACE, Words, hashed_words
 _END = np.uint64(0x5BD1E9955BD1E995)
 _LOW = np.uint64(0xFFFFFFFF)
 _SHIFT = np.uint64(32)
+#: Text counted at once; repeats within it are shuffled as one.
+_COUNTED_BYTES = 2 << 20
 #: Tokens of training text behind each part of the model, which bounds what one task merges.
 PART_TOKENS = 2_000_000
 #: A part of the model, the number of its rows, and how many of their counts are 1, 2, 3 and 4.
@@ -176,7 +178,7 @@ def _arrow(ddl: str) -> pa.Schema:
 def _count(texts: DataFrame, deal: Callable[[Words], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in hashed_words(batch.column(0), NON_SPACE):
+            for words in hashed_words(batch.column(0), NON_SPACE, _COUNTED_BYTES):
                 yield _dealt(*deal(words))
 
     return texts.mapInArrow(run, "part int, keys binary, counts binary")
