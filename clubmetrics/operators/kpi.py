@@ -10,11 +10,10 @@ Counting rules (the monthly reporting rules):
   shopper) collapse into one extra value. The "corrected" rule counts multi-category shoppers.
 
 Plan shape: exact distinct counts are a two-level aggregation in one pass over the lines. Each
-line is emitted twice, once in the shopper role (keyed by customer_number, carrying the bit of its
-category, amount and quantity) and once in the transaction role (keyed by sale_transaction).
-Grouping by (segment, role, id) ORs the category bits into a mask (the categories are a small
-fixed set, so the mask's bit count is the distinct category count) and sums spend and units:
-every aggregate combines map-side and the step shuffles once. The last step reduces those rows
+line is emitted twice, once in the shopper role (keyed by customer_number, carrying its category,
+amount and quantity) and once in the transaction role (keyed by sale_transaction).
+Grouping by (segment, role, id) unites the categories, whatever their names and number, and sums
+spend and units: every aggregate combines map-side and the step shuffles once. The last step reduces those rows
 per segment; grouping treats the NULL sale country as a segment of its own, so no null-safe
 join is needed, and the star join feeding the lines runs once whatever join strategy it uses.
 """
@@ -59,9 +58,14 @@ def shopper_categories(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def category_count(category: Column) -> Column:
-    """Aggregate: the number of distinct categories, as the bit count of the OR-ed category
-    bits (decomposable, so it combines map-side without a distinct-aggregate shuffle)."""
-    return F.coalesce(F.bit_count(F.bit_or(category_bit(category))), F.lit(0)).cast("bigint")
+    """Aggregate: the number of distinct categories; NULL is none."""
+    return F.size(F.collect_set(category)).cast("bigint")
+
+
+def united_categories(categories: str) -> Column:
+    """Aggregate: the distinct categories of several lists (combines map-side; a list holds each
+    category once, so it is no longer than the category map)."""
+    return F.array_distinct(F.flatten(F.collect_set(categories)))
 
 
 def penetration_count(ncat: Column, shopper: Column, rule: str) -> Column:
@@ -81,28 +85,9 @@ def penetration_count(ncat: Column, shopper: Column, rule: str) -> Column:
 SHOPPER_ROLE = 0
 TRANSACTION_ROLE = 1
 
-# every marketing category a line can carry: the configured ones, then the catch-all
-CATEGORY_NAMES = tuple(name for name, _ in C.PRODUCT_CATEGORIES) + (C.OTHER_CATEGORY,)
-
-
-def category_bit(category: Column, names: Sequence[str] = CATEGORY_NAMES) -> Column:
-    """One bit per category name (a shopper's categories OR together into a mask whose bit
-    count is its distinct category count); NULL for NULL; a value outside names fails the job
-    rather than being miscounted."""
-    if len(names) > 62:
-        raise ValueError("at most 62 categories fit in a category mask")
-    expr = None
-    for i, name in enumerate(names):
-        cond = category == name
-        bit = F.lit(1 << i).cast("bigint")
-        expr = F.when(cond, bit) if expr is None else expr.when(cond, bit)
-    unknown = F.raise_error(F.concat(F.lit("unknown marketing category: "), category))
-    return expr.when(category.isNotNull(), unknown.cast("bigint"))
-
-
 def member_rows(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per (keys, role, member): shoppers (keyed by customer_number) with spend, units
-    and the mask of their categories; transactions (keyed by sale_transaction) with nothing
+    and their distinct categories; transactions (keyed by sale_transaction) with nothing
     else. NULL ids form their own member."""
     none_text = F.lit(None).cast("string")
     roles = F.explode(
@@ -110,14 +95,16 @@ def member_rows(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.struct(
                 F.lit(SHOPPER_ROLE).alias("role"),
                 F.col("customer_number").alias("member"),
-                category_bit(F.col("mkt_prod_category")).alias("categories"),
+                F.when(
+                    F.col("mkt_prod_category").isNotNull(), F.array("mkt_prod_category")
+                ).alias("categories"),
                 F.col("sale_amount_incl_gst").alias("sales"),
                 F.col("sale_qty").alias("units"),
             ),
             F.struct(
                 F.lit(TRANSACTION_ROLE).alias("role"),
                 F.col("sale_transaction").alias("member"),
-                F.lit(None).cast("bigint").alias("categories"),
+                F.lit(None).cast("array<string>").alias("categories"),
                 F.lit(None).cast(S.MONEY).alias("sales"),
                 F.lit(None).cast("int").alias("units"),
             ),
@@ -129,14 +116,14 @@ def member_rows(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def merge_member_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Combine member rows to (keys, role, member): masks OR together, spend and units add.
+    """Combine member rows to (keys, role, member): categories unite, spend and units add.
 
     Every aggregate is decomposable, so Spark combines map-side and shuffles once on
     (keys, role, member); a hot shopper (a shared store card) or the NULL transaction becomes a
     few partial rows per task, never one whole group in one task. Rows of several months merge
     into a window without re-reading lines."""
     return rows.groupBy(*keys, "role", "member").agg(
-        F.bit_or("categories").alias("categories"),
+        united_categories("categories").alias("categories"),
         F.sum("sales").alias("sales"),
         F.sum("units").alias("units"),
     )
@@ -158,7 +145,7 @@ def kpis_from_members(
         F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("sum_units_sold"),
     ]
     if with_penetration:
-        ncat = F.when(shopper, F.coalesce(F.bit_count("categories"), F.lit(0)))
+        ncat = F.when(shopper, F.size("categories"))
         number = F.when(shopper, F.col("member"))
         multi = ncat > 1
         if penetration == C.PENETRATION_CORRECTED:

@@ -61,35 +61,29 @@ FACT_KEYS = (
 def orphan_key_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per fact key column: lines and distinct values with no dimension row, and NULL lines.
 
-    One pass over the fact: each dimension's distinct keys are left-joined with a marker (no
-    line multiplication), then a single aggregate counts all five columns."""
-    fact = read_table(spark, source_dir, "fact_sales_trans").select(*[k for k, _ in FACT_KEYS])
-    marked = fact
+    One pass over the fact counts the lines of each key value; only those counts meet the
+    dimensions."""
+    fact = read_table(spark, source_dir, "fact_sales_trans")
+    pairs = F.array(
+        *[F.struct(F.lit(k).alias("key_column"), F.col(k).cast("bigint").alias("value")) for k, _ in FACT_KEYS]
+    )
+    counts = fact.select(F.explode(pairs).alias("p")).groupBy("p.key_column", "p.value").count()
+    known = None
     for key, dim in FACT_KEYS:
-        keys = (
-            read_table(spark, source_dir, dim)
-            .select(key)
-            .where(F.col(key).isNotNull())
-            .distinct()
-            .withColumn(f"_has_{key}", F.lit(True))
-        )
-        marked = marked.join(keys, key, "left")
-    aggs = []
-    for key, _ in FACT_KEYS:
-        k = F.col(key)
-        orphan = k.isNotNull() & (k != -1) & F.col(f"_has_{key}").isNull()
-        aggs += [
-            F.count_if(orphan).alias(f"{key}__lines"),
-            F.count_distinct(F.when(orphan, k)).alias(f"{key}__keys"),
-            F.count_if(k.isNull()).alias(f"{key}__nulls"),
-        ]
-    one = marked.agg(*aggs)
-    parts = ", ".join(f"'{k}', {k}__lines, {k}__keys, {k}__nulls" for k, _ in FACT_KEYS)
-    return one.select(
-        F.expr(f"stack({len(FACT_KEYS)}, {parts})").alias(
-            "key_column", "orphan_lines", "orphan_keys", "null_lines"
+        keys = read_table(spark, source_dir, dim).select(
+            F.lit(key).alias("key_column"), F.col(key).cast("bigint").alias("value")
         )
+        known = keys if known is None else known.unionAll(keys)
+    known = known.distinct().withColumn("_known", F.lit(True))
+    value = F.col("value")
+    orphan = value.isNotNull() & (value != -1) & F.col("_known").isNull()
+    found = counts.join(known, ["key_column", "value"], "left").groupBy("key_column").agg(
+        F.sum(F.when(orphan, F.col("count"))).alias("orphan_lines"),
+        F.count_if(orphan).alias("orphan_keys"),
+        F.sum(F.when(value.isNull(), F.col("count"))).alias("null_lines"),
     )
+    columns = spark.createDataFrame([(k,) for k, _ in FACT_KEYS], "key_column string")
+    return columns.join(found, "key_column", "left").na.fill(0)
 
 
 DIMENSION_KEYS = (
@@ -238,8 +232,9 @@ def fact_quality_quarantine_job(
     path = store.next_version_path(spark, root)
     table = F.when(F.col("reason").isNull(), "validated").otherwise("quarantine")
     tagged.withColumn("table", table).write.partitionBy("table").parquet(path)
-    schema = T.StructType(S.FACT_SALES.fields + [T.StructField("reason", T.StringType())])
-    return spark.read.schema(schema).parquet(f"{path}/table=quarantine")
+    added = [T.StructField("reason", T.StringType()), T.StructField("table", T.StringType())]
+    both = spark.read.schema(T.StructType(S.FACT_SALES.fields + added)).parquet(path)
+    return both.where(F.col("table") == "quarantine").drop("table")
 
 
 def gst_by_country_month_job(spark: SparkSession, source_dir: str) -> DataFrame:

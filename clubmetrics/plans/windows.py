@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import config as C
@@ -289,37 +289,33 @@ def member_monthly_activity_job(
     per_txn = lines.groupBy(*member, "sale_transaction").agg(
         F.sum("sale_amount_incl_gst").alias("_sales"),
         F.sum("sale_qty").alias("_units"),
-        F.bit_or(K.category_bit(F.col("mkt_prod_category"))).alias("_categories"),
+        F.collect_set("mkt_prod_category").alias("_categories"),
         F.count(F.lit(1)).alias("_lines"),
     )
     return per_txn.groupBy(*member).agg(
         F.count(F.lit(1)).alias("txns"),
         F.coalesce(F.sum("_sales"), F.lit(0)).cast(S.MONEY_SUM).alias("sum_sales_incl_gst"),
         F.coalesce(F.sum("_units"), F.lit(0)).cast("bigint").alias("sum_units_sold"),
-        F.coalesce(F.bit_count(F.bit_or("_categories")), F.lit(0)).cast("bigint").alias("categories"),
+        F.size(K.united_categories("_categories")).cast("bigint").alias("categories"),
         F.sum("_lines").cast("bigint").alias("lines"),
     )
 
 
 def month_over_month(history: DataFrame) -> DataFrame:
-    """Each history row beside the same segment's row for the calendar month before."""
-    prev = history.select(
-        F.add_months("period_start", 1).alias("_next"),
-        F.col("sales_country").alias("_country"),
-        F.col("member_status").alias("_status"),
-        F.col("age_bracket").alias("_bracket"),
-        F.col("sum_sales_incl_gst").alias("prev_sum_sales_incl_gst"),
-        F.col("sum_shoppers").alias("prev_sum_shoppers"),
-        F.col("mean_txn_sale_amount").alias("prev_mean_txn_sale_amount"),
-        F.col("pct_category_shopped_1plus").alias("prev_pct_category_shopped_1plus"),
-    )
-    cond = (
-        (F.col("period_start") == F.col("_next"))
-        & F.col("sales_country").eqNullSafe(F.col("_country"))
-        & (F.col("member_status") == F.col("_status"))
-        & (F.col("age_bracket") == F.col("_bracket"))
+    """Each history row beside the same segment's row for the calendar month before.
+
+    history holds a segment once per month."""
+    measures = (
+        "sum_sales_incl_gst",
+        "sum_shoppers",
+        "mean_txn_sale_amount",
+        "pct_category_shopped_1plus",
     )
-    j = history.join(prev, cond, "left")
+    segment = Window.partitionBy("sales_country", "member_status", "age_bracket").orderBy("period_start")
+    before = F.lag(F.struct("period_start", *measures)).over(segment)
+    j = history.withColumn("_before", before)
+    is_last_month = F.add_months("_before.period_start", 1) == F.col("period_start")
+    j = j.withColumns({f"prev_{m}": F.when(is_last_month, F.col(f"_before.{m}")) for m in measures})
     change = F.try_divide(
         F.col("sum_sales_incl_gst").cast("double"), F.col("prev_sum_sales_incl_gst").cast("double")
     ) - F.lit(1.0)

@@ -72,12 +72,21 @@ class StarTables:
 
 
 def load_star(spark: SparkSession, source_dir: str) -> StarTables:
-    """Bind the seven star tables under source_dir, validating each one's required columns.
+    """Bind the seven star tables under source_dir; fails when a required column is missing or
+    has another type than declared.
 
     The tables are bound concurrently: each bind lists files and reads Parquet footers, which is
     driver-side latency that would otherwise add up table by table."""
+
+    def bind(name: str) -> DataFrame:
+        found = read_raw(spark, source_dir, name).schema
+        bad = [r for r in S.column_report(name, found, S.required_schema(name)) if r[4] != "ok"]
+        if bad:
+            raise S.SchemaError(f"star schema check failed: {bad}")
+        return read_table(spark, source_dir, name)
+
     with ThreadPoolExecutor(max_workers=len(STAR_TABLES)) as pool:
-        bound = pool.map(lambda name: read_table(spark, source_dir, name), STAR_TABLES)
+        bound = pool.map(bind, STAR_TABLES)
         t = dict(zip(STAR_TABLES, bound))
     return StarTables(
         fact=t["fact_sales_trans"],

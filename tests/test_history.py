@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -9,7 +10,7 @@ from clubmetrics.plans import history as HP
 from clubmetrics.plans import windows as W
 from clubmetrics.sources import csv_export, store
 from clubmetrics.sources import history as H
-from clubmetrics.sources.tables import load_star
+from clubmetrics.sources.tables import STAR_TABLES, load_star
 
 D = dt.date
 
@@ -83,6 +84,25 @@ def test_refresh_job_is_idempotent(spark, sf001, scratch_dir):
     assert first.where(F.col("period_start") >= F.lit(JAN)).select("period_start").distinct().count() == 1
 
 
+def test_refreshes_build_on_each_other(spark, sf001, scratch_dir):
+    root = f"{scratch_dir}/history"
+    for _ in range(2):
+        HP.kpi_history_refresh_job(spark, sf001, D(2021, 12, 31), root)
+        latest = HP.kpi_history_refresh_job(spark, sf001, D(2022, 1, 31), root)
+        got = latest.where(F.col("period_start") == F.lit(DEC)).collect()
+        want = HP.monthly_kpi(load_star(spark, sf001), D(2021, 12, 31)).select(*S.KPI_HISTORY.names).collect()
+        assert sorted(map(str, got)) == sorted(map(str, want))
+
+
+def test_refresh_without_stored_history(spark, sf001, scratch_dir):
+    os.mkdir(f"{scratch_dir}/star")
+    for name in STAR_TABLES:
+        os.symlink(f"{sf001}/{name}.parquet", f"{scratch_dir}/star/{name}.parquet")
+    for job in (HP.kpi_history_refresh_job, HP.kpi_history_csv_export_job, HP.late_sales_restatement_job):
+        months = job(spark, f"{scratch_dir}/star").select("period_start").distinct().collect()
+        assert max(months)[0] == JAN
+
+
 def test_history_csv_round_trip(spark, sf001, scratch_dir):
     hist = HP.refreshed_history(spark, sf001, D(2022, 1, 31))
     path = HP.export_history_csv(spark, hist, f"{scratch_dir}/csv")

@@ -162,9 +162,20 @@ def _kpi_lines(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
-def test_category_mask_counts_equal_distinct_counts(spark):
+def test_any_number_of_categories_counts_exactly(spark):
+    # made-up lines: one shopper buys in 80 categories, another 80 times in one
+    rows = [("a", cn, f"{cn}{i}", 1, 1, f"category {i if cn == 'many' else 0}") for i in range(80) for cn in ("many", "one")]
+    lines = _kpi_lines(spark, rows)
+    counts = {r["customer_number"]: r["sum_category_shopped"] for r in K.shopper_categories(lines, ["seg"]).collect()}
+    assert counts == {"many": 80, "one": 1}
+    sizes = K.member_rows(lines, ["seg"]).where("role = 0").selectExpr("member", "size(categories)").collect()
+    assert dict(map(tuple, sizes)) == counts
+    assert K.segment_kpis(lines, ["seg"], C.PENETRATION_CORRECTED).first()["category_shopped_1plus"] == 1
+
+
+def test_category_counts_equal_distinct_counts(spark):
     # small made-up lines: repeats, a NULL shopper spanning categories, a NULL transaction
-    cats = list(K.CATEGORY_NAMES)
+    cats = [name for name, _ in C.PRODUCT_CATEGORIES] + [C.OTHER_CATEGORY]
     rows = [
         ("a", "c1", "t1", 10, 1, cats[0]),
         ("a", "c1", "t1", 10, 1, cats[0]),
@@ -189,7 +200,6 @@ def test_category_mask_counts_equal_distinct_counts(spark):
         assert got[seg]["category_shopped_1plus"] == len(values[seg])
 
 
-def test_unknown_category_fails_rather_than_miscounts(spark):
-    lines = _kpi_lines(spark, [("a", "c1", "t1", 1, 1, "Not A Category")])
-    with pytest.raises(Exception, match="unknown marketing category"):
-        K.segment_kpis(lines, ["seg"]).collect()
+def test_unlisted_category_counts_as_one_of_its_own(spark):
+    rows = [("a", "c1", "t1", 1, 1, "Not A Category"), ("a", "c1", "t1", 1, 1, C.OTHER_CATEGORY)]
+    assert K.shopper_categories(_kpi_lines(spark, rows), ["seg"]).first()["sum_category_shopped"] == 2

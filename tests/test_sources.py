@@ -1,11 +1,14 @@
 import datetime as dt
+import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from clubmetrics.plans import quality as Q
 from clubmetrics.sources import fact_store, jdbc
-from clubmetrics.sources.tables import read_table
+from clubmetrics.schemas import SchemaError
+from clubmetrics.sources.tables import STAR_TABLES, load_star, read_table
 
 from .helpers import bag
 
@@ -15,7 +18,8 @@ def test_jdbc_range_scan_reads_every_row_once(spark, sf001):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
     fact.write.jdbc(url, "fact_sales_trans")
     got = jdbc.jdbc_fact_scan(spark, url.replace(";create=true", ""), num_partitions=4)
-    assert got.rdd.getNumPartitions() == 4
+    sizes = got.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) >= 4 and max(r["count"] for r in sizes) <= 1.2 * fact.count() / 4
     assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in fact.schema]
     assert fact.where(F.col("dim_date_key").isNull()).count() > 0
     assert bag(got.collect()) == bag(fact.collect())
@@ -63,3 +67,22 @@ def test_quarantine_partitions_the_fact(spark, sf01, scratch_dir):
     clean = spark.read.parquet(f"{scratch_dir}/q/{path}/table=validated")
     assert clean.count() + quarantined.count() == fact.count()
     assert {r.reason for r in quarantined.select("reason").distinct().collect()} <= set(Q.QUARANTINE_REASONS)
+
+
+def test_clean_fact_has_empty_quarantine(spark, sf001, scratch_dir):
+    clean = Q.tag_fact_quality(*(read_table(spark, sf001, t) for t in ("fact_sales_trans", "dim_customer", "dim_date", "dim_product")))
+    os.mkdir(f"{scratch_dir}/star")
+    for name in ("dim_customer", "dim_date", "dim_product"):
+        os.symlink(f"{sf001}/{name}.parquet", f"{scratch_dir}/star/{name}.parquet")
+    clean.where("reason is null").drop("reason").write.parquet(f"{scratch_dir}/star/fact_sales_trans.parquet")
+    assert Q.fact_quality_quarantine_job(spark, f"{scratch_dir}/star", f"{scratch_dir}/q").count() == 0
+
+
+def test_mistyped_column_stops_the_jobs(spark, sf001, scratch_dir):
+    os.mkdir(f"{scratch_dir}/star")
+    for name in STAR_TABLES[1:]:
+        os.symlink(f"{sf001}/{name}.parquet", f"{scratch_dir}/star/{name}.parquet")
+    fact = read_table(spark, sf001, STAR_TABLES[0]).withColumn("sale_qty", F.col("sale_qty").cast("string"))
+    fact.write.parquet(f"{scratch_dir}/star/{STAR_TABLES[0]}.parquet")
+    with pytest.raises(SchemaError, match="sale_qty"):
+        load_star(spark, f"{scratch_dir}/star")
