@@ -1,6 +1,6 @@
 """Benchmark passages in training text, found through a distributed positional inverted index.
 
-The index is a table of segments. Each covers a few megabytes of consecutive documents and holds,
+The index is a table of segments. Each covers about a megabyte of consecutive documents and holds,
 per distinct word, the sorted places where it stands. A phrase is looked up in every segment from
 its rarest word there: the word's places, less its offset in the phrase, are possible beginnings, and
 the lists of the other words, rarest first, strike out those that do not fit.
@@ -21,7 +21,6 @@ from llm.storage import stored, table, whole_rows
 from llm.tokens import Words, hashed_words
 
 PHRASE_WORDS = 10
-SEGMENT_BYTES = 2 << 20
 #: Test phrases are searched in blocks of this many, about 10 MB each, to bound what is broadcast.
 BLOCK_PHRASES = 100_000
 
@@ -35,7 +34,7 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for words in hashed_words(batch.column(1), slice_bytes=SEGMENT_BYTES):
+            for words in hashed_words(batch.column(1)):
                 places = np.argsort(words.hashes, kind="stable").astype(np.int32)
                 ordered = words.hashes[places]
                 first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(ordered)])

@@ -23,6 +23,7 @@ from llm.tokens import mix, text_slices
 BINS = 1 << 15
 ORDERS = (1, 2, 3)
 UNDETERMINED = "und"
+_LOWERED_ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,8 @@ def _ngram_bins(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray,
     Case is ignored and anything but a letter counts as a space. N-grams that start or end in two
     spaces or reach into the next text get the bin BINS.
     """
-    for first, data, offsets in text_slices(pc.utf8_lower(column.cast(pa.large_string()))):
+    lowered = ((row, pc.utf8_lower(column.slice(row, _LOWERED_ROWS))) for row in range(0, len(column), _LOWERED_ROWS))
+    for first, data, offsets in ((row + first, *texts) for row, part in lowered for first, *texts in text_slices(part)):
         chars = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
         begins = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
         ends = begins[offsets]
