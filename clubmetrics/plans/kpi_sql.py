@@ -360,3 +360,118 @@ restated AS (SELECT l.* FROM lines l, first_month WHERE l.period_start >= first_
 SELECT {_HISTORY} FROM kpi_history_store, first_month WHERE period_start < first_month.m0
 UNION ALL
 SELECT {_HISTORY} FROM kpis"""
+
+CATEGORY_CROSS_SHOPPING_SQL = f"""WITH {_MONTHS},
+visits AS (
+    SELECT DISTINCT period_start, coalesce('n' || customer_number, 'none') AS shopper, product_group
+    FROM lines
+),
+singles AS (
+    SELECT product_group, count(*) AS visitors FROM visits WHERE product_group IS NOT NULL GROUP BY 1
+),
+pairs AS (
+    SELECT a.product_group AS group_a, b.product_group AS group_b, count(*) AS visitors
+    FROM visits a JOIN visits b
+      ON a.period_start = b.period_start AND a.shopper = b.shopper AND a.product_group < b.product_group
+    GROUP BY 1, 2
+),
+everyone AS (SELECT count(*) AS n FROM (SELECT DISTINCT period_start, shopper FROM visits))
+SELECT p.group_a, p.group_b, a.visitors AS visitors_a, b.visitors AS visitors_b,
+       p.visitors AS visitors_both,
+       CAST(p.visitors AS DOUBLE) * e.n / (CAST(a.visitors AS DOUBLE) * b.visitors) AS lift
+FROM pairs p
+JOIN singles a ON a.product_group = p.group_a
+JOIN singles b ON b.product_group = p.group_b
+CROSS JOIN everyone e"""
+
+MEMBER_MOVEMENT_MONTHLY_SQL = f"""WITH {_MONTHS},
+active AS (
+    SELECT DISTINCT coalesce('n' || sales_country, '') AS place, sales_country,
+           coalesce('n' || customer_number, '') AS shopper, period_start
+    FROM lines
+),
+first_months AS (SELECT place, shopper, min(period_start) AS first_month FROM active GROUP BY 1, 2),
+stays AS (
+    SELECT a.period_start, a.sales_country, 1 AS active,
+           CAST(a.period_start = f.first_month AS INTEGER) AS first_time,
+           CAST(b.shopper IS NOT NULL AS INTEGER) AS retained, 0 AS lapsed
+    FROM active a
+    JOIN first_months f USING (place, shopper)
+    LEFT JOIN active b ON b.place = a.place AND b.shopper = a.shopper
+                      AND b.period_start = a.period_start - INTERVAL 1 MONTH
+    UNION ALL
+    SELECT CAST(a.period_start + INTERVAL 1 MONTH AS DATE), a.sales_country, 0, 0, 0, 1
+    FROM active a
+    LEFT JOIN active b ON b.place = a.place AND b.shopper = a.shopper
+                      AND b.period_start = a.period_start + INTERVAL 1 MONTH
+    WHERE b.shopper IS NULL AND a.period_start < DATE '2022-03-01'
+)
+SELECT period_start, sales_country, CAST(sum(active) AS BIGINT) AS active,
+       CAST(sum(first_time) AS BIGINT) AS first_time, CAST(sum(retained) AS BIGINT) AS retained,
+       CAST(sum(active) - sum(first_time) - sum(retained) AS BIGINT) AS returning,
+       CAST(sum(lapsed) AS BIGINT) AS lapsed
+FROM stays GROUP BY period_start, sales_country"""
+
+MEMBER_COHORT_RETENTION_SQL = f"""WITH aged AS (
+    SELECT *, CAST(date_part('year', age(CAST(date_joined AS TIMESTAMP),
+                                         CAST(date_of_birth AS TIMESTAMP))) AS INTEGER) AS member_age
+    FROM dim_customer
+    WHERE customer_type = 'Club Member' AND date_joined BETWEEN DATE '2020-07-01' AND DATE '2022-03-31'
+),
+members AS (
+    SELECT DISTINCT dim_customer_key, CAST(date_trunc('month', date_joined) AS DATE) AS join_month,
+           {_BRACKET} AS age_bracket
+    FROM aged
+),
+bought AS (
+    SELECT DISTINCT f.dim_customer_key, CAST(date_trunc('month', d.full_date) AS DATE) AS month
+    FROM fact_sales_trans f JOIN dim_date d USING (dim_date_key)
+    WHERE f.dim_gift_voucher_key = -1
+),
+followed AS (
+    SELECT m.*, CAST(n AS INTEGER) AS months_since_join
+    FROM members m, generate_series(0, 20) s(n)
+    WHERE join_month + to_months(CAST(n AS INTEGER)) <= DATE '2022-03-01'
+)
+SELECT f.join_month, f.age_bracket, f.months_since_join, count(*) AS members,
+       count(b.month) AS active_members, CAST(count(b.month) AS DOUBLE) / count(*) AS retention
+FROM followed f
+LEFT JOIN bought b ON b.dim_customer_key = f.dim_customer_key
+                  AND b.month = f.join_month + to_months(f.months_since_join)
+GROUP BY f.join_month, f.age_bracket, f.months_since_join"""
+
+LAUNCH_CHANGE_SIGNIFICANCE_SQL = f"""WITH {_member_lines("2021-02-01", "2021-07-31", "DATE '1900-01-01'")},
+shoppers AS (
+    SELECT sales_country, age_bracket, customer_number, full_date >= DATE '2021-05-01' AS after_launch,
+           CAST(coalesce(sum(sale_amount_incl_gst), 0) AS DOUBLE) AS s,
+           count(DISTINCT sale_transaction) + max(CAST(sale_transaction IS NULL AS INTEGER)) AS t
+    FROM lines GROUP BY ALL
+),
+sides AS (
+    SELECT sales_country, age_bracket, after_launch, sum(s) / sum(t) AS ratio, sum(t) AS txns,
+           count(*) AS shoppers
+    FROM shoppers GROUP BY ALL
+),
+pulls AS (
+    SELECT p.sales_country, p.age_bracket, p.customer_number,
+           sum((CASE WHEN p.after_launch THEN 1 ELSE -1 END) * (p.s - w.ratio * p.t) / w.txns) AS d
+    FROM shoppers p
+    JOIN sides w ON w.sales_country IS NOT DISTINCT FROM p.sales_country
+                AND w.age_bracket = p.age_bracket AND w.after_launch = p.after_launch
+    GROUP BY ALL
+),
+spread AS (
+    SELECT sales_country, age_bracket, count(*) AS shoppers, sum(d * d) AS squares
+    FROM pulls GROUP BY ALL
+),
+errors AS (
+    SELECT a.sales_country, a.age_bracket, x.shoppers, a.ratio AS pre_value, b.ratio AS post_value,
+           b.ratio - a.ratio AS change,
+           CASE WHEN a.shoppers > 1 AND b.shoppers > 1
+                THEN sqrt(CAST(x.shoppers AS DOUBLE) / (x.shoppers - 1) * x.squares) END AS standard_error
+    FROM sides a
+    JOIN sides b ON b.sales_country IS NOT DISTINCT FROM a.sales_country AND b.age_bracket = a.age_bracket
+    JOIN spread x ON x.sales_country IS NOT DISTINCT FROM a.sales_country AND x.age_bracket = a.age_bracket
+    WHERE NOT a.after_launch AND b.after_launch
+)
+SELECT *, abs(change) > 1.96 * standard_error AS significant FROM errors"""
