@@ -7,7 +7,6 @@ them as arguments rather than reading module state.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
 
 # The four home countries counted in the acquisition report, matched exactly.
 REPORTING_COUNTRIES: tuple[str, ...] = (
@@ -19,7 +18,6 @@ REPORTING_COUNTRIES: tuple[str, ...] = (
 
 # The loyalty programme's label in dim_customer.customer_type.
 MEMBER_LABEL = "Club Member"
-NON_MEMBER_LABEL = "Non Member"
 
 # Member status relative to the start of the reporting window.
 EXISTING_MEMBERS = "Existing Members"
@@ -43,7 +41,6 @@ AGE_BANDS: tuple[tuple[int, str], ...] = (
 AGE_BANDS_CORRECTED: tuple[tuple[int, str], ...] = ((18, "0-17"),) + AGE_BANDS[1:]
 OLDEST_BAND = "65+"
 UNKNOWN_AGE_BAND = ""
-KNOWN_AGE_BRACKETS: tuple[str, ...] = tuple(label for _, label in AGE_BANDS) + (OLDEST_BAND,)
 
 # Marketing product categories: product_group values per category, matched exactly and
 # case-sensitively; any other group, NULL included, is OTHER_CATEGORY.
@@ -84,16 +81,3 @@ SEGMENT_KEY: tuple[str, ...] = ("period_start", "sales_country", "member_status"
 ACQUISITION_START = dt.date(2020, 1, 1)
 ACQUISITION_END = dt.date(2022, 1, 31)
 KPI_PERIOD_END = dt.date(2022, 1, 31)
-
-
-@dataclass(frozen=True)
-class ReportConfig:
-    """Bundle of the parameters above, for callers that want to pass one object around."""
-
-    countries: tuple[str, ...] = REPORTING_COUNTRIES
-    member_label: str = MEMBER_LABEL
-    age_bands: tuple[tuple[int, str], ...] = AGE_BANDS
-    categories: tuple[tuple[str, tuple[str, ...]], ...] = PRODUCT_CATEGORIES
-    fiscal_start_month: int = FISCAL_START_MONTH
-    penetration: str = PENETRATION_REFERENCE
-    extra: dict = field(default_factory=dict)

@@ -12,8 +12,9 @@ Counting rules (the monthly reporting rules):
 Plan shape: exact distinct counts are a two-level aggregation in one pass over the lines. Each
 line is emitted twice, once in the shopper role (keyed by customer_number, carrying its category,
 amount and quantity) and once in the transaction role (keyed by sale_transaction).
-Grouping by (segment, role, id) unites the categories, whatever their names and number, and sums
-spend and units: every aggregate combines map-side and the step shuffles once. The last step reduces those rows
+Grouping by (segment, role, id) keeps the lowest and highest hash of the category names, which
+differ exactly when there are two or more, and sums spend and units: fixed-width aggregates that
+combine map-side in generated code, whatever the names and number of categories. The step shuffles once. The last step reduces those rows
 per segment; grouping treats the NULL sale country as a segment of its own, so no null-safe
 join is needed, and the star join feeding the lines runs once whatever join strategy it uses.
 """
@@ -24,7 +25,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .. import config as C
 from .. import schemas as S
@@ -87,24 +87,27 @@ TRANSACTION_ROLE = 1
 
 def member_rows(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per (keys, role, member): shoppers (keyed by customer_number) with spend, units
-    and their distinct categories; transactions (keyed by sale_transaction) with nothing
-    else. NULL ids form their own member."""
-    none_text = F.lit(None).cast("string")
+    and the lowest and highest hash of their categories' names; transactions (keyed by
+    sale_transaction) with nothing else. NULL ids form their own member.
+
+    The hashes have 64 bits: even among a thousand names, two alike have a chance below 1e-13."""
+    category = F.col("mkt_prod_category")
+    hashed = F.when(category.isNotNull(), F.xxhash64(category))
     roles = F.explode(
         F.array(
             F.struct(
                 F.lit(SHOPPER_ROLE).alias("role"),
                 F.col("customer_number").alias("member"),
-                F.when(
-                    F.col("mkt_prod_category").isNotNull(), F.array("mkt_prod_category")
-                ).alias("categories"),
+                hashed.alias("low_category"),
+                hashed.alias("high_category"),
                 F.col("sale_amount_incl_gst").alias("sales"),
                 F.col("sale_qty").alias("units"),
             ),
             F.struct(
                 F.lit(TRANSACTION_ROLE).alias("role"),
                 F.col("sale_transaction").alias("member"),
-                F.lit(None).cast("array<string>").alias("categories"),
+                F.lit(None).cast("bigint").alias("low_category"),
+                F.lit(None).cast("bigint").alias("high_category"),
                 F.lit(None).cast(S.MONEY).alias("sales"),
                 F.lit(None).cast("int").alias("units"),
             ),
@@ -116,14 +119,15 @@ def member_rows(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def merge_member_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Combine member rows to (keys, role, member): categories unite, spend and units add.
+    """Combine member rows to (keys, role, member): category bounds widen, spend and units add.
 
     Every aggregate is decomposable, so Spark combines map-side and shuffles once on
     (keys, role, member); a hot shopper (a shared store card) or the NULL transaction becomes a
     few partial rows per task, never one whole group in one task. Rows of several months merge
     into a window without re-reading lines."""
     return rows.groupBy(*keys, "role", "member").agg(
-        united_categories("categories").alias("categories"),
+        F.min("low_category").alias("low_category"),
+        F.max("high_category").alias("high_category"),
         F.sum("sales").alias("sales"),
         F.sum("units").alias("units"),
     )
@@ -145,9 +149,8 @@ def kpis_from_members(
         F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("sum_units_sold"),
     ]
     if with_penetration:
-        ncat = F.when(shopper, F.size("categories"))
         number = F.when(shopper, F.col("member"))
-        multi = ncat > 1
+        multi = F.coalesce(F.col("low_category") != F.col("high_category"), F.lit(False))
         if penetration == C.PENETRATION_CORRECTED:
             one_plus = F.count_if(shopper & multi)
         elif penetration == C.PENETRATION_REFERENCE:
@@ -232,18 +235,6 @@ def category_profile(
     )
 
 
-def monthly_kpi_from_lines(
-    lines: DataFrame,
-    keys: Sequence[str] = C.SEGMENT_KEY,
-    penetration: str = C.PENETRATION_REFERENCE,
-) -> DataFrame:
-    return segment_kpis(lines, keys, penetration)
-
-
-def empty_kpis(spark, schema: T.StructType = S.KPI_HISTORY) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def join_profiles(
     spend: DataFrame, category: DataFrame, keys: Sequence[str] = C.SEGMENT_KEY
 ) -> DataFrame:

@@ -45,7 +45,7 @@ def member_age_brackets_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_acquisition(spark: SparkSession, report: DataFrame, export_root: str | None) -> str:
     """Write the report as one sorted CSV file (a new version under export_root)."""
-    root = export_root or workspace.run_folder(spark, "acquisition_monthly_csv")
+    root = export_root or workspace.report_folder(spark, "acquisition_monthly")
     return csv_export.export_csv(
         report, root, [F.asc_nulls_last(k) for k in M.ACQUISITION_KEY]
     )
@@ -77,6 +77,19 @@ def acquisition_csv_export_job(
     return csv_export.read_csv_lines(spark, path)
 
 
+def acquisition_csv_export_collated_job(
+    spark: SparkSession,
+    source_dir: str,
+    start: dt.date = C.ACQUISITION_START,
+    end: dt.date = C.ACQUISITION_END,
+    export_root: str | None = None,
+) -> DataFrame:
+    """The CSV text lines of the report that matches countries ignoring case and trailing spaces."""
+    report = acquisition_monthly_collated_match_job(spark, source_dir, start, end)
+    root = export_root or workspace.report_folder(spark, "acquisition_monthly_collated")
+    return csv_export.read_csv_lines(spark, export_acquisition(spark, report, root))
+
+
 def acquisition_monthly_age_fix_job(
     spark: SparkSession,
     source_dir: str,

@@ -475,3 +475,13 @@ errors AS (
     WHERE NOT a.after_launch AND b.after_launch
 )
 SELECT *, abs(change) > 1.96 * standard_error AS significant FROM errors"""
+
+
+# three refreshes in a row: each keeps the months before its own, so months without a calendar
+# month (NULL) stay only from the last run
+MONTH_END_RUNS_SQL = f"""WITH {_member_lines("2022-01-01", "2022-03-31", _LINE_MONTH)},
+kept AS (SELECT * FROM lines WHERE cal_month_start IS NOT NULL OR full_date >= DATE '2022-03-01'),
+{_kpis(_SEGMENT, "kept")}
+SELECT {_HISTORY} FROM kpi_history_store WHERE period_start < DATE '2022-01-01'
+UNION ALL
+SELECT {_HISTORY} FROM kpis"""

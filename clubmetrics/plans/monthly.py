@@ -7,8 +7,9 @@ the monthly reporting script) and returns a DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import config as C
@@ -16,7 +17,7 @@ from .. import schemas as S
 from ..functions import columns as X
 from ..operators import kpi as K
 from ..operators import sales as L
-from ..sources.tables import StarTables, load_star, read_table
+from ..sources.tables import StarTables, catalog_star, load_star, read_table
 
 G = list(C.SEGMENT_KEY)
 
@@ -80,6 +81,16 @@ def monthly_kpi_job(
     return monthly_kpi(star(spark, source_dir), period_end, label)
 
 
+def warehouse_monthly_kpi_job(
+    spark: SparkSession,
+    names: Mapping[str, str] | None = None,
+    period_end: dt.date = C.KPI_PERIOD_END,
+    label: str = C.MEMBER_LABEL,
+) -> DataFrame:
+    """Monthly member KPIs over warehouse tables reached by name (see tables.catalog_star)."""
+    return monthly_kpi(catalog_star(spark, names), period_end, label)
+
+
 def monthly_kpi_corrected_penetration_job(
     spark: SparkSession, source_dir: str, period_end: dt.date = C.KPI_PERIOD_END
 ) -> DataFrame:
@@ -243,33 +254,56 @@ def transaction_value_quantiles_job(
     )
 
 
-def approx_segment_kpis(lines: DataFrame, keys: list[str], lg_k: int = 12) -> DataFrame:
-    """Segment KPIs with the transaction count estimated, in one pass over the lines.
-
-    Per (segment, shopper) the pass keeps spend, units, distinct categories and a HyperLogLog
-    sketch of the shopper's transactions (NULL tracked as a flag); the segment's transaction
-    count is the union of its shoppers' sketches plus one for NULL. Shoppers and penetration
-    are exact. The sketches are mergeable, so no step shuffles individual transactions."""
-    txn = F.col("sale_transaction")
-    shoppers = lines.groupBy(*keys, "customer_number").agg(
+def approx_segment_kpis(
+    lines: DataFrame, keys: list[str], txn_lg_k: int = 14, shopper_lg_k: int = 16
+) -> DataFrame:
+    """Segment KPIs with transactions, shoppers and penetration estimated from sketches.
+
+    The lines are reduced at once to one row per segment and category, so neither shoppers nor
+    transactions are shuffled. Transactions use a HyperLogLog sketch (standard error 0.8%).
+    Shoppers use theta sketches, exact up to 2^shopper_lg_k shoppers: their intersections across
+    categories give the shoppers of two or more. NULL counts as one value, tracked as a flag."""
+    txn, shopper = F.col("sale_transaction"), F.col("customer_number")
+    parts = lines.groupBy(*keys, "mkt_prod_category").agg(
         F.sum("sale_amount_incl_gst").alias("_sales"),
         F.sum("sale_qty").alias("_units"),
-        K.category_count(F.col("mkt_prod_category")).alias("sum_category_shopped"),
-        F.hll_sketch_agg(txn, lg_k).alias("_txn_sketch"),
-        F.max(F.when(txn.isNull(), 1).otherwise(0)).alias("_null_txn"),
+        F.hll_sketch_agg(txn, txn_lg_k).alias("_txns"),
+        F.max(txn.isNull().cast("int")).alias("_null_txn"),
+        F.theta_sketch_agg(shopper, shopper_lg_k).alias("_shoppers"),
+        F.max(shopper.isNull().cast("int")).alias("_null_shopper"),
     )
-    seg = shoppers.groupBy(*keys).agg(
+    # one sketch per marketing category, a list no longer than the category map
+    sketches = F.collect_list("_shoppers")
+    seg = parts.groupBy(*keys).agg(
         F.coalesce(F.sum("_sales"), F.lit(0)).cast(S.MONEY_SUM).alias("sum_sales_incl_gst"),
-        (F.hll_sketch_estimate(F.hll_union_agg("_txn_sketch", True)) + F.max("_null_txn"))
+        (F.hll_sketch_estimate(F.hll_union_agg("_txns", True)) + F.max("_null_txn"))
         .cast("bigint")
         .alias("sum_txns"),
-        F.count(F.lit(1)).alias("sum_shoppers"),
         F.coalesce(F.sum("_units"), F.lit(0)).cast("bigint").alias("sum_units_sold"),
-        K.penetration_count(
-            F.col("sum_category_shopped"), F.col("customer_number"), C.PENETRATION_REFERENCE
+        F.max("_null_shopper").alias("_null_shopper"),
+        sketches.alias("_sketches"),
+    )
+
+    def meet(seen, sketch):
+        both = F.theta_intersection(seen["any"], sketch)
+        return F.struct(
+            F.theta_union(seen["any"], sketch, shopper_lg_k).alias("any"),
+            F.theta_union(seen["several"], both, shopper_lg_k).alias("several"),
         )
-        .cast("bigint")
-        .alias("category_shopped_1plus"),
+
+    first = F.col("_sketches")[0]
+    start = F.struct(first.alias("any"), F.theta_difference(first, first).alias("several"))
+    rest = F.slice("_sketches", 2, F.size("_sketches"))
+    seg = (
+        seg.withColumn("_met", F.aggregate(rest, start, meet))
+        .withColumn("_any", F.theta_sketch_estimate("_met.any"))
+        .withColumn("_several", F.theta_sketch_estimate("_met.several"))
+        .withColumn("sum_shoppers", (F.col("_any") + F.col("_null_shopper")).cast("bigint"))
+    )
+    # shoppers of one category, and the NULL shopper, count as one value together
+    others = (F.col("_any") > F.col("_several")) | (F.col("_null_shopper") == 1)
+    seg = seg.withColumn(
+        "category_shopped_1plus", (F.col("_several") + others.cast("int")).cast("bigint")
     )
 
     def r(a: str, b: str):
@@ -293,7 +327,7 @@ def approx_segment_kpis(lines: DataFrame, keys: list[str], lg_k: int = 12) -> Da
 def approx_monthly_kpi_job(
     spark: SparkSession, source_dir: str, period_end: dt.date = C.KPI_PERIOD_END
 ) -> DataFrame:
-    """Monthly member KPIs with an estimated transaction count."""
+    """Monthly member KPIs with estimated distinct counts."""
     return approx_segment_kpis(_month_lines(spark, source_dir, period_end), G)
 
 
@@ -305,21 +339,25 @@ def kpi_line_reconciliation_job(
 ) -> DataFrame:
     """Line counts and tax-inclusive value at each stage from the fact to the KPI lines."""
     t = star(spark, source_dir)
-    start = X.first_of_month(period_end)
-    stages = [
-        ("fact", t.fact),
-        ("non_voucher", L.non_voucher(t.fact)),
-        ("in_window", L.sales_lines(t, start, period_end)),
-        ("member", L.member_spend_lines(t, period_end, label)),
-    ]
-    parts = [
-        df.agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.coalesce(F.sum("sale_amount_incl_gst"), F.lit(0)).cast(S.MONEY_SUM).alias("sales_incl_gst"),
-        ).select(F.lit(name).alias("stage"), "row_count", "sales_incl_gst")
-        for name, df in stages
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    stored = {"fact": F.lit(True), "non_voucher": F.col("dim_gift_voucher_key") == C.NO_VOUCHER_KEY}
+    dated = {"in_window": F.lit(True), "member": L.member_filter(label)}
+    window = L.sales_lines(t, X.first_of_month(period_end), period_end)
+    return _stage_totals(t.fact, stored).unionByName(_stage_totals(window, dated))
+
+
+def _stage_totals(lines: DataFrame, stages: dict[str, Column]) -> DataFrame:
+    """One row per stage with the count and value of the lines that reach it, in one pass."""
+    amount = F.col("sale_amount_incl_gst")
+    totals = lines.agg(
+        *[
+            F.struct(
+                F.lit(name).alias("stage"),
+                F.count_if(reached).alias("row_count"),
+                F.coalesce(F.sum(F.when(reached, amount)), F.lit(0))
+                .cast(S.MONEY_SUM)
+                .alias("sales_incl_gst"),
+            ).alias(name)
+            for name, reached in stages.items()
+        ]
+    )
+    return totals.select(F.inline(F.array(*stages)))

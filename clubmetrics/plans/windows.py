@@ -241,10 +241,10 @@ def rolling_quarter_kpi_job(
     """Rolling three-month member KPIs per segment for each month end.
 
     Lines are first reduced to member rows per month (one per shopper or transaction, with the
-    shopper's category mask), keeping the join date so each window can set its own status.
+    bounds of the shopper's categories), keeping the join date so each window can set its own status.
     Each monthly row is then copied into the (at most three) windows that contain its month, a
-    fixed fan-out over already-aggregated rows, and the copies merge per window: masks OR
-    together, so categories are counted across the whole window."""
+    fixed fan-out over already-aggregated rows, and the copies merge per window: the
+    bounds widen, so categories are compared across the whole window."""
     t = load_star(spark, source_dir)
     lines = L.member_lines(
         t,
@@ -265,7 +265,8 @@ def rolling_quarter_kpi_job(
         "age_bracket",
         "role",
         "member",
-        "categories",
+        "low_category",
+        "high_category",
         "sales",
         "units",
     )
@@ -281,8 +282,8 @@ def member_monthly_activity_job(
     """Per member and month: transactions, spend, units, categories and lines.
 
     Two decomposable levels, no distinct aggregate: per (month, member, transaction) and then
-    per (month, member), so the NULL transaction counts as one and a member's category masks OR
-    together. Both levels combine map-side; a shared store card spreads over its transactions
+    per (month, member), so the NULL transaction counts as one and a member's categories
+    unite. Both levels combine map-side; a shared store card spreads over its transactions
     in the first level and arrives as a few partial rows per task in the second."""
     lines = monthly_lines(load_star(spark, source_dir), first_month, last_month)
     member = ["period_start", "customer_number"]

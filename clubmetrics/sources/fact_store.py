@@ -65,6 +65,8 @@ class FactStore:
         (
             new.select(*S.FACT_SALES.names)
             .withColumn("sale_month", sale_month_key("dim_date_key"))
+            # lines of a month meet in few files; adaptive execution splits a large month
+            .hint("rebalance", "sale_month")
             .write.mode("errorifexists")
             .partitionBy("sale_month")
             .parquet(folder)

@@ -9,10 +9,11 @@ next number.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v-(\d{6,})$")
+_VERSION = re.compile(r"^v-(\d{6,})(-[0-9a-f]+)?$")
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -52,17 +53,18 @@ def latest_complete(spark: SparkSession, root: str) -> str | None:
 
 
 def next_version_path(spark: SparkSession, root: str) -> str:
+    """A new version's path. Its name ends in a random part, so two runs at once that count the same
+    versions still write to folders of their own."""
     existing = versions(spark, root)
     n = existing[-1][0] + 1 if existing else 1
-    return f"{root.rstrip('/')}/v-{n:06d}"
+    return f"{root.rstrip('/')}/v-{n:06d}-{uuid.uuid4().hex}"
 
 
 def publish_parquet(
     df: DataFrame, root: str, partition_by: str | None = None
 ) -> str:
     """Write df as the next version under root; returns the version's path."""
-    spark = df.sparkSession
-    path = next_version_path(spark, root)
+    path = next_version_path(df.sparkSession, root)
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(partition_by)

@@ -1,11 +1,12 @@
 """Loading the sales star schema: one fact, its dimensions and the two lookup tables.
 
-Each table is read from Parquet (or any DataFrame the caller already has), checked against its
-declared schema and narrowed to the columns the jobs use, so the Parquet scan reads only those.
+Tables come from Parquet files, by name from the session's catalog, or from a database
+(jdbc.jdbc_star). Each is checked against its declared schema and narrowed to the columns the jobs use, so the Parquet scan reads only those.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
@@ -41,7 +42,11 @@ def read_table(
     full=True keeps every declared column (in declared order); full=False keeps only the
     required ones.
     """
-    raw = read_raw(spark, source_dir, table)
+    return declared(read_raw(spark, source_dir, table), table, full)
+
+
+def declared(raw: DataFrame, table: str, full: bool = True) -> DataFrame:
+    """A stored table with its declared columns and types (see read_table)."""
     schema = S.TABLES[table] if full else S.required_schema(table)
     if full:
         # optional (non-required) columns may be absent: keep those present
@@ -72,18 +77,29 @@ class StarTables:
 
 
 def load_star(spark: SparkSession, source_dir: str) -> StarTables:
-    """Bind the seven star tables under source_dir; fails when a required column is missing or
-    has another type than declared.
+    """The star tables stored as Parquet under source_dir."""
+    return bind_star(lambda name: read_raw(spark, source_dir, name))
+
+
+def catalog_star(spark: SparkSession, names: Mapping[str, str] | None = None) -> StarTables:
+    """The star tables by name from the session's catalogs; names maps a table to the name it has
+    there, such as `sales.public.fact`, where that differs."""
+    return bind_star(lambda name: spark.table((names or {}).get(name, name)))
+
+
+def bind_star(read: Callable[[str], DataFrame]) -> StarTables:
+    """Bind the seven star tables that read returns by table name; fails when a required column is
+    missing or has another type than declared.
 
-    The tables are bound concurrently: each bind lists files and reads Parquet footers, which is
+    The tables are bound concurrently: each bind lists files or asks a catalog, which is
     driver-side latency that would otherwise add up table by table."""
 
     def bind(name: str) -> DataFrame:
-        found = read_raw(spark, source_dir, name).schema
-        bad = [r for r in S.column_report(name, found, S.required_schema(name)) if r[4] != "ok"]
+        raw = read(name)
+        bad = [r for r in S.column_report(name, raw.schema, S.required_schema(name)) if r[4] != "ok"]
         if bad:
             raise S.SchemaError(f"star schema check failed: {bad}")
-        return read_table(spark, source_dir, name)
+        return declared(raw, name)
 
     with ThreadPoolExecutor(max_workers=len(STAR_TABLES)) as pool:
         bound = pool.map(bind, STAR_TABLES)

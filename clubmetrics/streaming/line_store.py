@@ -111,7 +111,9 @@ class RestatingAggregate:
         spark = batch.sparkSession
         lines = self.enrich(batch).select(*self.line_schema.names, self.month_column)
         folder = f"{self.lines_root}/{BATCH_COLUMN}={batch_id:010d}_{uuid.uuid4().hex}"
-        lines.write.mode("errorifexists").partitionBy(self.month_column).parquet(folder)
+        # lines of a month meet in few files; adaptive execution splits a large month
+        by_month = lines.hint("rebalance", self.month_column)
+        by_month.write.mode("errorifexists").partitionBy(self.month_column).parquet(folder)
         months = self._months_written(spark, folder)
         if not months:
             return

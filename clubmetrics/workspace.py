@@ -1,8 +1,8 @@
 """Where jobs put the files they write: under the cluster's shared checkpoint folder.
 
 The folder comes from the session (spark.checkpoint.dir, or the SparkContext's checkpoint
-directory). Each run takes a fresh, uniquely named subfolder, so concurrent or repeated runs
-never touch each other's files.
+directory). Reports have a fixed place there, where each export becomes the newest version; other
+files go to a fresh, uniquely named subfolder per run, so runs never touch each other's files.
 """
 
 from __future__ import annotations
@@ -27,3 +27,8 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder path (not yet created) for one run of the named job."""
     return f"{shared_root(spark)}/clubmetrics/{name}-{uuid.uuid4().hex}"
+
+
+def report_folder(spark: SparkSession, name: str) -> str:
+    """Where every run of the named report publishes it (csv_export.current_csv finds the newest)."""
+    return f"{shared_root(spark)}/clubmetrics/reports/{name}"

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clubmetrics import schemas as S
 from clubmetrics.plans import history as HP
+from clubmetrics.plans import month_end
 from clubmetrics.plans import windows as W
 from clubmetrics.sources import csv_export, store
 from clubmetrics.sources import history as H
@@ -142,3 +144,26 @@ def test_history_checks(spark, sf01):
         "ratio_mismatch", "penetration_out_of_range",
     }
     assert got["null_period_start"] >= 1
+
+
+def test_month_end_runs_publish_in_the_same_places(spark, sf001, scratch_dir):
+    for period_end in (D(2022, 1, 31), D(2022, 1, 31), D(2022, 2, 28)):
+        latest = month_end.month_end_run(spark, sf001, scratch_dir, period_end)
+    exported = HP.read_history_csv(spark, csv_export.current_csv(spark, f"{scratch_dir}/kpi_history_csv"))
+    assert exported.select(*S.KPI_HISTORY.names[:8]).collect() == latest.select(*S.KPI_HISTORY.names[:8]).collect()
+    report = csv_export.current_csv(spark, f"{scratch_dir}/acquisition_monthly")
+    months = {r["line"][:7] for r in csv_export.read_csv_lines(spark, report).collect()}
+    assert "2022-02" in months and "2022-03" not in months
+
+
+def test_restated_history_csv_reads_back(spark, odd):
+    got = HP.kpi_history_restatement_csv_job(spark, odd).collect()
+    want = HP.late_sales_restatement_job(spark, odd).collect()
+    assert [tuple(r)[:8] for r in got] == [tuple(r)[:8] for r in want]
+
+
+def test_runs_at_once_write_versions_of_their_own(spark, scratch_dir):
+    with ThreadPoolExecutor(8) as pool:
+        paths = list(pool.map(lambda i: store.publish_parquet(spark.range(i), scratch_dir), range(8)))
+    assert [spark.read.parquet(p).count() for p in paths] == list(range(8))
+    assert store.latest_complete(spark, scratch_dir) in paths

@@ -113,6 +113,22 @@ def test_approx_kpis_within_tolerance(spark, sf01):
             assert a[i] == pytest.approx(e[i], rel=0.11)
 
 
+def test_estimates_hold_beyond_the_exact_sketch_size(spark):
+    # made-up lines: 300,000 shoppers, of whom every tenth buys in a second category
+    lines = spark.range(330_000).selectExpr(
+        "'a' AS seg",
+        "CAST(id % 300000 AS string) AS customer_number",
+        "CAST(id AS string) AS sale_transaction",
+        "CAST(1 AS decimal(18,4)) AS sale_amount_incl_gst",
+        "1 AS sale_qty",
+        "IF(id < 300000, 'Bags', 'Footwear') AS mkt_prod_category",
+    )
+    row = Mo.approx_segment_kpis(lines, ["seg"]).first()
+    assert row["sum_txns"] == pytest.approx(330_000, rel=0.05)
+    assert row["sum_shoppers"] == pytest.approx(300_000, rel=0.05)
+    assert row["category_shopped_1plus"] == pytest.approx(30_001, rel=0.05)
+
+
 def test_quantiles_rank_within_one_percent(spark, sf01):
     lines = Mo.L.member_spend_lines(Mo.star(spark, sf01), C.KPI_PERIOD_END)
     keys = ["period_start", "sales_country", "member_status"]
@@ -168,8 +184,9 @@ def test_any_number_of_categories_counts_exactly(spark):
     lines = _kpi_lines(spark, rows)
     counts = {r["customer_number"]: r["sum_category_shopped"] for r in K.shopper_categories(lines, ["seg"]).collect()}
     assert counts == {"many": 80, "one": 1}
-    sizes = K.member_rows(lines, ["seg"]).where("role = 0").selectExpr("member", "size(categories)").collect()
-    assert dict(map(tuple, sizes)) == counts
+    members = K.member_rows(lines, ["seg"]).where("role = 0")
+    several = members.selectExpr("member", "low_category != high_category").collect()
+    assert dict(map(tuple, several)) == {cn: n > 1 for cn, n in counts.items()}
     assert K.segment_kpis(lines, ["seg"], C.PENETRATION_CORRECTED).first()["category_shopped_1plus"] == 1
 
 

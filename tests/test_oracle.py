@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 import clubmetrics
-from clubmetrics.plans import acquisition, history, kpi_sql, monthly, quality, windows
+from clubmetrics.plans import acquisition, history, kpi_sql, month_end, monthly, quality, windows
 
 from .helpers import bag, duck
 
@@ -105,6 +105,7 @@ KPI_JOBS = {
     "YEAR_ON_YEAR_KPI_SQL": windows.year_on_year_kpi_job,
     "KPI_HISTORY_REFRESH_SQL": history.kpi_history_refresh_job,
     "LATE_SALES_RESTATEMENT_SQL": history.late_sales_restatement_job,
+    "MONTH_END_RUNS_SQL": month_end.month_end_runs_job,
 }
 
 
@@ -120,3 +121,11 @@ def test_acquisition_csv_text_matches_sql(spark, folder):
     got = acquisition.acquisition_csv_export_job(spark, folder).collect()
     want = duck(folder).execute((SQL / "acquisition_csv_lines.sql").read_text()).fetchall()
     assert [tuple(r) for r in sorted(got)] == sorted(want)
+
+
+def test_collated_csv_text_matches_sql(spark, folder):
+    got = acquisition.acquisition_csv_export_collated_job(spark, folder).collect()
+    report = duck(folder).execute((SQL / "acquisition_monthly_collated_match.sql").read_text()).fetchall()
+    lines = ["period_start,join_fin_year,country,age_bracket,n"]
+    lines += [",".join(map(str, row)) for row in sorted(report)]
+    assert [tuple(r) for r in sorted(got)] == list(enumerate(lines, 1))

@@ -5,6 +5,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from clubmetrics.plans import monthly
 from clubmetrics.plans import quality as Q
 from clubmetrics.sources import fact_store, jdbc
 from clubmetrics.schemas import SchemaError
@@ -86,3 +87,31 @@ def test_mistyped_column_stops_the_jobs(spark, sf001, scratch_dir):
     fact.write.parquet(f"{scratch_dir}/star/{STAR_TABLES[0]}.parquet")
     with pytest.raises(SchemaError, match="sale_qty"):
         load_star(spark, f"{scratch_dir}/star")
+
+
+def test_kpis_over_named_tables_equal_those_over_files(spark, sf001):
+    names = {t: f"warehouse_{uuid.uuid4().hex}_{t}" for t in STAR_TABLES}
+    for t, name in names.items():
+        spark.read.parquet(f"{sf001}/{t}.parquet").selectExpr("1 AS unused", "*").createTempView(name)
+    want = bag(monthly.monthly_kpi_job(spark, sf001).collect())
+    assert bag(monthly.warehouse_monthly_kpi_job(spark, names).collect()) == want
+    with pytest.raises(Exception, match="no_such_table"):
+        monthly.warehouse_monthly_kpi_job(spark, names | {"dim_date": "no_such_table"})
+
+
+def test_kpis_over_a_database_equal_those_over_files(spark, sf001):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex}"
+    for t in STAR_TABLES:
+        spark.read.parquet(f"{sf001}/{t}.parquet").write.jdbc(f"{url};create=true", t)
+    # this database stores text as CLOB, which it cannot compare itself
+    star = jdbc.jdbc_star(spark, url, options={"pushDownPredicate": "false"})
+    want = bag(monthly.monthly_kpi_job(spark, sf001).collect())
+    assert bag(monthly.monthly_kpi(star).collect()) == want
+
+
+def test_ingest_writes_few_files_per_month(spark, sf01, scratch_dir):
+    fact = read_table(spark, sf01, "fact_sales_trans").repartition(8)
+    folder = fact_store.FactStore(scratch_dir).ingest(fact, dt.datetime(2022, 3, 1))
+    months = [d for d in os.listdir(folder) if d.startswith("sale_month=")]
+    files = [sum(f.endswith(".parquet") for f in os.listdir(f"{folder}/{d}")) for d in months]
+    assert len(months) > 12 and max(files) <= 2
