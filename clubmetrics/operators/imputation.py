@@ -4,8 +4,10 @@ Features per member key come from the profile (home country, join year and month
 opt-in) and from the member's non-voucher sale lines (spend, lines, transactions, returns, spend
 share per marketing category and per sales channel); the label is never a feature. A random
 forest is trained with Spark ML on labelled keys. A validation slice of the training keys picks
-between the forest and the most common bracket, so the chosen predictor is never worse there
-than the prior.
+between the forest and the most common bracket: the forest must do better there by more than chance.
+
+One predicted bracket per member suits a list of members. Counts by age need the brackets' shares
+as well: without a forest, spread_brackets deals members over the brackets as known ages are spread.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import config as C
+from .. import workspace
 from ..functions import columns as X
 from ..sources.tables import StarTables
 from . import sales as L
@@ -46,8 +49,13 @@ def member_labels(customers: DataFrame, label: str = C.MEMBER_LABEL) -> DataFram
 
 def purchase_features(t: StarTables) -> DataFrame:
     """Per customer key, aggregates of its non-voucher sale lines (all dates)."""
-    lines = L.sales_lines(t, None, None).withColumn(
-        "mkt_prod_category", X.product_category("product_group")
+    channels = L.location_channels(t.location, t.channel_map).drop("location_code")
+    lines = (
+        L.non_voucher(t.fact)
+        .join(L.window_dates(t.date, None, None).select("dim_date_key"), "dim_date_key")
+        .join(channels, "dim_location_key", "left")
+        .join(t.product.select("dim_product_key", "product_group"), "dim_product_key", "left")
+        .withColumn("mkt_prod_category", X.product_category("product_group"))
     )
     amt = F.coalesce(F.col("sale_amount_incl_gst").cast("double"), F.lit(0.0))
     aggs = [
@@ -143,7 +151,8 @@ def fit_age_model(train: DataFrame, validation_mod: int = 4, seed: int = 7) -> A
     val_pred = to_label.transform(model.transform(val_part))
     acc = _accuracy(val_pred, "predicted_age_bracket")
     prior_acc = _accuracy(val_part.withColumn("p", F.lit(prior)), "p")
-    if acc < prior_acc:
+    chance = (prior_acc * (1 - prior_acc) / max(1, val_part.count())) ** 0.5
+    if acc <= prior_acc + chance:
         return AgeModel(None, prior, acc, prior_acc)
     full = _pipeline(seed).fit(train)
     full_labels = full.stages[0].labelsArray[0]
@@ -164,6 +173,22 @@ def holdout_split(features: DataFrame, modulus: int = 5) -> tuple[DataFrame, Dat
     return train, held
 
 
+def spread_brackets(members: DataFrame, known: DataFrame) -> DataFrame:
+    """Give every member a bracket so that each bracket has the share it has among known labels.
+
+    A member's place is set by a hash of its key, so reruns agree. There is one share per bracket."""
+    counts = [tuple(r) for r in known.groupBy("label").count().orderBy("label").collect()]
+    total, reached, bracket = sum(n for _, n in counts), 0, None
+    place = F.pmod(F.xxhash64("dim_customer_key"), F.lit(1_000_000)) / 1_000_000
+    for label, n in counts:
+        reached += n
+        below = place < reached / total
+        bracket = F.when(below, label) if bracket is None else bracket.when(below, label)
+    if bracket is None:
+        bracket = F.lit(None).cast("string")
+    return members.withColumn("predicted_age_bracket", bracket)
+
+
 def accuracy_report(model: AgeModel, held: DataFrame) -> DataFrame:
     """Held-out accuracy next to the held-out share of its most common bracket."""
     pred = model.predict(held)
@@ -187,14 +212,24 @@ def accuracy_report(model: AgeModel, held: DataFrame) -> DataFrame:
     )
 
 
-def impute_age_brackets(t: StarTables) -> tuple[DataFrame, DataFrame]:
-    """(predictions for unlabelled member keys, held-out accuracy report)."""
-    features = member_features(t).cache()
+def impute_age_brackets(t: StarTables, for_counts: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(predictions for unlabelled member keys, held-out accuracy report).
+
+    for_counts: without a forest, spread members over the brackets rather than give all the most
+    common one. The features are written once, for every step of the training reads them."""
+    spark = t.fact.sparkSession
+    path = workspace.run_folder(spark, "age_features")
+    member_features(t).write.parquet(path)
+    features = spark.read.parquet(path)
     train, held = holdout_split(features)
     model = fit_age_model(train)
     report = accuracy_report(model, held)
     unlabelled = features.where(F.col("label").isNull())
-    preds = model.predict(unlabelled).select(
+    if for_counts and model.pipeline_model is None:
+        predicted = spread_brackets(unlabelled, features.where(F.col("label").isNotNull()))
+    else:
+        predicted = model.predict(unlabelled)
+    preds = predicted.select(
         "dim_customer_key", F.col("predicted_age_bracket").cast("string")
     )
     return preds, report

@@ -167,11 +167,11 @@ def birth_date_capture_rate_job(
     )
 
 
-def age_bracket_predictions(spark: SparkSession, source_dir: str):
+def age_bracket_predictions(spark: SparkSession, source_dir: str, for_counts: bool = False):
     from ..operators import imputation
     from ..sources.tables import load_star
 
-    return imputation.impute_age_brackets(load_star(spark, source_dir))
+    return imputation.impute_age_brackets(load_star(spark, source_dir), for_counts)
 
 
 def age_bracket_imputation_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -193,7 +193,7 @@ def imputed_acquisition_monthly_job(
     end: dt.date = C.ACQUISITION_END,
 ) -> DataFrame:
     """Acquisition report with unknown ages replaced by predicted brackets where predicted."""
-    preds, _ = age_bracket_predictions(spark, source_dir)
+    preds, _ = age_bracket_predictions(spark, source_dir, for_counts=True)
     customers = _customers(spark, source_dir)
     members = customers.where(M.country_filter(C.REPORTING_COUNTRIES)).where(
         F.col("date_joined").between(F.lit(start), F.lit(end))
