@@ -62,12 +62,6 @@ def category_count(category: Column) -> Column:
     return F.size(F.collect_set(category)).cast("bigint")
 
 
-def united_categories(categories: str) -> Column:
-    """Aggregate: the distinct categories of several lists (combines map-side; a list holds each
-    category once, so it is no longer than the category map)."""
-    return F.array_distinct(F.flatten(F.collect_set(categories)))
-
-
 def penetration_count(ncat: Column, shopper: Column, rule: str) -> Column:
     """Aggregate over shopper rows: the multi-category shopper count under the given rule."""
     multi = ncat > 1

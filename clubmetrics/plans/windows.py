@@ -281,24 +281,38 @@ def member_monthly_activity_job(
 ) -> DataFrame:
     """Per member and month: transactions, spend, units, categories and lines.
 
-    Two decomposable levels, no distinct aggregate: per (month, member, transaction) and then
-    per (month, member), so the NULL transaction counts as one and a member's categories
-    unite. Both levels combine map-side; a shared store card spreads over its transactions
-    in the first level and arrives as a few partial rows per task in the second."""
+    Each line counts once for its transaction, with its spend and units, and once for its category.
+    Lines are reduced to one row per (month, member, transaction or category), then to one per
+    (month, member). Both levels combine map-side in generated code; a shared store card spreads
+    over its transactions in the first and arrives as a few partial rows per task in the second."""
     lines = monthly_lines(load_star(spark, source_dir), first_month, last_month)
     member = ["period_start", "customer_number"]
-    per_txn = lines.groupBy(*member, "sale_transaction").agg(
-        F.sum("sale_amount_incl_gst").alias("_sales"),
-        F.sum("sale_qty").alias("_units"),
-        F.collect_set("mkt_prod_category").alias("_categories"),
+    entries = F.array(
+        F.struct(
+            F.lit(True).alias("is_txn"),
+            F.col("sale_transaction").alias("name"),
+            F.col("sale_amount_incl_gst").alias("sales"),
+            F.col("sale_qty").alias("units"),
+        ),
+        F.struct(
+            F.lit(False).alias("is_txn"),
+            F.col("mkt_prod_category").alias("name"),
+            F.lit(None).cast(S.MONEY).alias("sales"),
+            F.lit(None).cast("int").alias("units"),
+        ),
+    )
+    named = lines.select(*member, F.inline(entries)).groupBy(*member, "is_txn", "name").agg(
+        F.sum("sales").alias("_sales"),
+        F.sum("units").alias("_units"),
         F.count(F.lit(1)).alias("_lines"),
     )
-    return per_txn.groupBy(*member).agg(
-        F.count(F.lit(1)).alias("txns"),
+    is_txn = F.col("is_txn")
+    return named.groupBy(*member).agg(
+        F.count_if(is_txn).alias("txns"),
         F.coalesce(F.sum("_sales"), F.lit(0)).cast(S.MONEY_SUM).alias("sum_sales_incl_gst"),
         F.coalesce(F.sum("_units"), F.lit(0)).cast("bigint").alias("sum_units_sold"),
-        F.size(K.united_categories("_categories")).cast("bigint").alias("categories"),
-        F.sum("_lines").cast("bigint").alias("lines"),
+        F.count_if(~is_txn & F.col("name").isNotNull()).alias("categories"),
+        F.sum(F.when(is_txn, F.col("_lines"))).cast("bigint").alias("lines"),
     )
 
 
