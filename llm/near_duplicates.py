@@ -6,8 +6,9 @@ signature; the first to arrive in a component wins it. Two texts agree in a comp
 probability equal to their probability Jaccard similarity. Generating arrivals stops once no later
 one can win, so a long signature costs little more than a short one.
 
-Texts with the same words are one node from the start. Bands of the signature propose links; every
-link is verified on the whole texts, and documents joined by links form a group.
+Texts with the same words are one node from the start. Texts that share a band of the signature are first
+compared with the one of them that has the smallest id. Where that leaves several groups in a band, as with strangers that hold the same long passage, texts
+are compared if they share one of their rarest shingles: any similar pair does. Every link is verified on the whole texts, and documents joined by links form a group.
 """
 
 from __future__ import annotations
@@ -27,9 +28,11 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: At similarity 0.8 a pair shares none of 24 bands of 6 components once in 1,500 times.
 BANDS, BAND_SIZE = 24, 6
-#: Within a band, members are also compared with this many neighbours in a second order.
-NEIGHBOURS = 4
+#: Texts with a shingle in common are compared in blocks of about this many.
 _GROUP_ROWS = 1000
+#: Shingles are ranked by how many of this many texts hold them, and at most so many are ranked. Both
+#: change how many pairs are compared, never which similar ones are found.
+_RANKED_TEXTS, _RANKED = 5_000, 1 << 20
 _LOW_BITS = np.uint64((1 << 52) - 1)
 
 
@@ -132,6 +135,80 @@ def similar_links(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: f
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(verify, f"a {kind}, b {kind}")
 
 
+def _common_shingles(rows: DataFrame, texts: DataFrame, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """(shingles, number of texts) of those that more than one of some rows' texts holds, by shingle."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in hashed_words(batch.column(0)):
+                _, member, _ = _weighted(*windows(words, shingle))
+                yield pa.record_batch([pa.array(member.view(np.int64))], ["shingle"])
+
+    every = -(-rows.count() // _RANKED_TEXTS) or 1
+    picked = rows.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select("id")  # about _RANKED_TEXTS at most
+    some = texts.join(F.broadcast(picked), "id").select("text").mapInArrow(distinct, "shingle long")
+    held = some.groupBy("shingle").count().where("count > 1").orderBy(F.desc("count"), "shingle").limit(_RANKED).toArrow()
+    shingles, texts_with = (held[c].to_numpy() for c in ("shingle", "count"))
+    order = np.argsort(shingles)
+    return shingles[order].astype(np.uint64), texts_with[order]
+
+
+def _rarest_shingles(rows: DataFrame, texts: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """(shingle, before, id, root): for each text its rarest shingles, one of which any similar text has too.
+
+    before is the share of the text's weight in still rarer shingles.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(_common_shingles(rows, texts, shingle))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, texts_with = shared.value
+        for batch in batches:
+            for words in hashed_words(batch.column(2)):
+                doc, member, weight = _weighted(*windows(words, shingle))
+                rank = np.zeros(len(member), np.int64)
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, member), len(common) - 1)
+                    rank = np.where(common[at] == member, texts_with[at], 0)
+                order = np.lexsort((member, rank, doc))
+                doc, member, weight = doc[order], member[order], weight[order]
+                sums = np.concatenate([[0.0], np.cumsum(weight)])
+                starts = sums[np.searchsorted(doc, np.arange(words.docs + 1))]
+                before = (sums[:-1] - starts[doc]) / np.diff(starts)[doc]
+                kept = before <= 1 - similarity + 1e-9
+                names = batch.select([0, 1]).take(pa.array(doc[kept] + words.first))
+                yield pa.record_batch([pa.array(member[kept].view(np.int64)), pa.array(before[kept]), *names.columns], ["shingle", "before", "id", "root"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return rows.join(texts, "id").select("id", "root", "text").mapInArrow(pick, f"shingle long, before double, id {kind}, root {kind}")
+
+
+def possible_pairs(rows: DataFrame, texts: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """Pairs (a, b) of rows (id, root) with different roots, among them all similar ones.
+
+    Let u and v be the shares of two texts' weights that lie in shingles which only one of them has. Their similarity
+    is at most (1 - u)(1 - v) / (1 - uv). Up to the rarest shingle that both have, each has only shingles that
+    the other lacks, which bounds u and v from below; the smaller one is at most (1 - s) / (1 + s).
+    """
+    rarest = stored(_rarest_shingles(rows, texts, shingle, similarity), "rarest")
+    held = rarest.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("rows"))
+    blocks = F.ceil(F.col("rows") / _GROUP_ROWS).cast("int").alias("blocks")
+    rows = rarest.join(held.where("low <> high").select("shingle", blocks), "shingle")
+    own, each = F.pmod(F.xxhash64("id"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    first = rows.where(F.col("before") <= (1 - similarity) / (1 + similarity) + 1e-9)
+    first = first.select("shingle", own.alias("x"), each.alias("y"), F.col("id").alias("a"), F.col("root").alias("root_a"), F.col("before").alias("u"))
+    second = rows.select("shingle", each.alias("x"), own.alias("y"), F.col("id").alias("b"), F.col("root").alias("root_b"), F.col("before").alias("v"))
+    near = F.expr("(1 - u) * (1 - v)") >= (similarity - 1e-9) * F.expr("1 - u * v")
+    met = first.join(second, ["shingle", "x", "y"]).where(near & F.expr("root_a <> root_b"))
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _open_bands(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members, with their root, of bands that hold several groups."""
+    split = members.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    bands = split.groupBy("band", "value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    return split.join(bands.select("band", "value"), ["band", "value"], "left_semi")
+
+
 def duplicate_groups(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE, similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -152,20 +229,9 @@ def duplicate_groups(
     links = stored(similar_links(to_head, texts, shingle, similarity), "links")
     roots = components(links)
 
-    # members that their head did not take in: compare neighbours that are still in different groups
-    split = members.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    open_bands = split.groupBy("band", "value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    order = F.xxhash64("id", "band")
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("rows") / _GROUP_ROWS).cast("long"))
-    near = Window.partitionBy("band", "value", "part").orderBy("order", "id")
-    waiting = split.join(open_bands.select("band", "value"), ["band", "value"], "left_semi").withColumns({"order": order, "part": part})
-    steps = range(1, NEIGHBOURS + 1)
-    waiting = waiting.withColumns({f"{c}_{i}": F.lag(c, i).over(near) for c in ("id", "root") for i in steps})
-    before = F.array(*[F.struct(F.col(f"id_{i}").alias("id"), F.col(f"root_{i}").alias("root")) for i in steps])
-    pairs = waiting.select("id", "root", F.explode(before).alias("other")).where("other.id is not null and other.root <> root")
-    pairs = pairs.select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
-    pairs = pairs.join(to_head, ["a", "b"], "left_anti")
-    more = similar_links(pairs, texts, shingle, similarity)
+    # any two members that are still in different groups may be alike
+    apart = stored(_open_bands(members, roots).select("id", "root").distinct(), "apart")
+    more = similar_links(possible_pairs(apart, texts, shingle, similarity), texts, shingle, similarity)
 
     all_links = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(more)
     all_links = all_links.unionAll(copies.select(F.col("id").alias("a"), F.col("group").alias("b")))

@@ -50,6 +50,20 @@ def test_groups_equal_brute_force(spark):
     assert near_duplicates.duplicate_groups(df.limit(0)).count() == 0
 
 
+def test_pairs_among_strangers_with_a_common_passage(spark):
+    rng = np.random.default_rng(12)
+    passage, rows = " ".join(f"p{i}" for i in range(100)), []
+    for i in range(1500):  # any two are 0.77 alike
+        rows.append(f"{passage} " + " ".join(f"w{j}" for j in rng.integers(0, 10**9, 14)))
+    for i in range(40):  # copies with other last words, 0.81 to 0.87 alike
+        words = rows[i * 30].split()
+        kept = 103 + i % 5
+        rows.append(" ".join(words[:kept] + [f"v{i}x{j}" for j in range(114 - kept)]))
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {tuple(r) for r in near_duplicates.duplicate_groups(df).collect()}
+    assert found == {(1500 + i, i * 30) for i in range(40)}
+
+
 def test_signature_estimates_weighted_similarity():
     a = (np.arange(0, 100, dtype=np.uint64), np.ones(100))
     b = (np.arange(20, 120, dtype=np.uint64), np.where(np.arange(20, 120) < 60, 3.0, 1.0))
