@@ -6,7 +6,8 @@ each ordering, and the nearest of all stretches count. The orderings are cut int
 blocks are compared as matrices.
 
 WINDOW is a share of the vectors, so recall does not fall as their number grows. It is set for vectors
-without any structure, the hardest case; clustered ones need far less.
+without any structure. Vectors that share a cell of the curve, as those of a dense cluster do, stand in another
+random order in each ordering, so that a query meets other parts of its cluster each time.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from llm.hilbert import hilbert_keys
@@ -67,9 +68,12 @@ def _index(vectors: DataFrame, dims: int, orderings: int, seed: int) -> DataFram
 
     kinds = [vectors.schema[c].dataType.simpleString() for c in ("id", "vector")]
     placed = vectors.where("id is not null").mapInArrow(place, f"id {kinds[0]}, vector {kinds[1]}, keys array<long>")
-    # equal keys are told apart by id, so that a crowded cell spreads over blocks
-    tie = F.pmod(F.xxhash64("id"), F.lit(1 << _TIE_BITS))
-    return placed.withColumn("keys", F.transform("keys", lambda k: k * (1 << _TIE_BITS) + tie))
+
+    def told_apart(key: Column, ordering: Column) -> Column:
+        """Equal keys differ by a hash of the id, another one in each ordering: a crowded cell spreads over blocks."""
+        return key * (1 << _TIE_BITS) + F.pmod(F.xxhash64("id", ordering), F.lit(1 << _TIE_BITS))
+
+    return placed.withColumn("keys", F.transform("keys", told_apart))
 
 
 def _nearest_in_block(dims: int, count: int):

@@ -193,6 +193,22 @@ def test_nearest_vectors_recall(spark):
     assert neighbours.nearest(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_recall_in_a_dense_cluster(spark):
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(12_000, 16))
+    vectors[::3] = vectors[0] + 0.001 * rng.normal(size=(4000, 16))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(df, df.where("vec_id % 90 = 0")).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = asked = 0
+    for q in range(0, 12_000, 90):
+        near = unit @ unit[q]
+        near[q] = -2
+        hits += len({r.id for r in found if r.query == q} & set(np.argsort(-near)[:5].tolist()))
+        asked += 5
+    assert hits >= 0.98 * asked
+
+
 def test_quality_held_out_accuracy(spark):
     rng = np.random.default_rng(8)
     rows = []
