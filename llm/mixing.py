@@ -68,6 +68,9 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, max_passes: float = 3.0) -> D
     plan = filled.withColumn("whole", F.floor(rate + 1e-12)).withColumn(
         "partial", F.greatest(F.round(F.col("target") - F.col("whole") * F.col("source_size")), F.lit(0.0)).cast("long")
     )
+    # a partial pass that rounding makes a full one is a whole pass
+    full = (F.col("partial") >= F.col("source_size")) & (F.col("source_size") > 0)
+    plan = plan.withColumns({"whole": F.col("whole") + full.cast("int"), "partial": F.when(full, 0).otherwise(F.col("partial"))})
 
     part = F.shiftright("place", _PLACE_BITS - _PART_BITS)
     parts = sizes.groupBy("source", part.alias("part")).agg(F.sum("size").alias("words"))

@@ -112,6 +112,14 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_documents(clashing.limit(0)).count() == 0
 
 
+def test_target_just_below_a_whole_pass(spark):
+    sizes = spark.createDataFrame([("a", 100, i * 2**58, i) for i in range(10)] + [("b", 1001, 5, 10)], "source string, size long, place long, doc_id long")
+    weights = spark.createDataFrame([("a", 999.7), ("b", 1001.3)], "source string, weight double")
+    plan = {r.source: r for r in mixing.plan_mix(sizes, weights).collect()}
+    assert plan["a"].target == pytest.approx(999.7)
+    assert (plan["a"].whole, plan["a"].stop, plan["a"].rest) in {(1, 0, 0), (1, -1, 0)}
+
+
 def test_jump_hash_moves_only_into_new_shard(spark):
     keys = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 20_000)
     for n in (1, 7, 24):
