@@ -7,6 +7,7 @@ rows name the place of their parent; no task sees more than WIDTH nodes at once.
 
 To check rows, a recursive query climbs from every leaf to the root, all leaves at once: each step appends the
 siblings it meets and hashes the row's claimed digest in among them. A claim holds if that ends in the root.
+Leaves with one parent share a row of the climb, since they meet the same siblings above it.
 """
 
 from __future__ import annotations
@@ -29,20 +30,19 @@ TOP = -1
 _SPREAD_LEVEL, _COPIES = 4, 512
 
 _CLIMB = """
-WITH RECURSIVE climb (leaf_tree, leaf_place, tree, level, place, step, digest, siblings) AS (
-    SELECT tree, place, IF(nodes = 1, {top}, tree), 0, IF(nodes = 1, CAST(tree AS BIGINT), place), 0, unhex(claimed), X''
-    FROM {leaves}
+WITH RECURSIVE climb (of_tree, of_place, tree, level, place, step, folded, siblings) AS (
+    SELECT tree, family, up_tree, up_level, up_place, 0, folded, X'' FROM {leaves}
     UNION ALL
-    SELECT leaf_tree, leaf_place, up_tree, up_level, up_place, step + 1,
-           unhex(sha2(concat(left(members, before), lower(hex(digest)), substring(members, before + 65)), 256)),
+    SELECT c.of_tree, of_place, up_tree, up_level, up_place, step + 1,
+           transform(folded, d -> unhex(sha2(concat(left(members, before), lower(hex(d)), substring(members, before + 65)), 256))),
            unhex(concat(left(members, before), substring(members, before + 65)))
     FROM (SELECT *, CAST(place % {width} AS INT) * 64 AS before, place DIV {width} AS family,
-                 IF(tree = {top} OR level >= {spread_level}, CAST(leaf_place % {copies} AS INT), 0) AS met FROM climb) c
-    JOIN {families} f ON f.of_tree = c.tree AND f.of_level = c.level AND f.family = c.family AND f.copy = c.met
+                 IF(tree = {top} OR level >= {spread_level}, CAST(of_place % {copies} AS INT), 0) AS met FROM climb) c
+    JOIN {families} f ON f.tree = c.tree AND f.level = c.level AND f.family = c.family AND f.copy = c.met
 )
-SELECT leaf_tree AS tree, leaf_place AS place, max_by(digest, step) AS folded,
-       array_join(transform(array_sort(collect_list(struct(step, siblings))), s -> lower(hex(s.siblings))), '') AS proof
-FROM climb GROUP BY leaf_tree, leaf_place
+SELECT of_tree AS tree, of_place AS family, max_by(folded, step) AS folded,
+       transform(array_sort(collect_list(struct(step, siblings))), s -> s.siblings) AS siblings
+FROM climb GROUP BY of_tree, of_place
 """
 
 
@@ -60,7 +60,7 @@ class Manifest:
     """The levels of a manifest, as stored tables.
 
     leaves: (id, digest, claimed, tree, place, nodes) per row, nodes being the number of leaves of its tree.
-    families: (of_tree, of_level, family, members, up_tree, up_level, up_place) per group of nodes with one parent: where
+    families: (tree, level, family, members, up_tree, up_level, up_place) per group of nodes with one parent: where
     they stand, their digests in order, and where their parent stands.
     tops: (tree, subroot) per branch. root: the dataset's digest; None if it has no rows.
     """
@@ -112,18 +112,14 @@ def _grown(nodes: DataFrame) -> tuple[DataFrame | None, DataFrame]:
     return families, stored(reduce(DataFrame.unionAll, tops).select("tree", F.col("digest").alias("subroot")), "tops")
 
 
-def _linked(families: DataFrame) -> DataFrame:
-    """Families with the place of their parent: in the next level, or in the top tree for a branch's last node."""
+def _parent(level: Column) -> list[Column]:
+    """Where the parent of a family (tree, nodes, family) stands: one level up, or in the top tree if it is a branch's last node."""
     last = (F.col("nodes") <= WIDTH) & (F.col("tree") != TOP)
-    return families.select(
-        F.col("tree").alias("of_tree"),
-        F.col("level").alias("of_level"),
-        "family",
-        "members",
+    return [
         F.when(last, TOP).otherwise(F.col("tree")).alias("up_tree"),
-        F.when(last, 0).otherwise(F.col("level") + 1).alias("up_level"),
+        F.when(last, 0).otherwise(level + 1).alias("up_level"),
         F.when(last, F.col("tree").cast("long")).otherwise(F.col("family")).alias("up_place"),
-    )
+    ]
 
 
 def build_manifest(rows: DataFrame, digest: Column, branch: str, key: str, claimed: Column | None = None) -> Manifest:
@@ -142,8 +138,8 @@ def build_manifest(rows: DataFrame, digest: Column, branch: str, key: str, claim
         F.col("subroot").alias("digest"),
     )
     joined, root = _grown(roots)
-    both = [_linked(f) for f in (families, joined) if f is not None]
-    none = "of_tree int, of_level int, family long, members string, up_tree int, up_level int, up_place long"
+    both = [f.select("tree", "level", "family", "members", *_parent(F.col("level"))) for f in (families, joined) if f is not None]
+    none = "tree int, level int, family long, members string, up_tree int, up_level int, up_place long"
     top = root.first()
     return Manifest(
         leaves,
@@ -160,26 +156,43 @@ def verify(manifest: Manifest) -> DataFrame:
     gives with them. A null claim is never verified.
     """
     spark = manifest.leaves.sparkSession
-    hot = (F.col("of_tree") == TOP) | (F.col("of_level") >= _SPREAD_LEVEL)
+    hot = (F.col("tree") == TOP) | (F.col("level") >= _SPREAD_LEVEL)
     copies = F.explode(F.sequence(F.lit(0), F.when(hot, _COPIES - 1).otherwise(0)))
-    views = {"leaves": manifest.leaves, "families": stored(manifest.families.withColumn("copy", copies), "families")}
+    above_leaves = manifest.families.where((F.col("tree") == TOP) | (F.col("level") > 0))
+
+    near = manifest.leaves.groupBy("tree", "nodes", F.floor(F.col("place") / WIDTH).alias("family"))
+    near = near.agg(F.array_sort(F.collect_list(F.struct("place", "digest", "claimed", "id"))).alias("leaves"))
+    others = "array_join(transform(filter(leaves, (m, i) -> i {side} {at}), m -> m.digest), '')"
+    before, after = others.format(side="<", at="k"), others.format(side=">", at="k")
+    # the only leaf of a branch is its last node as it is
+    first = F.expr(f"transform(leaves, (l, k) -> unhex(if(nodes = 1, l.claimed, sha2(concat({before}, l.claimed, {after}), 256))))")
+    near = stored(near.select("tree", "family", "leaves", first.alias("folded"), *_parent(F.lit(0))), "near")
+
+    views = {"leaves": near.drop("leaves"), "families": stored(above_leaves.withColumn("copy", copies), "families")}
     names = {name: f"{name}_{uuid.uuid4().hex}" for name in views}
     for name, view in views.items():
         view.createTempView(names[name])
     limit = "spark.sql.cteRecursionRowLimit"
     old = spark.conf.get(limit)
-    spark.conf.set(limit, "-1")  # the climb has a row per leaf and level
+    spark.conf.set(limit, "-1")  # the climb has rows for every leaf and level
     try:
         climb = _CLIMB.format(top=TOP, width=WIDTH, spread_level=_SPREAD_LEVEL, copies=_COPIES, **names)
-        folded = stored(spark.sql(climb), "climbs")
+        climbed = stored(spark.sql(climb), "climbs")
     finally:
         spark.conf.set(limit, old)
         for name in names.values():
             spark.catalog.dropTempView(name)
-    root = F.lit(manifest.root).cast("string")
-    folded_root = F.lower(F.hex("folded"))
-    return (
-        manifest.leaves.join(folded, ["tree", "place"])
-        .join(manifest.tops, "tree")
-        .select("id", F.col("digest").alias("leaf"), "subroot", root.alias("root"), "proof", folded_root.alias("folded"), F.coalesce(folded_root == root, F.lit(False)).alias("verified"))
+
+    above = F.array_join(F.transform("siblings", lambda s: F.lower(F.hex(s))), "").alias("above")
+    met = near.select("tree", "family", "leaves").join(climbed.select("tree", "family", F.col("folded"), above), ["tree", "family"])
+    rows = met.join(manifest.tops, "tree").select("subroot", "above", "leaves", "folded", F.posexplode("leaves").alias("k", "leaf"))
+    root, folded = F.lit(manifest.root).cast("string"), F.lower(F.hex(F.expr("folded[k]")))
+    return rows.select(
+        "leaf.id",
+        F.col("leaf.digest").alias("leaf"),
+        "subroot",
+        root.alias("root"),
+        F.concat(F.expr(before), F.expr(after), "above").alias("proof"),
+        folded.alias("folded"),
+        F.coalesce(folded == root, F.lit(False)).alias("verified"),
     )
