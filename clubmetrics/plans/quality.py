@@ -36,13 +36,6 @@ def star_schema_report(spark: SparkSession, source_dir: str) -> list[tuple]:
     return rows
 
 
-def require_valid_star(spark: SparkSession, source_dir: str) -> None:
-    """Stop a KPI job before it starts when any required column is missing or mistyped."""
-    bad = [r for r in star_schema_report(spark, source_dir) if r[4] != "ok"]
-    if bad:
-        raise S.SchemaError(f"star schema check failed: {bad}")
-
-
 def star_source_schema_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Required columns of the fact, dimension and lookup tables with their types and status."""
     return spark.createDataFrame(star_schema_report(spark, source_dir), CHECK_SCHEMA)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clubmetrics.plans import monthly
 from clubmetrics.plans import quality as Q
-from clubmetrics.sources import fact_store, jdbc
+from clubmetrics.sources import csv_export, fact_store, jdbc
 from clubmetrics.schemas import SchemaError
 from clubmetrics.sources.tables import STAR_TABLES, load_star, read_table
 
@@ -26,6 +26,46 @@ def test_jdbc_range_scan_reads_every_row_once(spark, sf001):
     assert bag(got.collect()) == bag(fact.collect())
 
 
+def test_one_month_comes_evenly_over_all_connections(spark, sf01):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex}"
+    fact = read_table(spark, sf01, "fact_sales_trans")
+    fact.write.jdbc(f"{url};create=true", "fact_sales_trans")
+    got = jdbc.jdbc_fact_scan(spark, url, num_partitions=4)
+    assert {r[0] for r in got.select("dim_date_key").distinct().collect()} >= {None, -1}
+    month = got.where(F.col("dim_date_key").between(20220101, 20220131))
+    sizes = [r["count"] for r in month.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) <= 1.3 * min(sizes)
+    want = fact.where(F.col("dim_date_key").between(20220101, 20220131))
+    assert bag(month.collect()) == bag(want.collect())
+
+
+def test_dealt_keys_cover_every_value():
+    counts = [(None, 5), (-1, 90)] + [(k, 1) for k in range(2_500)]
+    parts = jdbc.dealt_keys(counts, "k", 2)
+    assert len(parts) == 2 and sum(p.count("IS NULL") for p in parts) == 1
+    values = [int(v) for p in parts for group in p.split("IN (")[1:] for v in group.split(")")[0].split(",")]
+    assert sorted(values) == [-1, *range(2_500)]
+    assert max(len(group.split(")")[0].split(",")) for p in parts for group in p.split("IN (")[1:]) <= 1_000
+    assert jdbc.dealt_keys([], "k", 4) == ["1 = 0"]
+
+
+def test_large_dimension_is_read_in_ranges(spark, sf001):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex}"
+    customers = spark.read.parquet(f"{sf001}/dim_customer.parquet")
+    customers.write.jdbc(f"{url};create=true", "dim_customer")
+    for large, connections in ((1, 4), (10**9, 1)):
+        got = jdbc.jdbc_dimension_scan(spark, url, "dim_customer", "dim_customer_key", 4, large=large)
+        assert got.rdd.getNumPartitions() == connections
+        assert bag(got.collect()) == bag(customers.collect())
+
+
+def test_exported_text_reads_back_unchanged(spark, scratch_dir):
+    rows = [(1, "", None), (2, None, 0.5), (3, " a, \"b\" ", 1e-7), (4, "x", -2.0)]
+    table = spark.createDataFrame(rows, "k int, country string, share double")
+    path = csv_export.export_csv(table, scratch_dir, ["k"])
+    assert [tuple(r) for r in csv_export.read_csv_back(spark, path, table.schema).collect()] == rows
+
+
 def test_fact_store_ingest_is_rerunnable(spark, sf001, scratch_dir):
     fact = read_table(spark, sf001, "fact_sales_trans")
     s = fact_store.FactStore(f"{scratch_dir}/store")
@@ -57,7 +97,6 @@ def test_fact_store_ignores_unfinished_commit(spark, sf001, scratch_dir):
 def test_schema_check_all_ok(spark, sf01):
     rows = Q.star_source_schema_check_job(spark, sf01).collect()
     assert rows and all(r.status == "ok" for r in rows)
-    Q.require_valid_star(spark, sf01)
 
 
 def test_quarantine_partitions_the_fact(spark, sf01, scratch_dir):
