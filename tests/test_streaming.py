@@ -1,11 +1,13 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from clubmetrics.plans import quality as Q
 from clubmetrics.plans import windows as W
 from clubmetrics.sources.tables import load_star, read_table
 from clubmetrics.streaming import jobs as SJ
+from clubmetrics.streaming import lapse_alerts as LA
 
 from .helpers import bag
 
@@ -56,3 +58,39 @@ def test_daily_stream_counts_every_line(spark, sf001, scratch_dir):
     lines = W.L.sales_lines(t, None, None).where(W.L.member_filter())
     assert got.agg(F.sum("lines")).first()[0] == lines.count()
     assert bag(got.collect()) == bag(SJ.daily_member_sales(lines).collect())
+
+
+def lapses_by_hand(fact, customers, dates):
+    """Alerts from all lines at once: the latest purchase known at midnight of its 180th day."""
+    members = {r.dim_customer_key for r in customers.collect() if r.customer_type == "Club Member"}
+    days = {r.dim_date_key: r.full_date for r in dates.collect() if r.full_date}
+    newest, bought = None, {}
+    for r in fact.collect():
+        newest = max(filter(None, (newest, r.etl_loaded_at)))
+        if r.dim_customer_key in members and r.dim_gift_voucher_key == -1 and (r.sale_qty or 0) > 0 and r.dim_date_key in days:
+            bought.setdefault(r.dim_customer_key, []).append((days[r.dim_date_key], r.etl_loaded_at))
+    alerts = set()
+    for member, purchases in bought.items():
+        for day, _ in purchases:
+            due = dt.datetime.combine(day + dt.timedelta(days=180), dt.time())
+            known = [d for d, loaded in purchases if loaded < due]
+            if newest >= due and known and max(known) == day:
+                alerts.add((member, day, due.date()))
+    return alerts
+
+
+@pytest.mark.parametrize("cuts", [[], [dt.datetime(2021, 3, 10, 6), dt.datetime(2021, 12, 24)]])
+def test_lapse_alerts_survive_restarts_and_equal_plain_version(spark, sf001, odd, scratch_dir, cuts):
+    for name, folder in (("plain", sf001), ("odd", odd)):
+        fact, customers, dates = (read_table(spark, folder, t) for t in ("fact_sales_trans", "dim_customer", "dim_date"))
+        incoming, state = f"{scratch_dir}/{name}/incoming", f"{scratch_dir}/{name}/state"
+        bounds = [dt.datetime(1970, 1, 1), *cuts, dt.datetime(2100, 1, 1)]
+        for k, (start, end) in enumerate(zip(bounds, bounds[1:])):
+            loaded = F.col("etl_loaded_at")
+            part = fact.where((loaded >= F.lit(start).cast("timestamp_ntz")) & (loaded < F.lit(end).cast("timestamp_ntz")))
+            stage(part, f"{incoming}/{k}", 1 + 2 * k, start_index=10 * k)
+            stream = SJ.read_fact_stream(spark, f"{incoming}/*")
+            got = LA.lapse_alerts_until_caught_up(stream, customers, dates, state)
+        rows = [tuple(r) for r in got.collect()]
+        want = lapses_by_hand(fact, customers, dates)
+        assert len(rows) == len(set(rows)) and set(rows) == want and len(want) > 100
