@@ -7,8 +7,11 @@ probability equal to their probability Jaccard similarity. Generating arrivals s
 one can win, so a long signature costs little more than a short one.
 
 Texts with the same words are one node from the start. Texts that share a band of the signature are first
-compared with the one of them that has the smallest id. Where that leaves several groups in a band, as with strangers that hold the same long passage, texts
-are compared if they share one of their rarest shingles: any similar pair does. Every link is verified on the whole texts, and documents joined by links form a group.
+compared with the one of them that has the smallest id. Where that leaves several groups in a band, texts without a rare
+shingle in common with another group, such as strangers that hold the same long passage, are done: any similar pair
+has one. The others are compared with each other, block by block: matrix products bound the similarity of all
+pairs at once, and only those that may reach it, and are not linked yet, are verified. Every link holds for the whole texts, and
+documents joined by links form a group.
 """
 
 from __future__ import annotations
@@ -28,10 +31,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: At similarity 0.8 a pair shares none of 24 bands of 6 components once in 1,500 times.
 BANDS, BAND_SIZE = 24, 6
-#: Texts with a shingle in common are compared in blocks of about this many.
-_GROUP_ROWS = 1000
+#: Texts are compared in blocks of about so many rows and bytes, and so many of their shingles at once.
+_BLOCK_ROWS, _BLOCK_BYTES, _BLOCK_SHINGLES = 500, 2 << 20, 4096
 #: Shingles are ranked by how many of this many texts hold them, and at most so many are ranked. Both
-#: change how many pairs are compared, never which similar ones are found.
+#: change how many texts are compared, never which similar ones are found.
 _RANKED_TEXTS, _RANKED = 5_000, 1 << 20
 _LOW_BITS = np.uint64((1 << 52) - 1)
 
@@ -182,24 +185,77 @@ def _rarest_shingles(rows: DataFrame, texts: DataFrame, shingle: int, similarity
     return rows.join(texts, "id").select("id", "root", "text").mapInArrow(pick, f"shingle long, before double, id {kind}, root {kind}")
 
 
-def possible_pairs(rows: DataFrame, texts: DataFrame, shingle: int, similarity: float) -> DataFrame:
-    """Pairs (a, b) of rows (id, root) with different roots, among them all similar ones.
+def texts_to_compare(rows: DataFrame, texts: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """(id) of the rows (id, root) that may be similar to one with another root.
 
     Let u and v be the shares of two texts' weights that lie in shingles which only one of them has. Their similarity
     is at most (1 - u)(1 - v) / (1 - uv). Up to the rarest shingle that both have, each has only shingles that
-    the other lacks, which bounds u and v from below; the smaller one is at most (1 - s) / (1 + s).
+    the other lacks, which bounds u and v from below.
     """
     rarest = stored(_rarest_shingles(rows, texts, shingle, similarity), "rarest")
-    held = rarest.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("rows"))
-    blocks = F.ceil(F.col("rows") / _GROUP_ROWS).cast("int").alias("blocks")
-    rows = rarest.join(held.where("low <> high").select("shingle", blocks), "shingle")
-    own, each = F.pmod(F.xxhash64("id"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    first = rows.where(F.col("before") <= (1 - similarity) / (1 + similarity) + 1e-9)
-    first = first.select("shingle", own.alias("x"), each.alias("y"), F.col("id").alias("a"), F.col("root").alias("root_a"), F.col("before").alias("u"))
-    second = rows.select("shingle", each.alias("x"), own.alias("y"), F.col("id").alias("b"), F.col("root").alias("root_b"), F.col("before").alias("v"))
-    near = F.expr("(1 - u) * (1 - v)") >= (similarity - 1e-9) * F.expr("1 - u * v")
-    met = first.join(second, ["shingle", "x", "y"]).where(near & F.expr("root_a <> root_b"))
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    held = rarest.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("before").alias("v"))
+    near = F.expr("(1 - before) * (1 - v)") >= (similarity - 1e-9) * F.expr("1 - before * v")
+    return rarest.join(held.where("low <> high").select("shingle", "v"), "shingle").where(near).select("id").distinct()
+
+
+def _bounds(doc: np.ndarray, member: np.ndarray, share: np.ndarray, docs: int) -> np.ndarray:
+    """Upper bounds (docs x docs) of the similarity of weighted sets, given as shares of each document's weight."""
+    names, column, held = np.unique(member, return_inverse=True, return_counts=True)
+    shared = held[column] > 1
+    order = np.cumsum(held > 1) - 1
+    doc, column, share = doc[shared], order[column[shared]], share[shared]
+    sort = np.argsort(column, kind="stable")
+    doc, column, share = doc[sort], column[sort], share[sort]
+    common = np.zeros((docs, docs), np.float32)  # the share of a row's weight that a column's document has too
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, _BLOCK_SHINGLES):
+        start, end = np.searchsorted(column, [first, first + _BLOCK_SHINGLES])
+        weights = np.zeros((docs, _BLOCK_SHINGLES), np.float32)
+        weights[doc[start:end], column[start:end] - first] = share[start:end]
+        common += weights @ (weights > 0).astype(np.float32).T
+    both = common * common.T
+    return both / np.maximum(common + common.T - both, 1e-9)
+
+
+def links_between_groups(rows: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """Links (a, b) that join all similar rows (head, id, root, text) of one head whose roots differ.
+
+    Rows already joined by other links get none of their own. A large head's rows are dealt into blocks, and every two
+    blocks meet in a task of their own.
+    """
+    sized = rows.groupBy("head").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes")
+    )
+    blocks = F.ceil(F.greatest(F.col("rows") / _BLOCK_ROWS, F.col("bytes") / _BLOCK_BYTES)).cast("int").alias("blocks")
+    dealt = rows.join(sized.where("low <> high").select("head", blocks), "head").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    met = dealt.select("head", "id", "root", "text", "block", other)
+    met = met.select("head", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "id", "root", "text")
+
+    def compare(found: pa.Table) -> pa.Table:
+        sets, parts = [], []
+        for words in hashed_words(found["text"].combine_chunks()):
+            doc, member, weight = _weighted(*windows(words, shingle))
+            cuts = np.searchsorted(doc, np.arange(words.docs + 1))
+            sets += [(member[a:b], weight[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            total = np.bincount(doc, weight, words.docs)
+            parts.append((doc + words.first, member, weight / total[doc]))
+        bounds = _bounds(*(np.concatenate(c) for c in zip(*parts, strict=True)), len(sets))
+        ids, roots, block = found["id"], found["root"].combine_chunks().dictionary_encode().indices.to_numpy(), found["block"].to_numpy()
+        possible = np.triu(bounds >= similarity - 1e-4, 1) & (roots[:, None] != roots)
+        if block.min() < block.max():  # rows of one block meet elsewhere
+            possible &= block[:, None] != block
+        a, b = np.nonzero(possible)
+        likeliest = np.argsort(-bounds[a, b], kind="stable")
+        group, links = roots.copy(), []
+        for i, j in zip(a[likeliest].tolist(), b[likeliest].tolist(), strict=True):
+            if group[i] != group[j] and _similarity(sets[i], sets[j]) >= similarity - 1e-9:
+                links.append((i, j))
+                group[group == group[j]] = group[i]
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": ids.take(pa.array(ends[:, 0].copy())), "b": ids.take(pa.array(ends[:, 1].copy()))})
+
+    kind = rows.schema["id"].dataType.simpleString()
+    return met.groupBy("head", "x", "y").applyInArrow(compare, f"a {kind}, b {kind}")
 
 
 def _open_bands(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -229,9 +285,11 @@ def duplicate_groups(
     links = stored(similar_links(to_head, texts, shingle, similarity), "links")
     roots = components(links)
 
-    # any two members that are still in different groups may be alike
-    apart = stored(_open_bands(members, roots).select("id", "root").distinct(), "apart")
-    more = similar_links(possible_pairs(apart, texts, shingle, similarity), texts, shingle, similarity)
+    # any two members of a band that are still in different groups may be alike
+    apart = stored(_open_bands(members, roots).select("head", "id", "root").distinct(), "apart")
+    near = texts_to_compare(apart.select("id", "root").distinct(), texts, shingle, similarity)
+    named = apart.join(near, "id").join(texts, "id").select("head", "id", "root", "text")
+    more = links_between_groups(stored(named, "near"), shingle, similarity)
 
     all_links = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(more)
     all_links = all_links.unionAll(copies.select(F.col("id").alias("a"), F.col("group").alias("b")))
@@ -246,12 +304,18 @@ def _grouped(docs: DataFrame, groups: DataFrame, key: str) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """docs with one document, the one with the smallest id, of each group.
 
-    Of rows that repeat an id one is kept; all rows with a null id are.
+    A row is told by its id and text: rows that share an id but not their text are documents of their own, and so are rows with
+    a null id, which come after all others. Of rows that repeat both one is kept.
     """
-    rows = docs.select(whole_rows(docs).alias("row"), F.col(key).alias("id"), F.xxhash64(text).alias("hash"))
-    left = rows.join(duplicate_groups(docs, key, text).select("id"), "id", "left_anti")
-    repeat = F.row_number().over(Window.partitionBy("id", F.when(F.col("id").isNull(), F.col("hash"))).orderBy("hash"))
-    return left.withColumn("repeat", repeat).where("repeat = 1 or id is null").select("row.*")
+    rows = docs.select(whole_rows(docs).alias("row"), F.col(key).alias("id"), F.col(text).alias("text"), F.xxhash64(key, text).alias("node"))
+    groups = stored(duplicate_groups(rows.select("node", "text"), "node", "text"), "groups")
+    grouped = groups.unionAll(groups.select(F.col("group").alias("id"), "group").distinct())
+    named = rows.select(F.col("node").alias("_node"), "id").join(grouped.withColumnRenamed("id", "_node"), "_node")
+    stays = named.groupBy("group").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "_node")).alias("first"))
+    dropped = grouped.join(stays.select("group", F.col("first._node").alias("kept")), "group").where("id <> kept")
+    left = rows.join(dropped.select(F.col("id").alias("node")), "node", "left_anti")
+    repeat = F.row_number().over(Window.partitionBy("node").orderBy("node"))
+    return left.select("row", "node").withColumn("repeat", repeat).where("repeat = 1").select("row.*")
 
 
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

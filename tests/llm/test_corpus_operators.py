@@ -42,11 +42,13 @@ def test_groups_equal_brute_force(spark):
             root = [new if r == old else r for r in root]
     want = {(i, r) for i, r in enumerate(root) if i != r}
     assert {tuple(r) for r in near_duplicates.duplicate_groups(df).collect()} == want
-    clashing = df.unionAll(df.limit(3)).unionAll(df.selectExpr("null", "text").limit(2)).selectExpr("*", "1 as id", "2 as hash")
+    # repeated rows, copies without an id, an id that stands for two texts, and texts of which none has an id
+    odd = [*enumerate(rows[:3]), (None, rows[0]), (None, rows[1]), (200, "a second text under one id"), (200, "and a third"), (None, "no id"), (None, "No id!")]
+    clashing = df.unionAll(spark.createDataFrame(odd, df.schema)).selectExpr("*", "1 as id", "2 as node", "3 as `repeat`")
     kept = near_duplicates.drop_near_duplicates(clashing)
     assert kept.columns == clashing.columns
-    assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(set(root))
-    assert kept.where("doc_id is null").count() == 2
+    assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted([*set(root), 200, 200])
+    assert [r.text.lower().strip("!") for r in kept.where("doc_id is null").collect()] == ["no id"]
     assert near_duplicates.duplicate_groups(df.limit(0)).count() == 0
 
 
@@ -64,6 +66,28 @@ def test_pairs_among_strangers_with_a_common_passage(spark):
     assert found == {(1500 + i, i * 30) for i in range(40)}
 
 
+def test_near_copies_that_miss_their_head(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_BLOCK_ROWS", 30)  # several blocks
+    rng = np.random.default_rng(8)
+    base, rows = [f"b{i}" for i in range(150)], []
+    for i in range(240):  # most are 0.6 to 0.8 alike; every fourth has a twin with one more change
+        words = list(base)
+        for at in rng.integers(0, 150, 5):
+            words[at] = f"own{i}x{at}"
+        rows.append(words)
+        if i % 4 == 0:
+            rows.append([*words[:75], f"twin{i}", *words[76:]])
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], "doc_id long, text string")
+    sets = [shingles(" ".join(w)) for w in rows]
+    links = [(i, j) for i, j in itertools.combinations(range(len(rows)), 2) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    root = list(range(len(rows)))
+    for i, j in links:
+        old, new = max(root[i], root[j]), min(root[i], root[j])
+        root = [new if r == old else r for r in root]
+    assert {tuple(r) for r in near_duplicates.duplicate_groups(df).collect()} == {(i, r) for i, r in enumerate(root) if i != r}
+    assert len(links) >= 60 and len(set(root)) > 50
+
+
 def test_signature_estimates_weighted_similarity():
     a = (np.arange(0, 100, dtype=np.uint64), np.ones(100))
     b = (np.arange(20, 120, dtype=np.uint64), np.where(np.arange(20, 120) < 60, 3.0, 1.0))
