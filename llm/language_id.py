@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from llm.storage import table
 from llm.tokens import mix, text_slices
@@ -144,13 +145,19 @@ def identify(
             )
 
     rows = texts.select(F.struct(*[F.col(f"`{c}`") for c in carried]).alias("row"), *([] if inside else [text]))
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double"
+    schema = T.StructType([rows.schema["row"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     return rows.mapInArrow(score, schema)
 
 
 def keep_identified(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """docs without those whose language can't be told, or not with at least that probability."""
-    found = identify(docs, train(docs))
+    """docs without those whose language can't be told, or not with at least that probability.
+
+    The languages are learned from the documents that name theirs. Where none does, all documents with a letter stay.
+    """
+    model = train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, model)
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)).select("row.*")
 
 

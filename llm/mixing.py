@@ -22,9 +22,10 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def shuffle_place(key: str, seed: int) -> Column:
-    """Where a document stands in the seeded shuffle of its source: 0 to 2^62 - 1."""
-    return F.pmod(F.xxhash64(F.lit(seed), F.col(key).cast("string")), F.lit(1 << _PLACE_BITS))
+def shuffle_place(seed: int) -> Column:
+    """Where a document stands in the seeded shuffle of its source: 0 to 2^62 - 1. It follows from id and text, so
+    documents that share an id, or have none, stand apart; only exact copies stand together."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"), "text"), F.lit(1 << _PLACE_BITS))
 
 
 def water_fill(sources: DataFrame, total: Column, max_passes: float) -> DataFrame:
@@ -114,7 +115,7 @@ def cycled_weights(sources: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
 
 
 def document_sizes(docs: DataFrame, seed: int) -> DataFrame:
-    return docs.select("doc_id", "source", word_count("text").alias("size"), shuffle_place("doc_id", seed).alias("place"))
+    return docs.select("doc_id", "source", word_count("text").alias("size"), shuffle_place(seed).alias("place"))
 
 
 def mix_documents(
@@ -123,12 +124,13 @@ def mix_documents(
     """docs, each row as often as the mix takes it.
 
     Texts are never cut: the document that the partial pass ends in is taken whole. Documents without
-    words come along with the whole passes and with the partial pass.
+    words come along with the whole passes and with the partial pass. A null source is a source; ids may be null or
+    repeated.
     """
     sizes = stored(document_sizes(docs, seed), "mix-sizes")
     plan = stored(plan_mix(sizes, cycled_weights(sizes, cycle), max_passes), "mix-plan")
     rows = docs.select(
-        whole_rows(docs).alias("row"), F.col("source"), shuffle_place("doc_id", seed).alias("place")
+        whole_rows(docs).alias("row"), F.col("source"), shuffle_place(seed).alias("place")
     )
     extra = (F.col("place") < F.col("stop")) | ((F.col("place") == F.col("stop")) & (F.col("rest") > 0))
     times = (F.col("whole") + extra.cast("int")).cast("int")
@@ -139,5 +141,6 @@ def mix_documents(
 def mix_plan_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What the mix takes of every document, with weights 5, 2 and 1 in turn and at most 3 passes."""
     sizes = stored(document_sizes(table(spark, folder, "documents"), seed=7), "mix-sizes")
-    plan = plan_mix(sizes, cycled_weights(sizes, (5.0, 2.0, 1.0)))
+    # stored, the plan is seen to be small and no document is shuffled to meet it
+    plan = stored(plan_mix(sizes, cycled_weights(sizes, (5.0, 2.0, 1.0))), "mix-plan")
     return _with(sizes, plan).select("doc_id", "size", "source_size", "target", taken_words().alias("taken"))

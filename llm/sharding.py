@@ -47,17 +47,19 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     """rows as a struct column `row`, with `shard`, `grown_shard` and `slot`.
 
     `grown_shard` is the shard once one more is appended; `slot` numbers the rows of a shard from 0
-    without gaps. Rows of the same key, null keys included, share a shard.
+    without gaps. Rows of the same key, null keys included, share a shard, in an order that follows from their columns.
     """
+    plain = [F.col(f"`{f.name}`") for f in rows.schema if f.dataType.typeName() not in ("map", "variant")]
     hashed = rows.select(
         whole_rows(rows).alias("row"),
         F.xxhash64(F.col(key).cast("string")).alias("hash"),
+        F.xxhash64(*plain).alias("tie"),
     )
     placed = hashed.withColumn("shard", _shard_of(shards)("hash")).withColumn("part", F.pmod("hash", F.lit(PARTS)))
     sizes = placed.groupBy("shard", "part").count()
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("shard", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    within = F.row_number().over(Window.partitionBy("shard", "part").orderBy("hash"))
+    within = F.row_number().over(Window.partitionBy("shard", "part").orderBy("hash", "tie"))
     # starts has at most shards * PARTS rows, whatever the number of rows
     numbered = placed.withColumn("place", within).join(F.broadcast(starts), ["shard", "part"])
     return numbered.select(

@@ -271,3 +271,51 @@ def test_pipeline_on_small_and_odd_tables(spark, sf001, odd):
         result = corpus_pipeline.run(spark, folder)
         assert result.columns == [*docs.columns, "shard", "slot"]
         assert 0 < result.select("doc_id").distinct().count() < docs.count()
+
+
+def run_pipeline(spark, folder, rows, schema):
+    """The pipeline's result over made-up documents, without benchmark items among them."""
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([("q", "who asks " * 12)], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return corpus_pipeline.run(spark, folder)
+
+
+def distinct_text(k):
+    return " ".join(f"w{k}x{i}" for i in range(40))
+
+
+def test_pipeline_keeps_extra_columns_and_every_distinct_text(spark, scratch_dir):
+    ids = [None, None, None, 7, 7, 7, *range(8, 60)]
+    rows = [(i, distinct_text(k), "en", "s", 1, k, "x", "y") for k, i in enumerate(ids)]
+    rows += [rows[0], rows[3], (99, distinct_text(3), "en", "s", 1, 0, "x", "y"), (100, None, None, "s", 1, 0, "x", "y"), (101, "...", "en", None, 1, 0, "x", "y")]
+    rows += [(102, "who asks " * 12, "en", "s", 1, 0, "x", "y")]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, shard long, `a name` string, row string"
+    result = run_pipeline(spark, scratch_dir, rows, schema)
+    assert result.columns == ["doc_id", "text", "lang", "source", "n_chars", "a name", "row", "shard", "slot"]
+    found = result.collect()
+    assert sorted(r.text for r in found) == sorted({distinct_text(k) for k in range(len(ids))})
+    assert all(0 <= r.shard < corpus_pipeline.SHARDS and r["a name"] == "x" for r in found)
+
+
+@pytest.mark.parametrize("rows", [[], [(i, distinct_text(i), None, "s", 1) for i in range(50)]])
+def test_pipeline_without_rows_or_known_languages(spark, scratch_dir, rows):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    assert run_pipeline(spark, scratch_dir, rows, schema).count() == len(rows)
+
+
+def test_mix_meets_targets_without_ids(spark):
+    rows = [(None if i % 2 else i, " ".join(f"w{i}" for _ in range(20)), "a" if i % 5 else "b") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sizes = mixing.document_sizes(docs, 7)
+    plan = mixing.plan_mix(sizes, mixing.cycled_weights(sizes, (1.0, 1.0)))
+    taken = mixing._with(sizes, plan).groupBy("source", "target").agg({"*": "count"}).collect()
+    words = {r.source: r.words for r in mixing.mix_documents(docs, (1.0, 1.0)).groupBy("source").agg(mixing.F.sum(mixing.word_count("text")).alias("words")).collect()}
+    assert len(taken) == 2 and all(words[r.source] == pytest.approx(r.target, abs=20) for r in taken)
+
+
+def test_slots_of_equal_ids_do_not_change(spark):
+    rows = spark.createDataFrame([(1, f"t{i}") for i in range(200)], "doc_id long, text string")
+    first, second = (
+        sorted((r.slot, r.row.text) for r in sharding.assign_shards(df, 3).collect()) for df in (rows.repartition(2), rows.repartition(9))
+    )
+    assert first == second
