@@ -2,6 +2,9 @@
 
 Every stage takes all rows that the one before it kept and returns documents with their columns; the last adds
 each row's shard and its slot there. `run` writes each stage's result to the session's shared folder.
+
+Documents may have more columns, which stay with them. Ids may be null or repeated: rows that differ in their text are documents of
+their own. Tables may be empty.
 """
 
 from __future__ import annotations
@@ -39,8 +42,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document a shard and a slot in it."""
-    return assign_shards(docs, SHARDS).select("row.*", "shard", "slot")
+    """Give every document a shard and a slot in it; they replace columns of these names."""
+    kept = [f"row.`{c}`" for c in docs.columns if c.lower() not in ("shard", "slot")]
+    return assign_shards(docs, SHARDS).select(*kept, "shard", "slot")
 
 
 STAGES = [
