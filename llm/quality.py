@@ -3,6 +3,10 @@
 One sees which words the text holds, the other the page's metadata and layout: source, language, length, and
 shares of letters, capitals and repeated words. Over some rounds each labels unlabelled documents that it is sure of for
 the other. Both are then calibrated on labelled documents kept aside, and their combined view scores all documents.
+
+Toxicity is a target of its own: a few words make even a long text toxic, which would be lost among all its others. There the
+text's view keeps to telling words and word beginnings, those that clearly more documents of one class hold than of the other.
+Beginnings stand for all forms of a word.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from llm.storage import table
 from llm.tokens import hashed_words, mix, text_slices
@@ -22,6 +27,8 @@ from llm.tokens import hashed_words, mix, text_slices
 LABELLED, UNLABELLED = 12_000, 6_000
 ROUNDS = 3
 SURE = 0.95
+#: A word, or its first bytes, is telling if its shares in the two classes are so many standard errors apart.
+TELLING, BEGINNINGS = 6.0, (None, 3, 5)
 _WORD_BINS = 1 << 16
 _META_BINS = 1 << 10
 
@@ -38,6 +45,11 @@ class Rows:
         sums = np.bincount(self.row, weights[self.column], self.count)
         return sums * self.scale() + weights[-1]
 
+    def only(self, columns: np.ndarray) -> Rows:
+        """The rows without the columns for which `columns` is False."""
+        held = columns[self.column]
+        return Rows(self.row[held], self.column[held], self.count)
+
     def scale(self) -> np.ndarray:
         return 1 / np.sqrt(np.maximum(np.bincount(self.row, minlength=self.count), 1))
 
@@ -59,14 +71,15 @@ def _fit(rows: Rows, columns: int, good: np.ndarray, weight: np.ndarray, steps:
     return w
 
 
-def _words(column: pa.Array) -> Rows:
-    """The distinct words of each text, by hash."""
-    rows, columns = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for words in hashed_words(column):
-        cells = np.unique((words.doc + words.first) * _WORD_BINS + (words.hashes & np.uint64(_WORD_BINS - 1)).astype(np.int64))
-        rows.append(cells // _WORD_BINS)
-        columns.append(cells % _WORD_BINS)
-    return Rows(np.concatenate(rows), np.concatenate(columns), len(column))
+def _words(column: pa.Array, beginnings: tuple[int | None, ...] = (None,)) -> Rows:
+    """The distinct words of each text, by hash; likewise their first bytes, for each number in beginnings."""
+    found = [np.zeros(0, np.int64)]
+    for size in beginnings:
+        for words in hashed_words(column, start_bytes=size):
+            hashes = words.hashes if size is None else mix(words.hashes + np.uint64(size))
+            found.append(np.unique((words.doc + words.first) * _WORD_BINS + (hashes & np.uint64(_WORD_BINS - 1)).astype(np.int64)))
+    cells = np.concatenate(found) if len(beginnings) == 1 else np.unique(np.concatenate(found))
+    return Rows(cells // _WORD_BINS, cells % _WORD_BINS, len(column))
 
 
 def _page(text: pa.Array, *metadata: pa.Array) -> Rows:
@@ -108,8 +121,10 @@ class QualityModel:
     words: np.ndarray
     page: np.ndarray
     combined: np.ndarray  # of the two views' scores, and an intercept
+    telling: np.ndarray | None = None  # the words that the text's view keeps to, if not all
 
     def probability(self, words: Rows, page: Rows) -> np.ndarray:
+        words = words if self.telling is None else words.only(self.telling)
         return _sigmoid(self.combined[0] * words.scores(self.words) + self.combined[1] * page.scores(self.page) + self.combined[2])
 
 
@@ -130,7 +145,16 @@ def _taken(rows: Rows, chosen: np.ndarray) -> Rows:
     return Rows(place[rows.row[held]], rows.column[held], len(chosen))
 
 
-def co_train(words: Rows, page: Rows, good: np.ndarray, rounds: int = ROUNDS) -> QualityModel:
+def telling_words(words: Rows, good: np.ndarray) -> np.ndarray:
+    """Which words have clearly different shares among the good and the other labelled rows."""
+    sizes = [(good == kind).sum() for kind in (0, 1)]
+    held = [np.bincount(words.column[good[words.row] == kind], minlength=_WORD_BINS) for kind in (0, 1)]
+    share = (held[0] + held[1] + 1) / (sum(sizes) + 2)
+    error = np.sqrt(share * (1 - share) * (1 / max(sizes[0], 1) + 1 / max(sizes[1], 1)))
+    return np.abs(held[0] / max(sizes[0], 1) - held[1] / max(sizes[1], 1)) > TELLING * error
+
+
+def co_train(words: Rows, page: Rows, good: np.ndarray, rounds: int = ROUNDS, telling: bool = False) -> QualityModel:
     """good: 1 or 0 for labelled rows, -1 for the others. Every fifth labelled row is kept for calibration."""
     labelled = np.flatnonzero(good >= 0)
     aside = labelled[::5]
@@ -138,6 +162,8 @@ def co_train(words: Rows, page: Rows, good: np.ndarray, rounds: int = ROUNDS) ->
     if not len(fitted) or good[fitted].min() == good[fitted].max():
         share = (good[labelled].sum() + 1) / (len(labelled) + 2)
         return QualityModel(np.zeros(_WORD_BINS + 1), np.zeros(_META_BINS + 1), np.array([0, 0, np.log(share / (1 - share))]))
+    chosen_words = telling_words(_taken(words, fitted), good[fitted]) if telling else None
+    words = words if chosen_words is None else words.only(chosen_words)
     free = np.flatnonzero(good < 0)
     views = ((words, _WORD_BINS), (page, _META_BINS))
     lent = [np.full(len(free), -1.0), np.full(len(free), -1.0)]
@@ -152,13 +178,15 @@ def co_train(words: Rows, page: Rows, good: np.ndarray, rounds: int = ROUNDS) ->
         guesses = [_sigmoid(_taken(rows, free).scores(w)) for (rows, _), w in zip(views, models, strict=True)]
         lent = [np.where(g > SURE, 1.0, np.where(g < 1 - SURE, 0.0, -1.0)) for g in reversed(guesses)]
     scores = np.column_stack([_taken(rows, aside).scores(w) for (rows, _), w in zip(views, models, strict=True)])
-    return QualityModel(*models, _combine(scores, good[aside]))
+    return QualityModel(*models, _combine(scores, good[aside]), chosen_words)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] = ("source", "lang")) -> QualityModel:
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] = ("source", "lang"), telling: bool = False
+) -> QualityModel:
     """Fit on at most LABELLED and UNLABELLED documents, picked by a hash of their id.
 
-    labels: doc_id and good (1 or 0; null counts as unlabelled).
+    labels: doc_id and good (1 or 0; null counts as unlabelled). telling: judge texts by their telling words alone.
     """
     picked = F.xxhash64("doc_id", F.lit(3))
     known = labels.where("good is not null and doc_id is not null").select("doc_id", F.col("good").cast("int").alias("good"))
@@ -170,7 +198,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] =
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, page = _words(batch.column(1)), _page(*batch.columns[1:])
+            words, page = _words(batch.column(1), BEGINNINGS if telling else (None,)), _page(*batch.columns[1:])
             lists = [np.split(r.column.astype(np.int32), np.searchsorted(r.row, np.arange(1, r.count))) for r in (words, page)]
             packed = [pa.array([x.tobytes() for x in some[: batch.num_rows]], pa.binary()) for some in lists]
             yield pa.record_batch([batch.column(0), *packed], ["good", "words", "page"])
@@ -181,25 +209,39 @@ def fit_quality(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] =
         sizes = found[column].map(len).to_numpy(int) // 4
         return Rows(np.repeat(np.arange(len(found)), sizes), np.frombuffer(b"".join(found[column]), np.int32).astype(np.int64), len(found))
 
-    return co_train(unpacked("words"), unpacked("page"), found["good"].to_numpy(int))
+    return co_train(unpacked("words"), unpacked("page"), found["good"].to_numpy(int), telling=telling)
 
 
-def score_quality(docs: DataFrame, model: QualityModel, metadata: tuple[str, ...] = ("source", "lang")) -> DataFrame:
-    """(doc_id, quality) of every row: the probability that it is good. A null text counts as an empty one."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def score_views(docs: DataFrame, models: dict[str, QualityModel], metadata: tuple[str, ...] = ("source", "lang")) -> DataFrame:
+    """doc_id and, under each model's name, the probability that a row is good. A null text counts as an empty one.
+
+    Every row gets its scores, whether its id is null or repeated or not."""
+    shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            quality = shared.value.probability(_words(batch.column(1)), _page(*batch.columns[1:]))
-            yield pa.record_batch([batch.column(0), pa.array(quality)], ["doc_id", "quality"])
+            page, words = _page(*batch.columns[1:]), {}
+            for telling in {model.telling is not None for model in shared.value.values()}:
+                words[telling] = _words(batch.column(1), BEGINNINGS if telling else (None,))
+            scores = [pa.array(model.probability(words[model.telling is not None], page)) for model in shared.value.values()]
+            yield pa.record_batch([batch.column(0), *scores], ["doc_id", *shared.value])
+
+    rows = docs.select("doc_id", "text", *metadata)
+    fields = [T.StructField(name, T.DoubleType()) for name in models]
+    return rows.mapInArrow(score, T.StructType([rows.schema["doc_id"], *fields]))
+
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", *metadata).mapInArrow(score, f"doc_id {kind}, quality double")
+def score_quality(docs: DataFrame, model: QualityModel, metadata: tuple[str, ...] = ("source", "lang")) -> DataFrame:
+    """(doc_id, quality) of every row: the probability that it is good. A null text counts as an empty one."""
+    return score_views(docs, {"quality": model}, metadata)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality of every document, learnt from labels: good ones are of high quality and not toxic."""
-    docs = table(spark, folder, "documents")
+    """Quality of every document and the chance that it isn't toxic, learnt from labels; those likely to be both stay."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     good = F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality"))
-    model = fit_quality(docs, table(spark, folder, "labels").select("doc_id", good.alias("good")))
-    return score_quality(docs, model).withColumn("keep", F.col("quality") >= 0.5)
+    models = {
+        "quality": fit_quality(docs, labels.select("doc_id", good.alias("good"))),
+        "clean": fit_quality(docs, labels.select("doc_id", (1 - F.col("toxic")).alias("good")), telling=True),
+    }
+    return score_views(docs, models).withColumn("keep", (F.col("quality") >= 0.5) & (F.col("clean") >= 0.5))

@@ -99,8 +99,9 @@ def hashed_words(
     word_bytes: np.ndarray = LETTERS_AND_DIGITS,
     slice_bytes: int = SLICE_BYTES,
     slice_docs: int = SLICE_DOCS,
+    start_bytes: int | None = None,
 ) -> Iterator[Words]:
-    """The words of every text, in order, slice by slice."""
+    """The words of every text, in order, slice by slice; with start_bytes, only so much of each word's start counts."""
     for first, data, offsets in text_slices(column, slice_bytes, slice_docs):
         n = len(data)
         inside = np.zeros(n + 1, bool)
@@ -112,6 +113,8 @@ def hashed_words(
         after = inside.copy()
         after[offsets] = False
         end = np.flatnonzero(inside[:n] & ~after[1:]) + 1
+        if start_bytes is not None:
+            end = np.minimum(end, begin + start_bytes)
         powers = np.full(n + 1, _STEP)
         powers[0] = 1
         np.multiply.accumulate(powers, out=powers)
