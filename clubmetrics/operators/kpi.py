@@ -44,7 +44,7 @@ MEASURES = (
 SPEND_MEASURES = MEASURES[:8]
 
 
-def _ratio(num: Column, den: Column) -> Column:
+def ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
@@ -163,15 +163,15 @@ def kpis_from_members(
         "sum_txns",
         "sum_shoppers",
         "sum_units_sold",
-        _ratio(F.col("sum_sales_incl_gst"), F.col("sum_txns")).alias("mean_txn_sale_amount"),
-        _ratio(F.col("sum_sales_incl_gst"), F.col("sum_shoppers")).alias("mean_member_rev"),
-        _ratio(F.col("sum_txns"), F.col("sum_shoppers")).alias("mean_visit_freq"),
-        _ratio(F.col("sum_units_sold"), F.col("sum_txns")).alias("mean_basket_size"),
+        ratio(F.col("sum_sales_incl_gst"), F.col("sum_txns")).alias("mean_txn_sale_amount"),
+        ratio(F.col("sum_sales_incl_gst"), F.col("sum_shoppers")).alias("mean_member_rev"),
+        ratio(F.col("sum_txns"), F.col("sum_shoppers")).alias("mean_visit_freq"),
+        ratio(F.col("sum_units_sold"), F.col("sum_txns")).alias("mean_basket_size"),
     ]
     if with_penetration:
         out += [
             "category_shopped_1plus",
-            _ratio(F.col("category_shopped_1plus"), F.col("sum_shoppers")).alias(
+            ratio(F.col("category_shopped_1plus"), F.col("sum_shoppers")).alias(
                 "pct_category_shopped_1plus"
             ),
         ]
@@ -223,7 +223,7 @@ def category_profile(
     return seg.select(
         *keys,
         "category_shopped_1plus",
-        _ratio(F.col("category_shopped_1plus"), F.col("_shoppers")).alias(
+        ratio(F.col("category_shopped_1plus"), F.col("_shoppers")).alias(
             "pct_category_shopped_1plus"
         ),
     )

@@ -115,10 +115,11 @@ def sales_lines(
     start: dt.date | None,
     end: dt.date | None,
     fact: DataFrame | None = None,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Non-voucher sale lines dated in [start, end] with customer, calendar, location, product,
     sale-country and channel attributes (21 columns). start/end None leaves that side open;
-    lines need a calendar row with a real date either way."""
+    lines need a calendar row with a real date either way. carried: further columns of the fact to keep."""
     dates = window_dates(t.date, start, end).select(
         "dim_date_key", "full_date", "cal_month_start", "fin_year", "acc_week_of_year", "week_start"
     )
@@ -142,7 +143,7 @@ def sales_lines(
         .join(product, "dim_product_key", "left")
         .join(country, "dim_country_key", "left")
     )
-    return joined.select(*SALES_LINE_COLUMNS)
+    return joined.select(*SALES_LINE_COLUMNS, *carried)
 
 
 def member_filter(label: str = C.MEMBER_LABEL, collate: bool = False) -> Column:
@@ -158,6 +159,7 @@ def label_member_lines(
     bands: Sequence[tuple[int, str]] = C.AGE_BANDS,
     categories: Sequence[tuple[str, Sequence[str]]] = C.PRODUCT_CATEGORIES,
     period: Column | None = None,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Add member_status (against status_start), member_age and age_bracket at sign-up,
     period_start (the line's calendar month unless period is given) and mkt_prod_category."""
@@ -169,6 +171,7 @@ def label_member_lines(
         (F.col("cal_month_start") if period is None else period).alias("period_start"),
         X.age_bracket(age, bands).alias("age_bracket"),
         X.product_category("product_group", categories).alias("mkt_prod_category"),
+        *carried,
     )
 
 
@@ -183,14 +186,15 @@ def member_lines(
     categories: Sequence[tuple[str, Sequence[str]]] = C.PRODUCT_CATEGORIES,
     fact: DataFrame | None = None,
     period: Column | None = None,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Loyalty members' sale lines in [start, end], labelled for segmentation.
 
     status_start defaults to the window start; pass line_month() as status_start and period to
     anchor each line on its own month (many monthly runs in one pass)."""
-    lines = sales_lines(t, start, end, fact).where(member_filter(label, collate_label))
+    lines = sales_lines(t, start, end, fact, carried).where(member_filter(label, collate_label))
     anchor = start if status_start is None else status_start
-    return label_member_lines(lines, anchor, bands, categories, period)
+    return label_member_lines(lines, anchor, bands, categories, period, carried)
 
 
 def line_month() -> Column:
