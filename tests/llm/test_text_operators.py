@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from llm import contamination, language_id, licenses, ngram_model
+from llm import contamination, language_id, license_texts, licenses, ngram_model
 from llm.tokens import NON_SPACE, hashed_words, windows
 
 ODD_TEXTS = [None, "", "--- !!", "Ab ab AB", "é ÀB x", "one", "a" * 100_000, "word " * 30_000, "😀😀 x\ty"]
@@ -124,6 +124,30 @@ def test_licences(spark):
     assert licenses.find_licenses(docs.limit(0), licenses.templates(spark)).count() == 0
 
 
+def test_licence_texts_inside_files(spark):
+    texts = dict(license_texts.TEXTS)
+    header = "\n".join(f" * {line}" for line in texts["GPL-3.0-or-later"].split("\n"))
+    docs = [  # made-up files
+        f"A project.\nCopyright (c) 2020 Somebody\n\n{texts['MIT']}\n\n" + "int main() { return 0; }\n" * 30,
+        f"/*\n * tool.c\n *\n{header}\n */\nint x;" + " y z" * 200,
+        "Hello there. Licensed under the MIT License. See LICENSE for details.",
+        texts["BSD-3-Clause"].replace("the copyright holder nor", "Example Ltd. nor"),
+        "x\n" + texts["BSD-2-Clause"] + "\nmore code " * 9 + texts["ISC"],
+        "This software is a permission to dance, provided without a licence." * 3,
+    ]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"), licenses.templates(spark)).collect()
+    want = [(0, "MIT"), (1, "GPL-3.0-or-later"), (2, "MIT"), (3, "BSD-3-Clause"), (4, "BSD-2-Clause"), (4, "ISC")]
+    assert sorted((r.id, r.license) for r in found) == want and all(r.similarity > 0.95 for r in found)
+
+
+def test_no_wording_is_close_to_a_text_without_signs():
+    for _, text in licenses.NOTICES + licenses.TEXTS:
+        words = re.findall(r"[^\W_]+", text.lower())
+        pairs = set(zip(words, words[1:]))
+        free = [p for p in pairs if not any(sign in word for sign in license_texts.SIGNS for word in p)]
+        assert 2 * len(free) / (len(pairs) + len(free)) < licenses.SIMILARITY
+
+
 def test_ngram_model_equals_plain_kneser_ney(spark):
     rng = np.random.default_rng(2)
     vocabulary = [f"w{i}" for i in range(40)]
