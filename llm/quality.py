@@ -71,13 +71,19 @@ def _fit(rows: Rows, columns: int, good: np.ndarray, weight: np.ndarray, steps:
     return w
 
 
-def _words(column: pa.Array, beginnings: tuple[int | None, ...] = (None,)) -> Rows:
-    """The distinct words of each text, by hash; likewise their first bytes, for each number in beginnings."""
+def _words(column: pa.Array, beginnings: tuple[int | None, ...] = (None,), only: np.ndarray | None = None) -> Rows:
+    """The distinct words of each text, by hash; likewise their first bytes, for each number in beginnings.
+
+    only: the columns to look for, if not all."""
     found = [np.zeros(0, np.int64)]
     for size in beginnings:
         for words in hashed_words(column, start_bytes=size):
             hashes = words.hashes if size is None else mix(words.hashes + np.uint64(size))
-            found.append(np.unique((words.doc + words.first) * _WORD_BINS + (hashes & np.uint64(_WORD_BINS - 1)).astype(np.int64)))
+            column_of, doc = (hashes & np.uint64(_WORD_BINS - 1)).astype(np.int64), words.doc
+            if only is not None:
+                held = only[column_of]
+                column_of, doc = column_of[held], doc[held]
+            found.append(np.unique((doc + words.first) * _WORD_BINS + column_of))
     cells = np.concatenate(found) if len(beginnings) == 1 else np.unique(np.concatenate(found))
     return Rows(cells // _WORD_BINS, cells % _WORD_BINS, len(column))
 
@@ -220,10 +226,13 @@ def score_views(docs: DataFrame, models: dict[str, QualityModel], metadata: tupl
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            page, words = _page(*batch.columns[1:]), {}
-            for telling in {model.telling is not None for model in shared.value.values()}:
-                words[telling] = _words(batch.column(1), BEGINNINGS if telling else (None,))
-            scores = [pa.array(model.probability(words[model.telling is not None], page)) for model in shared.value.values()]
+            page, every, scores = _page(*batch.columns[1:]), None, []
+            for model in shared.value.values():
+                if model.telling is None:
+                    words = every = every or _words(batch.column(1))
+                else:
+                    words = _words(batch.column(1), BEGINNINGS, model.telling)
+                scores.append(pa.array(model.probability(words, page)))
             yield pa.record_batch([batch.column(0), *scores], ["doc_id", *shared.value])
 
     rows = docs.select("doc_id", "text", *metadata)
