@@ -215,7 +215,9 @@ def fit_quality(
         sizes = found[column].map(len).to_numpy(int) // 4
         return Rows(np.repeat(np.arange(len(found)), sizes), np.frombuffer(b"".join(found[column]), np.int32).astype(np.int64), len(found))
 
-    return co_train(unpacked("words"), unpacked("page"), found["good"].to_numpy(int), telling=telling)
+    words, page, good = unpacked("words"), unpacked("page"), found["good"].to_numpy(int)
+    del found  # the packed rows are no longer needed
+    return co_train(words, page, good, telling=telling)
 
 
 def score_views(docs: DataFrame, models: dict[str, QualityModel], metadata: tuple[str, ...] = ("source", "lang")) -> DataFrame:
