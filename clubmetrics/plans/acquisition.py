@@ -61,7 +61,7 @@ def acquisition_monthly_job(
     """The monthly acquisition report, written as CSV and returned as read back from it."""
     report = M.acquisition_report(_customers(spark, source_dir), start, end)
     path = export_acquisition(spark, report, export_root)
-    return csv_export.read_csv_back(spark, path, S.ACQUISITION, ["age_bracket"])
+    return csv_export.read_csv_back(spark, path, S.ACQUISITION)
 
 
 def acquisition_csv_export_job(
