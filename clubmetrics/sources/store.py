@@ -48,8 +48,9 @@ def versions(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
 
 
 def latest_complete(spark: SparkSession, root: str) -> str | None:
-    done = [path for _, path, complete in versions(spark, root) if complete]
-    return done[-1] if done else None
+    names = sorted((int(m.group(1)), name) for name in list_dir(spark, root) if (m := _VERSION.match(name)))
+    paths = (f"{root.rstrip('/')}/{name}" for _, name in reversed(names))
+    return next((path for path in paths if path_exists(spark, f"{path}/{SUCCESS_MARKER}")), None)
 
 
 def next_version_path(spark: SparkSession, root: str) -> str:

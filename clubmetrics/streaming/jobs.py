@@ -21,20 +21,21 @@ from ..operators import kpi as K
 from ..operators import members as M
 from ..operators import sales as L
 from ..plans import quality as Q
-from ..sources import store
 from ..sources.tables import StarTables
-from .line_store import RestatingAggregate, run_to_completion
+from .line_store import PublishedResults, RestatingAggregate, run_to_completion
 
-KPI_LINE_SCHEMA = T.StructType(
+#: Member rows (see kpi.member_rows) without their month.
+MEMBER_ROWS = T.StructType(
     [
         T.StructField("sales_country", T.StringType()),
         T.StructField("member_status", T.StringType()),
         T.StructField("age_bracket", T.StringType()),
-        T.StructField("customer_number", T.StringType()),
-        T.StructField("sale_transaction", T.StringType()),
-        T.StructField("sale_amount_incl_gst", S.MONEY),
-        T.StructField("sale_qty", T.IntegerType()),
-        T.StructField("mkt_prod_category", T.StringType()),
+        T.StructField("role", T.IntegerType()),
+        T.StructField("member", T.StringType()),
+        T.StructField("low_category", T.LongType()),
+        T.StructField("high_category", T.LongType()),
+        T.StructField("sales", S.MONEY_SUM),
+        T.StructField("units", T.LongType()),
     ]
 )
 
@@ -57,16 +58,22 @@ def read_customer_stream(spark: SparkSession, path: str, files_per_batch: int =
 
 
 def monthly_kpi_aggregate(t: StarTables, root: str, label: str = C.MEMBER_LABEL) -> RestatingAggregate:
-    def enrich(batch: DataFrame) -> DataFrame:
+    keys = list(C.SEGMENT_KEY)
+
+    def reduce(batch: DataFrame) -> DataFrame:
         lines = L.sales_lines(t, None, None, fact=batch).where(L.member_filter(label))
-        return L.label_member_lines(lines, L.line_month(), period=L.line_month())
+        return K.member_rows(L.label_member_lines(lines, L.line_month(), period=L.line_month()), keys)
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return K.merge_member_rows(rows, keys)
 
     return RestatingAggregate(
         root,
-        enrich,
-        KPI_LINE_SCHEMA,
+        reduce,
+        merge,
+        MEMBER_ROWS,
         "period_start",
-        lambda lines: K.segment_kpis(lines, list(C.SEGMENT_KEY)),
+        lambda rows: K.kpis_from_members(merge(rows), keys),
         S.KPI_HISTORY,
         F.col("period_start"),
     )
@@ -91,12 +98,13 @@ def monthly_kpi_until_caught_up(fact_stream: DataFrame, t: StarTables, root: str
     return monthly_kpi_aggregate(t, root).current(fact_stream.sparkSession)
 
 
-DAILY_LINE_SCHEMA = T.StructType(
+DAILY_TRANSACTIONS = T.StructType(
     [
         T.StructField("full_date", T.DateType()),
         T.StructField("sales_country", T.StringType()),
         T.StructField("sale_transaction", T.StringType()),
-        T.StructField("sale_amount_incl_gst", S.MONEY),
+        T.StructField("lines", T.LongType()),
+        T.StructField("sales", S.MONEY_SUM),
     ]
 )
 DAILY_RESULT = T.StructType(
@@ -110,31 +118,49 @@ DAILY_RESULT = T.StructType(
 )
 
 
-def daily_member_sales(lines: DataFrame) -> DataFrame:
-    """Per day and sale country: lines, NULL-skipping sales (0 for none), distinct transactions
-    with NULL as one value (two-level: per transaction, then per day)."""
-    keys = ["full_date", "sales_country"]
-    per_txn = lines.groupBy(*keys, "sale_transaction").agg(
-        F.count(F.lit(1)).alias("_lines"), F.sum("sale_amount_incl_gst").alias("_sales")
+def daily_transactions(lines: DataFrame) -> DataFrame:
+    """One row per day, sale country and transaction, with its lines and NULL-skipping sales."""
+    counted = lines.select(
+        "full_date",
+        "sales_country",
+        "sale_transaction",
+        F.lit(1).alias("lines"),
+        F.col("sale_amount_incl_gst").alias("sales"),
     )
-    return per_txn.groupBy(*keys).agg(
-        F.sum("_lines").cast("bigint").alias("lines"),
-        F.coalesce(F.sum("_sales"), F.lit(0)).cast(S.MONEY_SUM).alias("sum_sales_incl_gst"),
+    return merge_daily_transactions(counted)
+
+
+def merge_daily_transactions(rows: DataFrame) -> DataFrame:
+    merged = rows.groupBy("full_date", "sales_country", "sale_transaction").agg(
+        F.sum("lines").alias("lines"), F.sum("sales").alias("sales")
+    )
+    return merged.withColumn("period_start", F.trunc("full_date", "month"))
+
+
+def daily_totals(transactions: DataFrame) -> DataFrame:
+    """Per day and sale country: lines, sales (0 for none), and transactions with NULL as one."""
+    return transactions.groupBy("full_date", "sales_country").agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.coalesce(F.sum("sales"), F.lit(0)).cast(S.MONEY_SUM).alias("sum_sales_incl_gst"),
         F.count(F.lit(1)).alias("sum_txns"),
     )
 
 
+def daily_member_sales(lines: DataFrame) -> DataFrame:
+    return daily_totals(daily_transactions(lines))
+
+
 def daily_sales_aggregate(t: StarTables, root: str, label: str = C.MEMBER_LABEL) -> RestatingAggregate:
-    def enrich(batch: DataFrame) -> DataFrame:
-        lines = L.sales_lines(t, None, None, fact=batch).where(L.member_filter(label))
-        return lines.withColumn("period_start", L.line_month())
+    def reduce(batch: DataFrame) -> DataFrame:
+        return daily_transactions(L.sales_lines(t, None, None, fact=batch).where(L.member_filter(label)))
 
     return RestatingAggregate(
         root,
-        enrich,
-        DAILY_LINE_SCHEMA,
+        reduce,
+        merge_daily_transactions,
+        DAILY_TRANSACTIONS,
         "period_start",
-        daily_member_sales,
+        lambda rows: daily_totals(merge_daily_transactions(rows)),
         DAILY_RESULT,
         F.trunc("full_date", "month"),
     )
@@ -149,23 +175,6 @@ def daily_member_sales_until_caught_up(
     return agg.current(fact_stream.sparkSession)
 
 
-class PublishComplete:
-    """foreachBatch handler for a complete-mode aggregate: publish each batch's full table as
-    a new version (replays publish an identical version)."""
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        store.publish_parquet(batch, self.root)
-
-    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        path = store.latest_complete(spark, self.root)
-        if path is None:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(path)
-
-
 LATE_RESULT = T.StructType(
     [
         T.StructField("sale_month", T.DateType()),
@@ -193,16 +202,16 @@ def late_lines_until_caught_up(
         F.count_if(late).alias("late_lines"),
         F.sum(F.when(late, F.col("sale_amount_incl_gst"))).alias("late_amount_incl_gst"),
     )
-    sink = PublishComplete(f"{root}/result")
+    results = PublishedResults(f"{root}/result", LATE_RESULT)
     q = (
         agg.writeStream.outputMode("complete")
-        .foreachBatch(sink)
+        .foreachBatch(results.publish)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     run_to_completion(q)
-    cur = sink.current(fact_stream.sparkSession, LATE_RESULT)
+    cur = results.current(fact_stream.sparkSession)
     cur = cur.withColumn(
         "late_amount_incl_gst",
         F.coalesce(F.col("late_amount_incl_gst"), F.lit(0)).cast(S.MONEY_SUM),
@@ -219,13 +228,13 @@ def acquisition_counts_until_caught_up(
     """Running acquisition counts over a stream of customer records (every arrival counts)."""
     members = M.new_members(customer_stream, start, end)
     counts = M.count_acquisitions(members)
-    sink = PublishComplete(f"{root}/result")
+    results = PublishedResults(f"{root}/result", S.ACQUISITION)
     q = (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(sink)
+        .foreachBatch(results.publish)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     run_to_completion(q)
-    return sink.current(customer_stream.sparkSession, S.ACQUISITION)
+    return results.current(customer_stream.sparkSession)

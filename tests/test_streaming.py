@@ -8,6 +8,7 @@ from clubmetrics.plans import windows as W
 from clubmetrics.sources.tables import load_star, read_table
 from clubmetrics.streaming import jobs as SJ
 from clubmetrics.streaming import lapse_alerts as LA
+from clubmetrics.streaming import line_store
 
 from .helpers import bag
 
@@ -42,6 +43,33 @@ def test_streaming_kpis_survive_a_restart_and_equal_backfill(spark, sf001, scrat
     assert bag(got) == bag(want)
 
 
+def test_merged_batches_are_all_read_once():
+    for every in (2, 3, 10):
+        for batches in (0, 1, 9, 10, 11, 99, 100, 234, 1000):
+            spans = line_store.live_spans(batches, every)
+            held = [b for level, s in spans for b in range(s * every**level, (s + 1) * every**level)]
+            assert sorted(held) == list(range(batches))
+            assert len(spans) <= (every - 1) * 10
+
+
+def test_merging_batches_keeps_results_after_a_restart_and_a_replay(spark, sf001, scratch_dir, monkeypatch):
+    monkeypatch.setattr(line_store, "MERGE_EVERY", 2)
+    monkeypatch.setattr(line_store, "RESULTS_PER_FOLDER", 3)
+    t = load_star(spark, sf001)
+    fact = read_table(spark, sf001, "fact_sales_trans")
+    parts = fact.randomSplit([1.0] * 5, seed=7)
+    for k, batch in enumerate([*parts[:2], fact.limit(0), *parts[2:]]):
+        for aggregate in (SJ.monthly_kpi_aggregate, SJ.daily_sales_aggregate):
+            aggregate(t, f"{scratch_dir}/{aggregate.__name__}")(batch, k)
+            if k in (1, 3):  # the stream stopped before it noted the batch as done, and runs it again
+                aggregate(t, f"{scratch_dir}/{aggregate.__name__}")(batch, k)
+    got = SJ.monthly_kpi_aggregate(t, f"{scratch_dir}/monthly_kpi_aggregate").current(spark)
+    assert bag(got.collect()) == bag(W.monthly_kpis_range(t, dt.date(2020, 7, 1), dt.date(2022, 3, 1)).collect())
+    daily = SJ.daily_sales_aggregate(t, f"{scratch_dir}/daily_sales_aggregate").current(spark)
+    lines = W.L.sales_lines(t, None, None).where(W.L.member_filter())
+    assert bag(daily.collect()) == bag(SJ.daily_member_sales(lines).collect())
+
+
 def test_late_line_stream_equals_batch_report(spark, sf001, scratch_dir):
     fact = read_table(spark, sf001, "fact_sales_trans")
     stage(fact, f"{scratch_dir}/incoming", 4)
