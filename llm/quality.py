@@ -1,8 +1,9 @@
 """Document quality by co-training two classifiers that see different sides of a document.
 
 One sees which words the text holds, the other the page's metadata and layout: source, language, length, and
-shares of letters, capitals and repeated words. Over some rounds each labels unlabelled documents that it is sure of for
-the other. Both are then calibrated on labelled documents kept aside, and their combined view scores all documents.
+shares of letters, capitals and repeated words. Over some rounds each goes through all documents and labels those that it is
+sure of for the other, which starts its next fit from how often these hold what it looks at. Both are then calibrated on
+labelled documents kept aside, and their combined view scores all documents.
 
 Toxicity is a target of its own: a few words make even a long text toxic, which would be lost among all its others. There the
 text's view keeps to telling words and word beginnings, those that clearly more documents of one class hold than of the other.
@@ -16,17 +17,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from llm.storage import table
+from llm.storage import stored, table
 from llm.tokens import hashed_words, mix, text_slices
 
-#: Documents that the classifiers are fitted on: labelled ones, and unlabelled ones to exchange.
-LABELLED, UNLABELLED = 12_000, 6_000
+#: Labelled documents that the classifiers are fitted on, at most. All documents take part in the exchange.
+LABELLED = 12_000
 ROUNDS = 3
 SURE = 0.95
+#: How much the other view's labels count, and how many documents with average contents are added to each of their classes.
+TRUST, SMOOTHING = 0.3, 20.0
 #: A word, or its first bytes, is telling if its shares in the two classes are so many standard errors apart.
 TELLING, BEGINNINGS = 6.0, (None, 3, 5)
 _WORD_BINS = 1 << 16
@@ -58,16 +62,19 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _fit(rows: Rows, columns: int, good: np.ndarray, weight: np.ndarray, steps: int = 150) -> np.ndarray:
-    """Logistic regression with the intercept last, by gradient steps sized per weight."""
-    w, mean, square = np.zeros(columns + 1), np.zeros(columns + 1), np.zeros(columns + 1)
+def _fit(rows: Rows, prior: np.ndarray, good: np.ndarray, steps: int = 150) -> np.ndarray:
+    """Logistic regression with the intercept last, by gradient steps sized per weight.
+
+    Weights start from prior, and stay there for columns that no row has."""
+    w = start = np.append(prior, 0.0)
+    mean, square = np.zeros(len(w)), np.zeros(len(w))
     scale = rows.scale()
     for step in range(1, steps + 1):
-        error = (_sigmoid(rows.scores(w)) - good) * weight / max(weight.sum(), 1e-9)
-        gradient = np.append(np.bincount(rows.column, (error * scale)[rows.row], columns), error.sum()) + 1e-7 * w
+        error = (_sigmoid(rows.scores(w)) - good) / len(good)
+        gradient = np.append(np.bincount(rows.column, (error * scale)[rows.row], len(prior)), error.sum()) + 1e-7 * (w - start)
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
-        w -= 0.3 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
+        w = w - 0.3 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
     return w
 
 
@@ -127,10 +134,9 @@ class QualityModel:
     words: np.ndarray
     page: np.ndarray
     combined: np.ndarray  # of the two views' scores, and an intercept
-    telling: np.ndarray | None = None  # the words that the text's view keeps to, if not all
+    telling: np.ndarray | None = None  # the words and beginnings that the text's view keeps to, if not all words
 
     def probability(self, words: Rows, page: Rows) -> np.ndarray:
-        words = words if self.telling is None else words.only(self.telling)
         return _sigmoid(self.combined[0] * words.scores(self.words) + self.combined[1] * page.scores(self.page) + self.combined[2])
 
 
@@ -160,99 +166,170 @@ def telling_words(words: Rows, good: np.ndarray) -> np.ndarray:
     return np.abs(held[0] / max(sizes[0], 1) - held[1] / max(sizes[1], 1)) > TELLING * error
 
 
-def co_train(words: Rows, page: Rows, good: np.ndarray, rounds: int = ROUNDS, telling: bool = False) -> QualityModel:
-    """good: 1 or 0 for labelled rows, -1 for the others. Every fifth labelled row is kept for calibration."""
-    labelled = np.flatnonzero(good >= 0)
-    aside = labelled[::5]
-    fitted = np.setdiff1d(labelled, aside)
-    if not len(fitted) or good[fitted].min() == good[fitted].max():
-        share = (good[labelled].sum() + 1) / (len(labelled) + 2)
-        return QualityModel(np.zeros(_WORD_BINS + 1), np.zeros(_META_BINS + 1), np.array([0, 0, np.log(share / (1 - share))]))
-    chosen_words = telling_words(_taken(words, fitted), good[fitted]) if telling else None
-    words = words if chosen_words is None else words.only(chosen_words)
-    free = np.flatnonzero(good < 0)
-    views = ((words, _WORD_BINS), (page, _META_BINS))
-    lent = [np.full(len(free), -1.0), np.full(len(free), -1.0)]
-    for _ in range(rounds + 1):
-        models = []
-        for (rows, columns), labels in zip(views, lent, strict=True):
-            sure = free[labels >= 0]
-            chosen = np.concatenate([fitted, sure])
-            target = np.concatenate([good[fitted], labels[labels >= 0]])
-            trust = np.concatenate([np.ones(len(fitted)), np.full(len(sure), 0.3)])
-            models.append(_fit(_taken(rows, chosen), columns, target, trust))
-        guesses = [_sigmoid(_taken(rows, free).scores(w)) for (rows, _), w in zip(views, models, strict=True)]
-        lent = [np.where(g > SURE, 1.0, np.where(g < 1 - SURE, 0.0, -1.0)) for g in reversed(guesses)]
-    scores = np.column_stack([_taken(rows, aside).scores(w) for (rows, _), w in zip(views, models, strict=True)])
-    return QualityModel(*models, _combine(scores, good[aside]), chosen_words)
-
-
-def fit_quality(
-    docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] = ("source", "lang"), telling: bool = False
-) -> QualityModel:
-    """Fit on at most LABELLED and UNLABELLED documents, picked by a hash of their id.
-
-    labels: doc_id and good (1 or 0; null counts as unlabelled). telling: judge texts by their telling words alone.
+def _packed(rows: Rows) -> pa.Array:
+    """Each row's columns as 16-bit numbers."""
+    ends = 2 * np.cumsum(np.bincount(rows.row, minlength=rows.count))
+    buffers = [np.append(0, ends).astype(np.int64), rows.column.astype(np.uint16)]
+    return pa.Array.from_buffers(pa.large_binary(), rows.count, [None, *map(pa.py_buffer, buffers)]).cast(pa.binary())
+
+
+def _unpacked(column: pa.Array | pa.ChunkedArray) -> Rows:
+    sizes = pa.compute.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64) // 2
+    data = np.frombuffer(b"".join(column.to_pylist()), np.uint16)
+    return Rows(np.repeat(np.arange(len(sizes)), sizes), data.astype(np.int64), len(sizes))
+
+
+class _Target:
+    """What labelled rows tell of one target. Every fifth of them is kept aside for calibration."""
+
+    def __init__(self, words: Rows, page: Rows, good: np.ndarray, telling: bool):
+        aside = np.arange(len(good)) % 5 == 0
+        self.good, self.aside = good[~aside], good[aside]
+        self.constant = not len(self.good) or self.good.min() == self.good.max()
+        self.telling = None
+        if telling:
+            kept = np.zeros(_WORD_BINS, bool) if self.constant else telling_words(_taken(words, np.flatnonzero(~aside)), self.good)
+            self.telling, words = kept, words.only(kept)
+        self.fitted = [_taken(rows, np.flatnonzero(~aside)) for rows in (words, page)]
+        self.kept_aside = [_taken(rows, np.flatnonzero(aside)) for rows in (words, page)]
+
+    def fit(self, priors: tuple[np.ndarray, np.ndarray]) -> QualityModel:
+        if self.constant:
+            share = (self.good.sum() + self.aside.sum() + 1) / (len(self.good) + len(self.aside) + 2)
+            weights = np.zeros(_WORD_BINS + 1), np.zeros(_META_BINS + 1)
+            return QualityModel(*weights, np.array([0, 0, np.log(share / (1 - share))]), self.telling)
+        weights = [_fit(rows, prior, self.good) for rows, prior in zip(self.fitted, priors, strict=True)]
+        scores = np.column_stack([rows.scores(w) for rows, w in zip(self.kept_aside, weights, strict=True)])
+        return QualityModel(*weights, _combine(scores, self.aside), self.telling)
+
+
+def _log_odds(held: np.ndarray) -> np.ndarray:
+    """From how many sure documents, bad and good, have each column (and last, how many there are): the columns' weights."""
+    sizes = held[:, -1:]
+    if not sizes.all():
+        return np.zeros(held.shape[1] - 1)
+    average = (held[:, :-1].sum(0) + 1) / (sizes.sum() + 2)
+    share = (held[:, :-1] + SMOOTHING * average) / (sizes + SMOOTHING)
+    return TRUST * np.log(share[1] / share[0])
+
+
+def _exchange(views: DataFrame, models: list[QualityModel]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each view's next starting weights, by target, from all documents of which the other view is sure."""
+    shared = views.sparkSession.sparkContext.broadcast(models)
+    widths = (_WORD_BINS + 1, _META_BINS + 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [[np.zeros((2, width), np.int64) for width in widths] for _ in shared.value]
+        for batch in batches:
+            page = _unpacked(batch.column(1))
+            for model, column, sums in zip(shared.value, batch.columns[2:], held, strict=True):
+                words = _unpacked(column)
+                by_words, by_page = _sigmoid(words.scores(model.words)), _sigmoid(page.scores(model.page))
+                for rows, guess, total in ((words, by_page, sums[0]), (page, by_words, sums[1])):
+                    for kind, sure in enumerate((guess < 1 - SURE, guess > SURE)):
+                        total[kind, :-1] += np.bincount(rows.column[sure[rows.row]], minlength=total.shape[1] - 1)
+                        total[kind, -1] += sure.sum()
+        for target, sums in enumerate(held):
+            for view, total in enumerate(sums):
+                at = np.flatnonzero(total.any(0))
+                same = [np.full(len(at), x, np.int32) for x in (target, view)]
+                yield pa.record_batch([*map(pa.array, (*same, at.astype(np.int32), *total[:, at]))], ["target", "view", "at", "bad", "good"])
+
+    counted = views.mapInArrow(count, "target int, view int, at int, bad long, good long")
+    # at most one row per column of each view and target
+    found = counted.groupBy("target", "view", "at").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toPandas()
+    priors = []
+    for target in range(len(models)):
+        held = [np.zeros((2, width)) for width in widths]
+        for view, total in enumerate(held):
+            here = found[(found["target"] == target) & (found["view"] == view)]
+            total[:, here["at"].to_numpy(int)] = here[["bad", "good"]].to_numpy(float).T
+        priors.append(tuple(map(_log_odds, held)))
+    return priors
+
+
+def document_views(docs: DataFrame, telling: list[np.ndarray | None], metadata: tuple[str, ...] = ("source", "lang")) -> DataFrame:
+    """doc_id, what the page's view sees of each row, and what the text's view of each target does (see QualityModel.telling)."""
+
+    def see(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            every, seen = None, [_packed(_page(*batch.columns[1:]))]
+            for only in telling:
+                if only is None:
+                    every = every or _packed(_words(batch.column(1)))
+                seen.append(every if only is None else _packed(_words(batch.column(1), BEGINNINGS, only)))
+            yield pa.record_batch([batch.column(0), *seen], names)
+
+    rows = docs.select("doc_id", "text", *metadata)
+    names = ["doc_id", "page", *(f"text{i}" for i in range(len(telling)))]
+    return rows.mapInArrow(see, T.StructType([rows.schema["doc_id"], *(T.StructField(name, T.BinaryType()) for name in names[1:])]))
+
+
+def co_train(
+    docs: DataFrame,
+    labels: DataFrame,
+    telling: tuple[str, ...] = (),
+    metadata: tuple[str, ...] = ("source", "lang"),
+    rounds: int = ROUNDS,
+) -> tuple[dict[str, QualityModel], DataFrame]:
+    """A model for each target, and the views of all documents to score with them.
+
+    labels: doc_id, and a column for each target: 1 if good, 0 if not, null if unknown. At most LABELLED of them are
+    fitted on, picked by a hash of their id. telling: targets that judge texts by their telling words alone.
     """
-    picked = F.xxhash64("doc_id", F.lit(3))
-    known = labels.where("good is not null and doc_id is not null").select("doc_id", F.col("good").cast("int").alias("good"))
-    some = known.orderBy(picked).limit(LABELLED)
-    others = docs.select("doc_id").where("doc_id is not null").join(known, "doc_id", "left_anti").orderBy(picked).limit(UNLABELLED)
-    chosen = some.unionAll(others.select("doc_id", F.lit(-1).alias("good")))
-    # chosen has at most LABELLED + UNLABELLED rows
-    rows = docs.select("doc_id", "text", *metadata).join(F.broadcast(chosen), "doc_id").select("good", "text", *metadata)
+    targets = [c for c in labels.columns if c != "doc_id"]
+    known = labels.where(F.col("doc_id").isNotNull() & F.coalesce(*targets).isNotNull())
+    some = known.orderBy(F.xxhash64("doc_id", F.lit(3))).limit(LABELLED)
+    marks = some.select("doc_id", F.array(*(F.coalesce(F.col(c).cast("int"), F.lit(-1)) for c in targets)).alias("marks"))
+    # some has at most LABELLED rows
+    rows = docs.select("doc_id", "text", *metadata).join(F.broadcast(marks), "doc_id").select("marks", "text", *metadata)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, page = _words(batch.column(1), BEGINNINGS if telling else (None,)), _page(*batch.columns[1:])
-            lists = [np.split(r.column.astype(np.int32), np.searchsorted(r.row, np.arange(1, r.count))) for r in (words, page)]
-            packed = [pa.array([x.tobytes() for x in some[: batch.num_rows]], pa.binary()) for some in lists]
-            yield pa.record_batch([batch.column(0), *packed], ["good", "words", "page"])
+            text = batch.column(1)
+            views = (_page(*batch.columns[1:]), _words(text), _words(text, BEGINNINGS) if telling else Rows(*np.zeros((2, 0), int), len(text)))
+            yield pa.record_batch([batch.column(0), *map(_packed, views)], ["marks", "page", "words", "beginnings"])
 
-    found = rows.mapInArrow(features, "good int, words binary, page binary").toPandas()
+    found = rows.mapInArrow(features, "marks array<int>, page binary, words binary, beginnings binary").toArrow()
+    marks = np.array(found["marks"].to_pylist(), int).reshape(-1, len(targets))
+    learners = []
+    for i, name in enumerate(targets):
+        own = found.filter(pa.array(marks[:, i] >= 0))
+        words = _unpacked(own["beginnings" if name in telling else "words"])
+        learners.append(_Target(words, _unpacked(own["page"]), marks[marks[:, i] >= 0, i], name in telling))
 
-    def unpacked(column: str) -> Rows:
-        sizes = found[column].map(len).to_numpy(int) // 4
-        return Rows(np.repeat(np.arange(len(found)), sizes), np.frombuffer(b"".join(found[column]), np.int32).astype(np.int64), len(found))
+    views = stored(document_views(docs, [learner.telling for learner in learners], metadata), "quality-views")
+    models = [learner.fit((np.zeros(_WORD_BINS), np.zeros(_META_BINS))) for learner in learners]
+    for _ in range(rounds):
+        models = [learner.fit(priors) for learner, priors in zip(learners, _exchange(views, models), strict=True)]
+    return dict(zip(targets, models, strict=True)), views
 
-    words, page, good = unpacked("words"), unpacked("page"), found["good"].to_numpy(int)
-    del found  # the packed rows are no longer needed
-    return co_train(words, page, good, telling=telling)
 
-
-def score_views(docs: DataFrame, models: dict[str, QualityModel], metadata: tuple[str, ...] = ("source", "lang")) -> DataFrame:
-    """doc_id and, under each model's name, the probability that a row is good. A null text counts as an empty one.
+def score_views(views: DataFrame, models: dict[str, QualityModel]) -> DataFrame:
+    """doc_id and, under each model's name, the probability that a row is good, from document_views of the same models.
 
     Every row gets its scores, whether its id is null or repeated or not."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    shared = views.sparkSession.sparkContext.broadcast(models)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            page, every, scores = _page(*batch.columns[1:]), None, []
-            for model in shared.value.values():
-                if model.telling is None:
-                    words = every = every or _words(batch.column(1))
-                else:
-                    words = _words(batch.column(1), BEGINNINGS, model.telling)
-                scores.append(pa.array(model.probability(words, page)))
+            page = _unpacked(batch.column(1))
+            pairs = zip(shared.value.values(), batch.columns[2:], strict=True)
+            scores = [pa.array(model.probability(_unpacked(column), page)) for model, column in pairs]
             yield pa.record_batch([batch.column(0), *scores], ["doc_id", *shared.value])
 
-    rows = docs.select("doc_id", "text", *metadata)
     fields = [T.StructField(name, T.DoubleType()) for name in models]
-    return rows.mapInArrow(score, T.StructType([rows.schema["doc_id"], *fields]))
+    return views.mapInArrow(score, T.StructType([views.schema["doc_id"], *fields]))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, metadata: tuple[str, ...] = ("source", "lang")) -> DataFrame:
-    """(doc_id, quality) of every row: the probability that it is good. A null text counts as an empty one."""
-    return score_views(docs, {"quality": model}, metadata)
+def score_quality(docs: DataFrame, models: dict[str, QualityModel], metadata: tuple[str, ...] = ("source", "lang")) -> DataFrame:
+    """doc_id and each model's probability for documents that need not be those learnt from. A null text counts as an empty one."""
+    return score_views(document_views(docs, [model.telling for model in models.values()], metadata), models)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document and the chance that it isn't toxic, learnt from labels; those likely to be both stay."""
-    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
-    good = F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality"))
-    models = {
-        "quality": fit_quality(docs, labels.select("doc_id", good.alias("good"))),
-        "clean": fit_quality(docs, labels.select("doc_id", (1 - F.col("toxic")).alias("good")), telling=True),
-    }
-    return score_views(docs, models).withColumn("keep", (F.col("quality") >= 0.5) & (F.col("clean") >= 0.5))
+    good = F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality")).alias("quality")
+    labels = table(spark, folder, "labels").select("doc_id", good, (1 - F.col("toxic")).alias("clean"))
+    models, views = co_train(table(spark, folder, "documents"), labels, telling=("clean",))
+    return score_views(views, models).withColumn("keep", (F.col("quality") >= 0.5) & (F.col("clean") >= 0.5))

@@ -6,6 +6,7 @@ import os
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from llm import mixing, near_duplicates, neighbours, quality, sharding, url_rules
@@ -250,14 +251,30 @@ def test_quality_held_out_accuracy(spark):
         words = words[:4] * 15 if kind == 1 else words + ["badword"] if kind == 2 else words
         rows.append((i, " ".join(words), "s", None, int(kind == 0)))
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, good int")
-    model = quality.fit_quality(df, df.where("doc_id % 5 > 0").select("doc_id", "good"))
-    found = {r.doc_id: r.quality for r in quality.score_quality(df, model).collect()}
+    models, views = quality.co_train(df, df.where("doc_id % 5 > 0").select("doc_id", F.col("good").alias("quality")))
+    found = {r.doc_id: r.quality for r in quality.score_quality(df, models).collect()}
+    assert found == {r.doc_id: r.quality for r in quality.score_views(views, models).collect()}
     held = [r for r in rows if r[0] % 5 == 0]
     assert np.mean([(found[r[0]] >= 0.5) == r[4] for r in held]) >= 0.9
     odd = spark.createDataFrame([(1, None, None, None), (1, "", "a", "b"), (None, "x" * 99_999, "a", "b")], df.select("doc_id", "text", "source", "lang").schema)
-    assert all(0 <= r.quality <= 1 for r in quality.score_quality(odd, model).collect())
-    unlabelled = quality.fit_quality(odd, df.select("doc_id", "good").limit(0))
-    assert {r.quality for r in quality.score_quality(odd, unlabelled).collect()} == {0.5}
+    assert all(0 <= r.quality <= 1 for r in quality.score_quality(odd, models).collect())
+    unlabelled, views = quality.co_train(odd, df.selectExpr("doc_id", "good quality", "good clean").limit(0), telling=("clean",))
+    assert {(r.quality, r.clean) for r in quality.score_views(views, unlabelled).collect()} == {(0.5, 0.5)}
+
+
+def test_quality_learns_words_that_no_labelled_document_has(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(1500):  # made-up pages: their source tells good from poor; only unlabelled ones say fresh or stale
+        good, labelled = i % 2, i < 300
+        words = [f"w{j}" for j in rng.integers(0, 50, 20)] + ["fine" if good else "awful"] * (i % 3 > 0)
+        rows.append((i, " ".join(words if labelled else [*words, "fresh" if good else "stale"]), "ab"[good], "en"))
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = df.where("doc_id < 300").selectExpr("doc_id", "cast(doc_id % 2 as int) quality")
+    asked = spark.createDataFrame([(0, "w1 w2 stale", "new", "en"), (1, "w1 w2 fresh", "new", "en")], df.schema)
+    poor, good = (r.quality for r in quality.score_quality(asked, quality.co_train(df, labels)[0]).orderBy("doc_id").collect())
+    alone = [r.quality for r in quality.score_quality(asked, quality.co_train(df, labels, rounds=0)[0]).orderBy("doc_id").collect()]
+    assert good - poor > 0.05 and good - poor > alone[1] - alone[0] + 0.05
 
 
 def test_page_features_ignore_slices():
