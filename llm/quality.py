@@ -39,22 +39,25 @@ _META_BINS = 1 << 10
 
 @dataclass(frozen=True)
 class Rows:
-    """Sparse rows: those of `row` have a 1 / sqrt(number of entries) in each column of `column`."""
+    """Sparse rows: those of `row` have a 1 / sqrt(number of entries), or 1 if not `spread`, in each column of `column`."""
 
     row: np.ndarray
     column: np.ndarray
     count: int
+    spread: bool = True
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         sums = np.bincount(self.row, weights[self.column], self.count)
         return sums * self.scale() + weights[-1]
 
     def only(self, columns: np.ndarray) -> Rows:
-        """The rows without the columns for which `columns` is False."""
+        """The rows without the columns for which `columns` is False. Each of those left counts in full."""
         held = columns[self.column]
-        return Rows(self.row[held], self.column[held], self.count)
+        return Rows(self.row[held], self.column[held], self.count, False)
 
     def scale(self) -> np.ndarray:
+        if not self.spread:
+            return np.ones(self.count)
         return 1 / np.sqrt(np.maximum(np.bincount(self.row, minlength=self.count), 1))
 
 
@@ -154,7 +157,7 @@ def _taken(rows: Rows, chosen: np.ndarray) -> Rows:
     place = np.full(rows.count, -1)
     place[chosen] = np.arange(len(chosen))
     held = place[rows.row] >= 0
-    return Rows(place[rows.row[held]], rows.column[held], len(chosen))
+    return Rows(place[rows.row[held]], rows.column[held], len(chosen), rows.spread)
 
 
 def telling_words(words: Rows, good: np.ndarray) -> np.ndarray:
@@ -173,10 +176,10 @@ def _packed(rows: Rows) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), rows.count, [None, *map(pa.py_buffer, buffers)]).cast(pa.binary())
 
 
-def _unpacked(column: pa.Array | pa.ChunkedArray) -> Rows:
+def _unpacked(column: pa.Array | pa.ChunkedArray, spread: bool = True) -> Rows:
     sizes = pa.compute.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64) // 2
     data = np.frombuffer(b"".join(column.to_pylist()), np.uint16)
-    return Rows(np.repeat(np.arange(len(sizes)), sizes), data.astype(np.int64), len(sizes))
+    return Rows(np.repeat(np.arange(len(sizes)), sizes), data.astype(np.int64), len(sizes), spread)
 
 
 class _Target:
@@ -223,7 +226,7 @@ def _exchange(views: DataFrame, models: list[QualityModel]) -> list[tuple[np.nda
         for batch in batches:
             page = _unpacked(batch.column(1))
             for model, column, sums in zip(shared.value, batch.columns[2:], held, strict=True):
-                words = _unpacked(column)
+                words = _unpacked(column, model.telling is None)
                 by_words, by_page = _sigmoid(words.scores(model.words)), _sigmoid(page.scores(model.page))
                 for rows, guess, total in ((words, by_page, sums[0]), (page, by_words, sums[1])):
                     for kind, sure in enumerate((guess < 1 - SURE, guess > SURE)):
@@ -315,7 +318,7 @@ def score_views(views: DataFrame, models: dict[str, QualityModel]) -> DataFrame:
         for batch in batches:
             page = _unpacked(batch.column(1))
             pairs = zip(shared.value.values(), batch.columns[2:], strict=True)
-            scores = [pa.array(model.probability(_unpacked(column), page)) for model, column in pairs]
+            scores = [pa.array(model.probability(_unpacked(column, model.telling is None), page)) for model, column in pairs]
             yield pa.record_batch([batch.column(0), *scores], ["doc_id", *shared.value])
 
     fields = [T.StructField(name, T.DoubleType()) for name in models]
