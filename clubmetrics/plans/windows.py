@@ -19,6 +19,7 @@ from ..functions import columns as X
 from ..operators import kpi as K
 from ..operators import sales as L
 from ..sources import history as H
+from ..sources.member_buckets import bucket_member_sales
 from ..sources.tables import StarTables, load_star
 
 G = list(C.SEGMENT_KEY)
@@ -62,6 +63,19 @@ def kpi_history_backfill(
     return H.publish_history(monthly_kpis_range(t, first_month, last_month), history_root)
 
 
+def member_sales_bucketed_job(
+    spark: SparkSession,
+    source_dir: str,
+    first_month: dt.date = HISTORY_FIRST_MONTH,
+    last_month: dt.date = HISTORY_LAST_MONTH,
+) -> DataFrame:
+    """Store members' sale lines and records in buckets of the customer key, and compute every month's KPIs from
+    them: the join of the two moves neither."""
+    folder = workspace.run_folder(spark, "member_buckets")
+    stored = bucket_member_sales(load_star(spark, source_dir), folder, f"members_{folder[-32:]}")
+    return monthly_kpis_range(stored, first_month, last_month)
+
+
 def kpi_history_backfill_job(
     spark: SparkSession,
     source_dir: str,

@@ -117,6 +117,11 @@ def test_kpi_job_matches_sql(spark, folder, name):
     assert bag(got) == bag(want)
 
 
+def test_kpis_from_bucketed_members_match_sql(spark, folder):
+    got = windows.member_sales_bucketed_job(spark, folder).collect()
+    assert bag(got) == bag(duck(folder).execute(kpi_sql.KPI_HISTORY_BACKFILL_SQL).fetchall())
+
+
 def test_acquisition_csv_text_matches_sql(spark, folder):
     got = acquisition.acquisition_csv_export_job(spark, folder).collect()
     want = duck(folder).execute((SQL / "acquisition_csv_lines.sql").read_text()).fetchall()

@@ -5,10 +5,12 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from clubmetrics.operators import sales
 from clubmetrics.plans import monthly
 from clubmetrics.plans import quality as Q
 from clubmetrics.sources import csv_export, fact_store, jdbc
 from clubmetrics.schemas import SchemaError
+from clubmetrics.sources.member_buckets import bucket_member_sales
 from clubmetrics.sources.tables import STAR_TABLES, load_star, read_table
 
 from .helpers import bag
@@ -154,3 +156,14 @@ def test_ingest_writes_few_files_per_month(spark, sf01, scratch_dir):
     months = [d for d in os.listdir(folder) if d.startswith("sale_month=")]
     files = [sum(f.endswith(".parquet") for f in os.listdir(f"{folder}/{d}")) for d in months]
     assert len(months) > 12 and max(files) <= 2
+
+
+def test_bucketed_member_sales_join_without_a_shuffle(spark, sf001, odd, scratch_dir):
+    for name, folder in (("plain", sf001), ("odd", odd)):
+        t = load_star(spark, folder)
+        stored = bucket_member_sales(t, f"{scratch_dir}/{name}", f"{name}_{uuid.uuid4().hex}", buckets=5)
+        stored = stored.with_customer(stored.customer.hint("merge"))
+        lines = sales.sales_lines(stored, None, None).where(sales.member_filter())
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "hashpartitioning" not in plan
+        assert bag(lines.collect()) == bag(sales.sales_lines(t, None, None).where(sales.member_filter()).collect())
