@@ -1,20 +1,19 @@
 """Alerts for members who have bought nothing for a while, raised while sale lines stream in.
 
-The stream's clock is the time at which lines were loaded. Spark keeps one small state per member, its latest purchase
-day, with a timer on the day the member counts as lapsed. A purchase that is loaded before then sets the timer anew. State,
-timers and handed-over alerts are part of the stream's checkpoint, so a restart neither loses nor repeats an alert.
+The stream's clock is the time at which lines were loaded. Each batch of lines meets what is known of the members still
+waited for, one row each: their latest purchase day. Those whose time is up are handed over as alerts, and the rest are
+stored for the next batch. All of it is joins, grouping and one window, so a batch takes as long as its lines and the waiting
+members need, not a call per member.
+
+Restarts are safe: a batch that runs again starts from what the batch before it stored, so it raises the same alerts, and
+readers see each of them once.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from .. import config as C
 from ..operators import sales as L
@@ -22,92 +21,78 @@ from ..sources import store
 from .line_store import run_to_completion
 
 QUIET_DAYS = 180
-_DAY_MS = 86_400_000
-_EPOCH = dt.date(1970, 1, 1)
 ALERTS = "dim_customer_key bigint, last_purchase date, alert_date date"
-
-
-def _clock(local_time: str) -> Column:
-    """A time without zone as the instant at which clocks in UTC show it, so that no session zone shifts it."""
-    t = F.col(local_time)
-    parts = [F.year(t), F.month(t), F.day(t), F.hour(t), F.minute(t), F.expr(f"extract(SECOND FROM {local_time})")]
-    return F.make_timestamp(*parts, F.lit("UTC"))
-
-
-def _follow(quiet_days: int):
-    """The state function: (latest purchase, in days since 1970) per member."""
-
-    def lapses_at(day: int) -> int:
-        return (day + quiet_days) * _DAY_MS
-
-    def follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        latest = state.get[0] if state.exists else None
-        lapsed = []
-        if state.hasTimedOut:
-            lapsed.append(latest)
-            latest = None
-        else:
-            first_loaded: dict[int, int] = {}
-            for frame in frames:
-                for day, loaded in frame.groupby("day")["loaded_ms"].min().items():
-                    first_loaded[day] = min(loaded, first_loaded.get(day, loaded))
-            for day, loaded in sorted(first_loaded.items(), key=lambda purchase: purchase[1]):
-                if latest is not None and loaded >= lapses_at(latest):
-                    lapsed.append(latest)
-                    latest = None
-                # a purchase that comes to light after its own time is up raises no alert
-                if loaded < lapses_at(day) and (latest is None or day > latest):
-                    latest = day
-        if latest is None:
-            if state.exists:
-                state.remove()
-        else:
-            state.update((latest,))
-            # the watermark is 1 ms behind the newest line, and a timer runs out once the watermark has passed it
-            state.setTimeoutTimestamp(max(lapses_at(latest) - 2, state.getCurrentWatermarkMs() + 1))
-        if lapsed:
-            days = [_EPOCH + dt.timedelta(days=int(day)) for day in lapsed]
-            alerts = [day + dt.timedelta(days=quiet_days) for day in days]
-            yield pd.DataFrame({"dim_customer_key": key[0], "last_purchase": days, "alert_date": alerts})
-
-    return follow
-
-
-def lapse_alerts(
-    fact_stream: DataFrame, customers: DataFrame, dates: DataFrame, quiet_days: int = QUIET_DAYS, label: str = C.MEMBER_LABEL
-) -> DataFrame:
-    """(dim_customer_key, last_purchase, alert_date) as a stream, each alert once.
-
-    fact_stream holds the sale lines in load order. Repeated lines and the way lines fall into batches change nothing."""
-    members = customers.where(L.member_filter(label)).select("dim_customer_key", F.lit(True).alias("is_member")).distinct()
-    days = L.window_dates(dates, None, None).select("dim_date_key", F.unix_date("full_date").alias("day"))
-    clocked = fact_stream.withColumn("loaded", _clock("etl_loaded_at")).withWatermark("loaded", "1 millisecond")
-    lines = clocked.join(members, "dim_customer_key", "left").join(F.broadcast(days), "dim_date_key", "left")
-    bought = (F.col("dim_gift_voucher_key") == C.NO_VOUCHER_KEY) & (F.col("sale_qty") > 0) & F.col("is_member") & F.col("day").isNotNull()
-    # every line moves the clock, not only purchases: the condition names the clock's column, so that Spark leaves
-    # it above the watermark
-    purchases = lines.where(F.when(bought, F.col("loaded")).isNotNull())
-    return (
-        purchases.select("dim_customer_key", "day", "loaded", F.unix_millis("loaded").alias("loaded_ms"))
-        .groupBy("dim_customer_key")
-        .applyInPandasWithState(_follow(quiet_days), ALERTS, "latest int", "append", GroupStateTimeout.EventTimeTimeout)
-    )
-
-
-def start_lapse_alerts(alerts: DataFrame, root: str, available_now: bool = False) -> StreamingQuery:
-    """Append the alerts to a table under root, each exactly once."""
-    w = alerts.writeStream.format("parquet").option("path", f"{root}/alerts").option("checkpointLocation", f"{root}/checkpoint")
+#: A member's purchase day, when it was first loaded, and whether the member has lapsed since.
+FOLLOWED = "dim_customer_key bigint, last_purchase date, loaded timestamp_ntz, lapsed boolean"
+
+
+def member_purchases(lines: DataFrame, customers: DataFrame, dates: DataFrame, label: str = C.MEMBER_LABEL) -> DataFrame:
+    """(dim_customer_key, last_purchase, loaded) of every line with which a member bought something."""
+    members = customers.where(L.member_filter(label)).select("dim_customer_key")
+    days = L.window_dates(dates, None, None).select("dim_date_key", F.col("full_date").alias("last_purchase"))
+    bought = L.non_voucher(lines).where(F.col("sale_qty") > 0).join(F.broadcast(days), "dim_date_key")
+    found = bought.select("dim_customer_key", "last_purchase", F.col("etl_loaded_at").alias("loaded"))
+    return found.join(members, "dim_customer_key", "left_semi")
+
+
+def follow_members(purchases: DataFrame, clock: str | None, quiet_days: int = QUIET_DAYS) -> DataFrame:
+    """FOLLOWED rows of the purchases that no later one followed in time.
+
+    clock: when the newest line was loaded. A purchase that comes to light after its own time is up counts for nothing."""
+    known = purchases.groupBy("dim_customer_key", "last_purchase").agg(F.min("loaded").alias("loaded"))
+    later = Window.partitionBy("dim_customer_key").orderBy(F.desc("last_purchase")).rowsBetween(Window.unboundedPreceding, -1)
+    due = F.date_add("last_purchase", quiet_days).cast("timestamp_ntz")
+    last = known.withColumn("_later", F.min("loaded").over(later)).where((F.col("loaded") < due) & (F.col("_later").isNull() | (F.col("_later") >= due)))
+    lapsed = F.coalesce(due <= F.lit(clock).cast("timestamp_ntz"), F.lit(False))
+    return last.select("dim_customer_key", "last_purchase", "loaded", lapsed.alias("lapsed"))
+
+
+class LapseAlerts:
+    """foreachBatch handler that appends the alerts of each batch to a table under root.
+
+    The stream holds the sale lines in load order. Repeated lines and the way lines fall into batches change nothing."""
+
+    def __init__(self, customers: DataFrame, dates: DataFrame, root: str, quiet_days: int = QUIET_DAYS, label: str = C.MEMBER_LABEL):
+        self.customers = customers
+        self.dates = dates
+        self.root = root.rstrip("/")
+        self.quiet_days = quiet_days
+        self.label = label
+
+    def _followed(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        folder = f"{self.root}/followed/{batch_id:010d}"
+        path = store.latest_complete(spark, folder)
+        if path is None:
+            raise RuntimeError(f"{folder} holds no complete rows; were files removed, or is the checkpoint another one's?")
+        return spark.read.schema(FOLLOWED).parquet(path)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # as text, so that no time zone shifts it
+        clock = batch.agg(F.max("etl_loaded_at").cast("string")).first()[0]
+        purchases = member_purchases(batch, self.customers, self.dates, self.label)
+        if batch_id > 0:
+            purchases = purchases.unionByName(self._followed(spark, batch_id - 1).where("not lapsed").drop("lapsed"))
+        store.publish_parquet(follow_members(purchases, clock, self.quiet_days), f"{self.root}/followed/{batch_id:010d}")
+        lapsed = self._followed(spark, batch_id).where("lapsed")
+        alerts = lapsed.select("dim_customer_key", "last_purchase", F.date_add("last_purchase", self.quiet_days).alias("alert_date"))
+        alerts.write.mode("append").parquet(f"{self.root}/alerts")
+
+
+def start_lapse_alerts(fact_stream: DataFrame, alerts: LapseAlerts, available_now: bool = False) -> StreamingQuery:
+    """Raise alerts while lines stream in, each exactly once."""
+    w = fact_stream.writeStream.foreachBatch(alerts).option("checkpointLocation", f"{alerts.root}/checkpoint")
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()
 
 
 def raised_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """All alerts handed over so far."""
-    if not store.path_exists(spark, f"{root}/alerts/_spark_metadata"):
+    """All alerts handed over so far. A batch that ran again has added its alerts again; they count once."""
+    if not store.path_exists(spark, f"{root}/alerts"):
         return spark.createDataFrame([], ALERTS)
-    return spark.read.schema(ALERTS).parquet(f"{root}/alerts")
+    return spark.read.schema(ALERTS).parquet(f"{root}/alerts").distinct()
 
 
 def lapse_alerts_until_caught_up(fact_stream: DataFrame, customers: DataFrame, dates: DataFrame, root: str) -> DataFrame:
     """Process all lines there are and return every alert raised so far."""
-    run_to_completion(start_lapse_alerts(lapse_alerts(fact_stream, customers, dates), root, available_now=True))
+    run_to_completion(start_lapse_alerts(fact_stream, LapseAlerts(customers, dates, root), available_now=True))
     return raised_alerts(fact_stream.sparkSession, root)

@@ -122,3 +122,27 @@ def test_lapse_alerts_survive_restarts_and_equal_plain_version(spark, sf001, odd
         rows = [tuple(r) for r in got.collect()]
         want = lapses_by_hand(fact, customers, dates)
         assert len(rows) == len(set(rows)) and set(rows) == want and len(want) > 100
+
+
+def test_a_batch_of_lapse_alerts_that_runs_again_changes_nothing(spark, scratch_dir):
+    day = dt.date(2021, 1, 1)
+    dates = spark.createDataFrame([(n, day + dt.timedelta(days=n)) for n in range(400)], "dim_date_key int, full_date date")
+    customers = spark.createDataFrame([(k, "Club Member") for k in range(50)], "dim_customer_key bigint, customer_type string")
+    columns = "dim_customer_key long, dim_date_key int, loaded int, dim_gift_voucher_key long, sale_qty int"
+
+    def lines(*rows):
+        """(member, day of purchase, day of loading)"""
+        loaded = F.expr("cast(date_add(date'2021-01-01', loaded) as timestamp_ntz)")
+        return spark.createDataFrame([(*row, -1, 1) for row in rows], columns).withColumn("etl_loaded_at", loaded)
+
+    # member 1 bought on day 5; the purchase of day 3 comes to light later, and must not count once day 5 has lapsed
+    batches = [
+        lines(*[(k, 5, 6) for k in range(50)]),
+        lines((1, 3, 182), (2, 100, 184), (0, 190, 190)),
+        lines((0, 399, 399)),
+    ]
+    for number, batch in enumerate(batches):
+        for _ in range(2):  # the stream stopped before it noted the batch as done
+            LA.LapseAlerts(customers, dates, scratch_dir)(batch, number)
+    got = [(r.dim_customer_key, (r.last_purchase - day).days) for r in LA.raised_alerts(spark, scratch_dir).collect()]
+    assert sorted(got) == sorted([(k, 5) for k in range(50) if k != 2] + [(2, 100), (0, 190)])
