@@ -5,6 +5,8 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from clubmetrics import schemas as S
+from clubmetrics import session
 from clubmetrics.operators import sales
 from clubmetrics.plans import monthly
 from clubmetrics.plans import quality as Q
@@ -167,3 +169,17 @@ def test_bucketed_member_sales_join_without_a_shuffle(spark, sf001, odd, scratch
         plan = lines._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "hashpartitioning" not in plan
         assert bag(lines.collect()) == bag(sales.sales_lines(t, None, None).where(sales.member_filter()).collect())
+
+
+def test_shuffles_get_more_partitions_for_more_sale_lines(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(session, "LINES_PER_TASK", 10)
+    had = spark.conf.get("spark.sql.shuffle.partitions")
+    lines = spark.createDataFrame([(None,) * len(S.FACT_SALES)] * 201, S.FACT_SALES)
+    lines.write.parquet(f"{scratch_dir}/fact_sales_trans.parquet")
+    try:
+        assert read_table(spark, scratch_dir, "fact_sales_trans").count() == 201
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "21"
+        session.deal_out_lines(spark, 50)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "21"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", had)
