@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 import uuid
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -181,5 +182,39 @@ def test_shuffles_get_more_partitions_for_more_sale_lines(spark, scratch_dir, mo
         assert spark.conf.get("spark.sql.shuffle.partitions") == "21"
         session.deal_out_lines(spark, 50)
         assert spark.conf.get("spark.sql.shuffle.partitions") == "21"
+        assert spark.conf.get(session.LEAST_PARTITIONS) == "21"
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", had)
+        spark.conf.unset(session.LEAST_PARTITIONS)
+
+
+@pytest.fixture
+def busy_store(spark, sf001, scratch_dir, monkeypatch):
+    """Star tables where one card and lines without a card have most of 2,000 lines, and a task should meet 100."""
+    monkeypatch.setattr(session, "LINES_PER_TASK", 100)
+    had = spark.conf.get("spark.sql.shuffle.partitions")
+    for name in STAR_TABLES[1:]:
+        os.symlink(f"{sf001}/{name}.parquet", f"{scratch_dir}/{name}.parquet")
+    customers = read_table(spark, sf001, "dim_customer").where(sales.member_filter())
+    cards = [r[0] for r in customers.select("dim_customer_key").distinct().orderBy("dim_customer_key").limit(50).collect()]
+    n = F.col("id")
+    card = F.when(n < 1200, cards[0]).when(n < 1500, None).when(n < 1600, -7).otherwise(F.element_at(F.lit(cards), (n % 50 + 1).cast("int")))
+    added = {"dim_customer_key": card, "sale_transaction": F.concat(F.lit("T"), n % 700), "dim_gift_voucher_key": F.lit(-1), "dim_date_key": F.lit(20210105) + n % 20}
+    one = read_table(spark, sf001, "fact_sales_trans").where("dim_product_key > 0 and sale_qty is not null").limit(1)
+    lines = one.drop(*added).crossJoin(spark.range(2000)).withColumns(added)
+    lines.select(*[F.col(f.name).cast(f.dataType) for f in S.FACT_SALES]).write.parquet(f"{scratch_dir}/fact_sales_trans.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield scratch_dir
+    spark.conf.set("spark.sql.shuffle.partitions", had)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.unset(session.LEAST_PARTITIONS)
+
+
+def test_lines_of_a_shared_card_come_over_many_tasks(spark, busy_store):
+    t = load_star(spark, busy_store)
+    plain = replace(t, shared_cards=None)
+    apart = t.with_customer(t.customer.hint("merge"))
+    lines = sales.sales_lines(apart, None, None)
+    assert bag(lines.collect()) == bag(sales.sales_lines(plain, None, None).collect())
+    sizes = [r["count"] for r in lines.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) >= 2000 and max(sizes) < 500
