@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from .. import schemas as S
 from .. import workspace
 from ..operators import sales as L
+from ..operators.shared_keys import SharedKeys, dealt_out, shared_keys
 from ..sources import store
 from ..sources.tables import STAR_TABLES, read_raw, read_table
 
@@ -177,16 +178,25 @@ QUARANTINE_REASONS = (
 
 
 def tag_fact_quality(
-    fact: DataFrame, customers: DataFrame, dates: DataFrame, products: DataFrame
+    fact: DataFrame,
+    customers: DataFrame,
+    dates: DataFrame,
+    products: DataFrame,
+    shared_cards: SharedKeys | None = None,
 ) -> DataFrame:
-    """The fact with `reason`: the first failing check, NULL for a clean line."""
+    """The fact with `reason`: the first failing check, NULL for a clean line.
+
+    shared_cards: customer keys that very many lines share, whose lines are then checked by many tasks."""
 
     def keyset(df: DataFrame, key: str, flag: str, where=None) -> DataFrame:
         d = df.where(where) if where is not None else df
         return d.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
+    lines, cards, card_key = dealt_out(
+        fact, keyset(customers, "dim_customer_key", "_cust"), "dim_customer_key", shared_cards
+    )
     marked = (
-        fact.join(keyset(customers, "dim_customer_key", "_cust"), "dim_customer_key", "left")
+        lines.join(cards, card_key, "left")
         .join(
             keyset(dates, "dim_date_key", "_date", F.col("full_date").isNotNull()),
             "dim_date_key",
@@ -215,11 +225,13 @@ def fact_quality_quarantine_job(
 ) -> DataFrame:
     """Validate the fact on load: clean lines go to a validated table and the rest, each with
     its reason, to a quarantine table (both written in one pass). Returns the quarantine."""
+    fact = read_table(spark, source_dir, "fact_sales_trans")
     tagged = tag_fact_quality(
-        read_table(spark, source_dir, "fact_sales_trans"),
+        fact,
         read_table(spark, source_dir, "dim_customer"),
         read_table(spark, source_dir, "dim_date"),
         read_table(spark, source_dir, "dim_product"),
+        shared_keys(fact, "dim_customer_key", fact.count()),
     )
     root = output_root or workspace.run_folder(spark, "fact_quality")
     path = store.next_version_path(spark, root)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clubmetrics import schemas as S
 from clubmetrics import session
 from clubmetrics.operators import sales
+from clubmetrics.operators.shared_keys import shared_keys
 from clubmetrics.plans import monthly
 from clubmetrics.plans import quality as Q
 from clubmetrics.sources import csv_export, fact_store, jdbc
@@ -218,3 +219,14 @@ def test_lines_of_a_shared_card_come_over_many_tasks(spark, busy_store):
     assert bag(lines.collect()) == bag(sales.sales_lines(plain, None, None).collect())
     sizes = [r["count"] for r in lines.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) >= 2000 and max(sizes) < 500
+
+
+
+def test_lines_of_a_shared_card_are_checked_by_many_tasks(spark, busy_store):
+    tables = [read_table(spark, busy_store, t) for t in ("fact_sales_trans", "dim_customer", "dim_date", "dim_product")]
+    want = Q.tag_fact_quality(*tables)
+    shared = shared_keys(tables[0], "dim_customer_key", 2000)
+    tables[1] = tables[1].hint("merge")
+    assert bag(Q.tag_fact_quality(*tables, shared).collect()) == bag(want.collect())
+    quarantined = Q.fact_quality_quarantine_job(spark, busy_store, f"{busy_store}/q")
+    assert bag(quarantined.collect()) == bag(want.where("reason is not null").collect())
