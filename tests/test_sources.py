@@ -220,6 +220,12 @@ def test_lines_of_a_shared_card_come_over_many_tasks(spark, busy_store):
     sizes = [r["count"] for r in lines.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) >= 2000 and max(sizes) < 500
 
+    stored = bucket_member_sales(t, f"{busy_store}/buckets", f"busy_{uuid.uuid4().hex}")
+    stored = stored.with_customer(stored.customer.hint("merge"))
+    lines = sales.sales_lines(stored, None, None).where(sales.member_filter())
+    assert "hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
+    assert bag(lines.collect()) == bag(sales.sales_lines(plain, None, None).where(sales.member_filter()).collect())
+    assert max(r["count"] for r in stored.fact.groupBy(F.input_file_name()).count().collect()) < 500
 
 
 def test_lines_of_a_shared_card_are_checked_by_many_tasks(spark, busy_store):
