@@ -29,6 +29,8 @@ G = list(C.SEGMENT_KEY)
 FIGURES = ["sum_sales_incl_gst", "sum_txns", "sum_shoppers", "sum_units_sold", "category_shopped_1plus"]
 RUNS = [dt.datetime(m.year, m.month, 2) for m in X.month_starts(dt.date(2020, 8, 1), dt.date(2022, 8, 1))]
 RUN_FILE = "_RUN"
+#: What the figures need of a line, besides its segment.
+COUNTED = ["customer_number", "sale_transaction", "sale_amount_incl_gst", "sale_qty", "mkt_prod_category"]
 
 
 def _first_run(runs: Sequence[dt.datetime], before: Column) -> Column:
@@ -37,13 +39,17 @@ def _first_run(runs: Sequence[dt.datetime], before: Column) -> Column:
     return F.size(F.filter(times, lambda run: before(run)))
 
 
-def published_figures(lines: DataFrame, runs: Sequence[dt.datetime]) -> DataFrame:
-    """(run, segment, FIGURES): what each run publishes for a segment that it has new lines of.
+def lines_by_run(lines: DataFrame, runs: Sequence[dt.datetime]) -> DataFrame:
+    """What the figures need of each line, with the number of the first run that publishes it.
 
     lines: labelled member lines with etl_loaded_at. A month is published from the first run after its end on."""
     seen = _first_run(runs, lambda run: run <= F.col("etl_loaded_at"))
     ended = _first_run(runs, lambda run: run < F.add_months("period_start", 1).cast("timestamp_ntz"))
-    known = lines.withColumn("run", F.greatest(seen, ended)).where(F.col("run") < len(runs))
+    return lines.select(*G, *COUNTED, F.greatest(seen, ended).alias("run")).where(F.col("run") < len(runs))
+
+
+def published_figures(known: DataFrame) -> DataFrame:
+    """(run, segment, FIGURES): what each run publishes for a segment that it has new lines of; known: see lines_by_run."""
 
     def events(rows: DataFrame, run: str = "run", **added: Column) -> DataFrame:
         kinds = {"sales": S.MONEY_SUM, "units": "bigint", "txns": "bigint", "shoppers": "bigint", "several": "bigint"}
@@ -122,10 +128,14 @@ def revision_runs(
     Under root lie `lines` (each run's new lines, stored once), `history` (a snapshot per run) and `log`. A stopped job can simply
     be started again: stored lines stay as they are, and runs go on after the last complete snapshot."""
     lines = fact_store.FactStore(f"{root}/lines")
-    for run in runs:
-        lines.ingest(t.fact, run)
+    lines.ingest_all(t.fact, runs)
     stored = t.with_fact(lines.read(spark))
-    figures = published_figures(monthly_lines(stored, first_month, last_month, carried=["etl_loaded_at"]), runs)
+    labelled = monthly_lines(stored, first_month, last_month, carried=["etl_loaded_at"])
+    known = lines_by_run(labelled, runs)
+    # the figures are counted in several ways: kept here, the lines meet the star tables once
+    path = workspace.run_folder(spark, "member_lines")
+    known.write.parquet(path)
+    figures = published_figures(spark.read.schema(known.schema).parquet(path))
     path = workspace.run_folder(spark, "published_figures")
     figures.write.parquet(path)
     figures = spark.read.schema(figures.schema).parquet(path)

@@ -5,12 +5,16 @@ Each ingest run appends the lines loaded in [watermark, upto) as one commit fold
 the complete commits (those with _SUCCESS), so lines and watermark are recorded together in one
 atomic step: a run stopped mid-write leaves no complete commit and the store reads as before; a
 rerun of a window that already committed finds the watermark past it and adds nothing.
+
+Several windows are written in one pass over the lines, into a folder that readers ignore. Each window's lines then move to
+their commit folder, oldest first, and get their _SUCCESS.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +77,32 @@ class FactStore:
         )
         return folder
 
+    def ingest_all(self, fact: DataFrame, uptos: Sequence[dt.datetime]) -> list[str]:
+        """Append fact lines as one ingest per time of uptos would, reading the fact once.
+
+        Returns the commit folders of the windows that were not stored yet."""
+        spark = fact.sparkSession
+        mark = self.watermark(spark)
+        due = sorted(u for u in set(uptos) if mark is None or u > mark)
+        if not due:
+            return []
+        loaded = F.col("etl_loaded_at")
+        names = {u: f"{u.strftime(_FMT)}_{uuid.uuid4().hex}" for u in due}
+        commit = F.lit(None).cast("string")
+        for upto in reversed(due):
+            commit = F.when(loaded < F.lit(upto).cast("timestamp_ntz"), names[upto]).otherwise(commit)
+        new = fact if mark is None else fact.where(loaded >= F.lit(mark).cast("timestamp_ntz"))
+        waiting = f"{self.root}/_waiting-{uuid.uuid4().hex}"
+        (
+            new.select(*S.FACT_SALES.names)
+            .withColumns({COMMIT: commit, "sale_month": sale_month_key("dim_date_key")})
+            .where(F.col(COMMIT).isNotNull())
+            .hint("rebalance", COMMIT, "sale_month")
+            .write.partitionBy(COMMIT, "sale_month")
+            .parquet(waiting)
+        )
+        return [store.complete_from(spark, f"{waiting}/{COMMIT}={names[u]}", f"{self.root}/{COMMIT}={names[u]}") for u in due]
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Every stored line (one complete commit per window), in the fact's columns."""
         commits = sorted(self._commits(spark).values())

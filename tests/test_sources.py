@@ -236,3 +236,19 @@ def test_lines_of_a_shared_card_are_checked_by_many_tasks(spark, busy_store):
     assert bag(Q.tag_fact_quality(*tables, shared).collect()) == bag(want.collect())
     quarantined = Q.fact_quality_quarantine_job(spark, busy_store, f"{busy_store}/q")
     assert bag(quarantined.collect()) == bag(want.where("reason is not null").collect())
+
+
+def test_missed_windows_are_stored_in_one_pass(spark, sf001, scratch_dir):
+    fact = read_table(spark, sf001, "fact_sales_trans")
+    reads = spark.sparkContext.accumulator(0)
+    rows = fact.rdd.map(lambda r: (reads.add(1), r)[1])
+    # the first window holds no line
+    uptos = [dt.datetime(1990, 1, 1), dt.datetime(2021, 6, 1), dt.datetime(2022, 2, 1), dt.datetime(2022, 3, 1)]
+    one, many = fact_store.FactStore(f"{scratch_dir}/one"), fact_store.FactStore(f"{scratch_dir}/many")
+    one.ingest(fact, uptos[1])
+    folders = one.ingest_all(fact, uptos)
+    assert len(folders) == 2 and one.ingest_all(fact, uptos) == [] and one.watermark(spark) == uptos[-1]
+    assert len(many.ingest_all(spark.createDataFrame(rows, fact.schema), uptos)) == 4
+    assert reads.value == fact.count()
+    want = fact.where(F.col("etl_loaded_at") < F.lit(uptos[-1]).cast("timestamp_ntz"))
+    assert bag(one.read(spark).collect()) == bag(many.read(spark).collect()) == bag(want.collect())
