@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from llm.storage import stored, table, whole_rows
+from llm.storage import map_batches, stored, table, whole_rows
 from llm.tokens import Words, hashed_words
 
 PHRASE_WORDS = 10
@@ -56,7 +56,7 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     columns = f"segment long, ids array<{kind}>, words array<int>, terms binary, firsts binary, places binary"
-    return stored(rows.mapInArrow(index, columns), "index")
+    return stored(map_batches(rows, index, columns), "index")
 
 
 @dataclass
@@ -199,7 +199,7 @@ def find_phrases(
     found = spark.createDataFrame([], columns)
     lists = index.select("segment", "words", "terms", "firsts", "places")
     for block in phrase_blocks(items, key, text, size):
-        found = found.unionAll(lists.mapInArrow(search(spark.sparkContext.broadcast(block)), columns))
+        found = found.unionAll(map_batches(lists, search(spark.sparkContext.broadcast(block)), columns))
     return found
 
 

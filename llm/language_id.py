@@ -18,13 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from llm.storage import table
+from llm.storage import map_batches, table
 from llm.tokens import mix, text_slices
 
 BINS = 1 << 15
 ORDERS = (1, 2, 3)
 UNDETERMINED = "und"
 _LOWERED_ROWS = 500
+#: N-grams take some hundred bytes of memory per byte of text; so much text is looked at together.
+_NGRAM_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ def _ngram_bins(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray,
     spaces or reach into the next text get the bin BINS.
     """
     lowered = ((row, pc.utf8_lower(column.slice(row, _LOWERED_ROWS))) for row in range(0, len(column), _LOWERED_ROWS))
-    for first, data, offsets in ((row + first, *texts) for row, part in lowered for first, *texts in text_slices(part)):
+    for first, data, offsets in ((row + first, *texts) for row, part in lowered for first, *texts in text_slices(part, _NGRAM_BYTES)):
         chars = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
         begins = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
         ends = begins[offsets]
@@ -92,7 +94,7 @@ def train(texts: DataFrame, text: str = "text", lang: str = "lang", smoothing: f
             )
 
     labelled = texts.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
-    counts = labelled.mapInArrow(count, "lang string, bin int, n long").groupBy("lang", "bin").agg(F.sum("n").alias("n"))
+    counts = map_batches(labelled, count, "lang string, bin int, n long").groupBy("lang", "bin").agg(F.sum("n").alias("n"))
     rows = counts.toPandas()
     languages = sorted(rows["lang"].unique())
     matrix, docs = np.zeros((BINS, len(languages))), np.zeros(len(languages))
@@ -146,7 +148,7 @@ def identify(
 
     rows = texts.select(F.struct(*[F.col(f"`{c}`") for c in carried]).alias("row"), *([] if inside else [text]))
     schema = T.StructType([rows.schema["row"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    return rows.mapInArrow(score, schema)
+    return map_batches(rows, score, schema)
 
 
 def keep_identified(docs: DataFrame, least: float = 0.5) -> DataFrame:

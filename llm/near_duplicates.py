@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from llm.components import components
-from llm.storage import stored, table, whole_rows
+from llm.storage import map_batches, stored, table, whole_rows
 from llm.tokens import hashed_words, mix, windows
 
 SHINGLE = 5
@@ -36,6 +36,8 @@ _BLOCK_ROWS, _BLOCK_BYTES, _BLOCK_SHINGLES = 500, 2 << 20, 4096
 #: Shingles are ranked by how many of this many texts hold them, and at most so many are ranked. Both
 #: change how many texts are compared, never which similar ones are found.
 _RANKED_TEXTS, _RANKED = 5_000, 1 << 20
+#: Signatures are drawn for so much text at once, which bounds the memory for arrivals.
+_SKETCHED_BYTES = 1 << 18
 _LOW_BITS = np.uint64((1 << 52) - 1)
 
 
@@ -79,7 +81,7 @@ def sketches(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in hashed_words(batch.column(1)):
+            for words in hashed_words(batch.column(1), slice_bytes=_SKETCHED_BYTES):
                 runs, starts = windows(words, shingle)
                 signed = signatures(*_weighted(runs, starts), words.docs, BANDS * BAND_SIZE)
                 bands = np.zeros((words.docs, BANDS), np.uint64)
@@ -96,7 +98,7 @@ def sketches(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle:
                 yield pa.record_batch([ids, pa.array(same[held].view(np.int64)), lists], ["id", "same", "bands"])
 
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id is not null")
-    return rows.mapInArrow(sketch, f"id {rows.schema['id'].dataType.simpleString()}, same long, bands array<long>")
+    return map_batches(rows, sketch, f"id {rows.schema['id'].dataType.simpleString()}, same long, bands array<long>")
 
 
 def _similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -135,7 +137,7 @@ def similar_links(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: f
     kind = pairs.schema["a"].dataType.simpleString()
     joined = pairs.join(docs.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     joined = joined.join(docs.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return joined.select("a", "b", "text_a", "text_b").mapInArrow(verify, f"a {kind}, b {kind}")
+    return map_batches(joined.select("a", "b", "text_a", "text_b"), verify, f"a {kind}, b {kind}")
 
 
 def _common_shingles(rows: DataFrame, texts: DataFrame, shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -149,7 +151,7 @@ def _common_shingles(rows: DataFrame, texts: DataFrame, shingle: int) -> tuple[n
 
     every = -(-rows.count() // _RANKED_TEXTS) or 1
     picked = rows.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select("id")  # about _RANKED_TEXTS at most
-    some = texts.join(F.broadcast(picked), "id").select("text").mapInArrow(distinct, "shingle long")
+    some = map_batches(texts.join(F.broadcast(picked), "id").select("text"), distinct, "shingle long")
     held = some.groupBy("shingle").count().where("count > 1").orderBy(F.desc("count"), "shingle").limit(_RANKED).toArrow()
     shingles, texts_with = (held[c].to_numpy() for c in ("shingle", "count"))
     order = np.argsort(shingles)
@@ -182,7 +184,7 @@ def _rarest_shingles(rows: DataFrame, texts: DataFrame, shingle: int, similarity
                 yield pa.record_batch([pa.array(member[kept].view(np.int64)), pa.array(before[kept]), *names.columns], ["shingle", "before", "id", "root"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return rows.join(texts, "id").select("id", "root", "text").mapInArrow(pick, f"shingle long, before double, id {kind}, root {kind}")
+    return map_batches(rows.join(texts, "id").select("id", "root", "text"), pick, f"shingle long, before double, id {kind}, root {kind}")
 
 
 def texts_to_compare(rows: DataFrame, texts: DataFrame, shingle: int, similarity: float) -> DataFrame:

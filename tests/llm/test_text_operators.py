@@ -7,8 +7,10 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from llm import contamination, language_id, license_texts, licenses, ngram_model
+from llm.storage import BATCH_BYTES, map_batches
 from llm.tokens import NON_SPACE, hashed_words, windows
 
 ODD_TEXTS = [None, "", "--- !!", "Ab ab AB", "é ÀB x", "one", "a" * 100_000, "word " * 30_000, "😀😀 x\ty"]
@@ -187,3 +189,16 @@ def test_ngram_model_equals_plain_kneser_ney(spark):
         assert r.base_score == pytest.approx(sum(math.log10((count[w] + 1) / (total + len(count) + 1)) for w in t))
     nothing = ngram_model.score_texts(df, ngram_model.train(df.limit(0))).collect()
     assert len(nothing) == len(texts) and all(r.n_known == 0 for r in nothing)
+
+
+def test_long_texts_reach_python_in_batches_of_bounded_size(spark):
+    # made-up texts of 100 kB: 20 MB in one partition
+    texts = spark.range(0, 200, 1, 1).select(F.repeat(F.lit("word "), 20_000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["rows", "bytes"])
+
+    found = map_batches(texts, sizes, "rows long, bytes long").collect()
+    assert sum(r["rows"] for r in found) == 200
+    assert max(r["bytes"] for r in found) <= BATCH_BYTES + 200_000
