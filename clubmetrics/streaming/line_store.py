@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .. import session
 from ..sources import store
 
 MERGE_EVERY = 10
@@ -103,7 +104,9 @@ class RestatingAggregate:
         columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.stored_schema]
         # rows of a month meet in few files; adaptive execution splits a large month
         by_month = rows.select(*columns).hint("rebalance", self.month_column)
-        by_month.write.mode("errorifexists").partitionBy(self.month_column).parquet(folder)
+        # one task may read a whole file, so a large month gets several
+        writer = by_month.write.mode("errorifexists").option("maxRecordsPerFile", session.LINES_PER_TASK)
+        writer.partitionBy(self.month_column).parquet(folder)
         return folder
 
     def _read_spans(self, spark: SparkSession, spans: list[tuple[int, int]]) -> DataFrame:

@@ -184,9 +184,11 @@ def test_shuffles_get_more_partitions_for_more_sale_lines(spark, scratch_dir, mo
         session.deal_out_lines(spark, 50)
         assert spark.conf.get("spark.sql.shuffle.partitions") == "21"
         assert spark.conf.get(session.LEAST_PARTITIONS) == "21"
+        assert spark.conf.get(session.LEAST_SPLITS) == "21"
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", had)
         spark.conf.unset(session.LEAST_PARTITIONS)
+        spark.conf.unset(session.LEAST_SPLITS)
 
 
 @pytest.fixture
@@ -209,6 +211,7 @@ def busy_store(spark, sf001, scratch_dir, monkeypatch):
     spark.conf.set("spark.sql.shuffle.partitions", had)
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     spark.conf.unset(session.LEAST_PARTITIONS)
+    spark.conf.unset(session.LEAST_SPLITS)
 
 
 def test_lines_of_a_shared_card_come_over_many_tasks(spark, busy_store):

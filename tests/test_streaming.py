@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from clubmetrics import session
 from clubmetrics.plans import quality as Q
 from clubmetrics.plans import windows as W
 from clubmetrics.sources.tables import load_star, read_table
@@ -70,6 +71,16 @@ def test_merging_batches_keeps_results_after_a_restart_and_a_replay(spark, sf001
     assert bag(daily.collect()) == bag(SJ.daily_member_sales(lines).collect())
 
 
+def test_stored_rows_of_a_large_month_are_read_by_many_tasks(spark, sf001, scratch_dir, monkeypatch):
+    t = load_star(spark, sf001)
+    monkeypatch.setattr(session, "LINES_PER_TASK", 50)
+    for aggregate in (SJ.monthly_kpi_aggregate, SJ.daily_sales_aggregate):
+        aggregate(t, f"{scratch_dir}/{aggregate.__name__}")(t.fact, 0)
+        stored = spark.read.parquet(f"{scratch_dir}/{aggregate.__name__}/rows")
+        assert stored.groupBy("period_start").count().where("count > 100").count() > 0
+        assert stored.groupBy(F.input_file_name()).count().where("count > 50").count() == 0
+
+
 def test_late_line_stream_equals_batch_report(spark, sf001, scratch_dir):
     fact = read_table(spark, sf001, "fact_sales_trans")
     stage(fact, f"{scratch_dir}/incoming", 4)
