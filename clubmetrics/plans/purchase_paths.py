Shuffle only counts when growing purchase sequences

Symptom: purchase_sequences shuffled 532 MB for 0.12 GB of input, 4.4 times what it reads.
Evidence: Each round wrote every sequence of every member, 17.6 million rows in the third, and shuffled them by member to join that member's purchases again; purchases themselves were shuffled twice, by member and group and then by member.
Fix: Purchases are shuffled once and stored with a row per member. A round follows the frequent sequences through those rows and shuffles only their counts; the frequent sequences are broadcast, as their number does not grow with that of members.
Effect: at 1 GB of input CPU 2019 -> 832 s, shuffle 5.39 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 0.86 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 206 -> 140 MB; at 6 GB of input CPU 10534 -> 4009 s, shuffle 32.49 -> 8.84 GB, spill 0.00 -> 0.00 GB, read 10.37 -> 5.17 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 249 -> 242 MB; with hot keys, at 1 GB of input CPU 1133 -> 743 s, shuffle 3.69 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.81 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 140 -> 140 MB.

@@ -72,7 +72,8 @@ def purchase_sequences(lines: DataFrame, least_percent: int = 1) -> DataFrame:
 
     Sequences grow by one group a round. Of a sequence a member has, only the earliest day it can end on matters: the
     member has a longer one if the next group was bought after that day. Sequences that too few members have are left
-    there, as no longer one can have more. Each round is written to the shared folder."""
+    there, as no longer one can have more. Each round follows the frequent sequences anew through the members' purchases:
+    these are stored with all of a member in one row, so only the counts of sequences are shuffled."""
     spark = lines.sparkSession
     folder = workspace.run_folder(spark, "purchase_sequences")
 
@@ -81,44 +82,33 @@ def purchase_sequences(lines: DataFrame, least_percent: int = 1) -> DataFrame:
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     bought = lines.where("sale_qty > 0 and product_group is not null and customer_number is not null")
-    groups = bought.groupBy("customer_number", "product_group").agg(F.array_sort(F.collect_set("full_date")).alias("days"))
-    history = kept(
-        groups.groupBy("customer_number").agg(F.collect_list(F.struct("product_group", "days")).alias("groups")), "members"
-    )
+    # the only shuffle of purchases: a member's stay together from here on
+    members = bought.groupBy("customer_number").agg(F.collect_set(F.struct("product_group", "full_date")).alias("bought"))
+    purchases = members.select("customer_number", F.inline("bought"))
+    groups = purchases.groupBy("customer_number", "product_group").agg(F.array_sort(F.collect_list("full_date")).alias("days"))
+    history = groups.groupBy("customer_number").agg(F.collect_list(F.struct("product_group", "days")).alias("groups"))
+    history = kept(history.select("groups"), "members")
     least = least_percent * history.count()
 
     def frequent(sequences: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
         """(the members' sequences, members per sequence) of those that enough members have."""
-        found = kept(sequences, f"{name}-found")
-        counts = found.groupBy("sequence").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") * 100 >= least)
-        counts = kept(counts, f"{name}-counts")
-        return found.join(counts.select("sequence"), "sequence"), counts
+        counts = sequences.groupBy("sequence").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") * 100 >= least)
+        counts = kept(counts, name)
+        # small however many members there are, as each of these sequences takes its share of them
+        return sequences.join(F.broadcast(counts.select("sequence")), "sequence", "left_semi"), counts
 
-    first = history.select("customer_number", F.explode("groups").alias("g"))
-    first = first.select("customer_number", F.array("g.product_group").alias("sequence"), F.get("g.days", F.lit(0)).alias("last"))
+    first = history.select("groups", F.explode("groups").alias("next"))
+    first = first.select("groups", F.array("next.product_group").alias("sequence"), F.get("next.days", F.lit(0)).alias("last"))
     having, before = frequent(first, "length-1")
     reports, length = [], 1
     while not before.isEmpty():
         length += 1
-        # the first day after the sequence's end on which each group was bought
-        later = F.transform(
+        later = having.select("groups", "sequence", "last", F.explode("groups").alias("next"))
+        longer = later.where(F.try_element_at("next.days", F.lit(-1)) > F.col("last")).select(
             "groups",
-            lambda g: F.struct(
-                g["product_group"].alias("product_group"),
-                F.get(F.filter(g["days"], lambda day: day > F.col("last")), F.lit(0)).alias("day"),
-            ),
-        )
-        ends = having.groupBy("customer_number").agg(F.collect_list(F.struct("sequence", "last")).alias("ends"))
-        longer = (
-            ends.join(history, "customer_number")
-            .select("customer_number", "groups", F.inline("ends"))
-            .select("customer_number", "sequence", F.explode(later).alias("next"))
-            .where("next.day is not null")
-            .select(
-                "customer_number",
-                F.array_append("sequence", F.col("next.product_group")).alias("sequence"),
-                F.col("next.day").alias("last"),
-            )
+            F.array_append("sequence", F.col("next.product_group")).alias("sequence"),
+            # the first day after the sequence's end on which the group was bought
+            F.get(F.filter("next.days", lambda day: day > F.col("last")), F.lit(0)).alias("last"),
         )
         having, counts = frequent(longer, f"length-{length}")
         pairs = counts.select(F.slice("sequence", 1, length - 1).alias("bought_before"), F.element_at("sequence", -1).alias("bought_next"), "members")

@@ -4,6 +4,7 @@ import collections
 import datetime as dt
 import math
 from decimal import Decimal
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -176,6 +177,27 @@ def test_sequences_of_any_length(spark):
     assert purchase_paths.purchase_sequences(lines.limit(0)).count() == 0
 
 
+SEQUENCE_LINES = "customer_number string, full_date date, product_group string, sale_qty int"
+
+
+def test_sequences_of_odd_lines(spark):
+    # made up: repeated lines, returns, and lines without a day, a group or a number
+    one, two = D(2021, 1, 1), D(2021, 1, 2)
+    rows = [("m", one, "a", 1), ("m", one, "a", 1), ("m", two, "b", 1), ("m", None, "c", 1), ("m", None, "a", 1), ("m", two, "d", -1)]
+    rows += [("n", None, "a", 1), ("n", one, "b", 1), ("m", two, None, 1), (None, one, "a", 1), (None, two, "b", 1), ("o", one, "a", None)]
+    got = purchase_paths.purchase_sequences(spark.createDataFrame(rows, SEQUENCE_LINES)).collect()
+    assert bag(got) == [(["a"], "b", 1, 0.5)]
+
+
+def test_sequences_are_stored_once_and_not_per_member(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(purchase_paths.workspace, "run_folder", lambda spark, name: f"{scratch_dir}/{name}")
+    rows = [(f"m{k}", D(2021, 1, d), g, 1) for k in range(20) for d, g in enumerate("abc", 1)]
+    assert purchase_paths.purchase_sequences(spark.createDataFrame(rows, SEQUENCE_LINES)).count() == 4
+    stored = {f.name: spark.read.parquet(str(f)) for f in Path(scratch_dir, "purchase_sequences").iterdir()}
+    assert stored.pop("members").count() == 20
+    assert sum(df.count() for df in stored.values()) == 7  # a, b, c, ab, ac, bc, abc
+
+
 def test_offers_cover_active_members_and_keep_up_with_the_plain_rule(spark, sf01):
     offers = {r[0]: r[1] for r in category_offer.next_category_offer_job(spark, sf01).collect()}
     lines = windows.monthly_lines(load_star(spark, sf01), D(2021, 1, 1), D(2022, 3, 1)).where("sale_qty > 0 and customer_number is not null")
