@@ -51,24 +51,24 @@ def lines_by_run(lines: DataFrame, runs: Sequence[dt.datetime]) -> DataFrame:
 def published_figures(known: DataFrame) -> DataFrame:
     """(run, segment, FIGURES): what each run publishes for a segment that it has new lines of; known: see lines_by_run."""
 
-    def events(rows: DataFrame, run: str = "run", **added: Column) -> DataFrame:
-        kinds = {"sales": S.MONEY_SUM, "units": "bigint", "txns": "bigint", "shoppers": "bigint", "several": "bigint"}
-        return rows.select(*G, F.col(run).alias("run"), *[added.get(k, F.lit(0)).cast(t).alias(k) for k, t in kinds.items()])
+    kinds = {"sales": S.MONEY_SUM, "units": "bigint", "txns": "bigint", "shoppers": "bigint", "several": "bigint"}
+
+    def event(run: str, **added: Column) -> Column:
+        return F.struct(F.col(run).alias("run"), *[added.get(k, F.lit(0)).cast(t).alias(k) for k, t in kinds.items()])
 
     spent = known.groupBy(*G, "run").agg(F.sum("sale_amount_incl_gst").alias("s"), F.sum("sale_qty").alias("u"))
     receipts = known.groupBy(*G, "sale_transaction").agg(F.min("run").alias("run"))
     categories = known.groupBy(*G, "customer_number", "mkt_prod_category").agg(F.min("run").alias("run"))
     shoppers = categories.groupBy(*G, "customer_number").agg(F.array_sort(F.collect_list("run")).alias("runs"))
     shoppers = shoppers.select(*G, "customer_number", F.get("runs", F.lit(0)).alias("first"), F.get("runs", F.lit(1)).alias("second"))
-    changes = [
-        events(spent, sales=F.coalesce("s", F.lit(0)), units=F.coalesce("u", F.lit(0))),
-        events(receipts, txns=F.lit(1)),
-        events(shoppers, "first", shoppers=F.lit(1)),
-        events(shoppers.where("second is not null and customer_number is not null"), "second", several=F.lit(1)),
-    ]
-    every = changes[0]
-    for change in changes[1:]:
-        every = every.unionAll(change)
+    # both events of a shopper come from one row, so that shoppers are found once
+    several = F.when(F.col("second").isNotNull() & F.col("customer_number").isNotNull(), event("second", several=F.lit(1)))
+    every = (
+        spent.select(*G, event("run", sales=F.coalesce("s", F.lit(0)), units=F.coalesce("u", F.lit(0))).alias("e"))
+        .unionAll(receipts.select(*G, event("run", txns=F.lit(1)).alias("e")))
+        .unionAll(shoppers.select(*G, F.explode(F.array_compact(F.array(event("first", shoppers=F.lit(1)), several))).alias("e")))
+        .select(*G, "e.*")
+    )
     totals = ["sales", "txns", "shoppers", "units", "several"]
     by_run = every.groupBy(*G, "run").agg(*[F.sum(c).alias(c) for c in totals])
     # a segment has a row per run at most

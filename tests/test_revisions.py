@@ -1,6 +1,7 @@
 """Monthly runs over arriving lines against one backfill per run."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,3 +56,18 @@ def test_a_stopped_job_goes_on_to_the_same_result(spark, sf001, scratch_dir):
     lines = [fact_store.FactStore(f"{root}/lines").read(spark).count() for root in (clean, stopped)]
     assert lines[0] == lines[1] == t.fact.where(F.col("etl_loaded_at") < F.lit(RUNS[-1]).cast("timestamp_ntz")).count()
     assert len(store.versions(spark, f"{stopped}/history")) == len(RUNS)
+
+
+def test_figures_group_shoppers_once(spark, scratch_dir):
+    # made up: m buys a second category in run 1; the shopper without a number never counts as having several
+    kinds = "period_start date, sales_country string, member_status string, age_bracket string, customer_number string, "
+    kinds += "sale_transaction string, sale_amount_incl_gst decimal(18,4), sale_qty int, mkt_prod_category string, run int"
+    segment = (dt.date(2021, 1, 1), None, "New", "")
+    lines = [("m", "t1", 5, 1, "a", 0), ("m", "t1", 5, 1, "a", 0), ("m", "t2", 7, 1, "b", 1), (None, None, None, None, "a", 1), (None, "t2", 1, 1, None, 2)]
+    rows = [(*segment, n, t, None if s is None else Decimal(s), q, c, run) for n, t, s, q, c, run in lines]
+    spark.createDataFrame(rows, kinds).write.parquet(f"{scratch_dir}/lines")
+    figures = revisions.published_figures(spark.read.parquet(f"{scratch_dir}/lines"))
+    got = sorted((r.run, *[int(r[f]) for f in FIGURES]) for r in figures.collect())
+    assert got == [(0, 10, 1, 1, 2, 1), (1, 17, 3, 2, 3, 2), (2, 18, 3, 2, 4, 2)]
+    # one reading each for amounts, receipts and shoppers
+    assert figures._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet") == 3
